@@ -33,10 +33,14 @@ def json_number(text: Column, path: str) -> Column:
 
 
 def trip_price_total(text: Column) -> Column:
-    """Sum of every trip price matched in the raw text.
+    """Sum of every trip price matched in the raw text, as a double.
 
-    No match gives 0.0; a NULL text gives NULL; a matched run that is not a
-    valid number (such as ``1.2.3``) makes the whole sum NULL.
+    Prices are added as exact decimals, so the half-up rounding applied later
+    does not depend on the order of additions. No match gives 0.0; a NULL
+    text gives NULL; a matched run that is not a valid number (such as
+    ``1.2.3``) makes the whole sum NULL.
     """
-    prices = F.transform(F.regexp_extract_all(text, F.lit(TRIP_PRICE_PATTERN), F.lit(1)), lambda x: x.try_cast("double"))
-    return F.aggregate(prices, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    dec = "decimal(38,10)"
+    prices = F.transform(F.regexp_extract_all(text, F.lit(TRIP_PRICE_PATTERN), F.lit(1)), lambda x: x.try_cast(dec))
+    total = F.aggregate(prices, F.lit(0).cast(dec), lambda acc, x: (acc + x).cast(dec))
+    return total.cast("double")

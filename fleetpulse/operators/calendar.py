@@ -57,7 +57,7 @@ def report_calendar(spark: SparkSession, cfg: ReportConfig) -> Calendar:
     n = month_count(cfg)
     first = F.lit(cfg.first_month_start)
     as_of = F.lit(cfg.as_of)
-    seed = spark.range(1).select(
+    seed = spark.range(0, 1, 1, 1).select(
         F.explode(
             F.when(F.lit(n) > 0, F.sequence(first, F.trunc(as_of, "month"), F.expr("INTERVAL 1 MONTH"))).otherwise(
                 F.array().cast("array<date>")

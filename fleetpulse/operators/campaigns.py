@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetpulse.config import UNPAID_BONUS_STATES
 from fleetpulse.functions import jsonfields as J
 from fleetpulse.functions.dates import utc_to_local
-from fleetpulse.operators.common import left_join_nonnull
+from fleetpulse.operators.common import left_join_spread_nulls
 from fleetpulse.operators.roster import in_roster
 
 
@@ -55,10 +55,10 @@ def branding_enrollments(
         & (ts < F.lit(hi).cast("timestamp_ntz"))
     )
     e = e.join(campaign, F.col("campaign_id") == F.col("campaign_key"), "left_semi")
-    rostered_cars = in_roster(car, fleets).select(F.col("id").alias("car_id"), "reg_number", F.col("company_id").alias("car_company"))
+    rostered_cars = in_roster(car, fleets).select(F.col("id").alias("car_id"), F.col("company_id").alias("car_company"))
     e = e.join(rostered_cars, F.col("target_id") == F.col("car_id"))
     e = e.join(F.broadcast(enrollment_days), F.col("start").cast("date") == F.col("day"))
-    return e.select("ym", "id", "target_id", "campaign_id", "start", "reg_number", "car_company")
+    return e.select("ym", "id", "target_id", "campaign_id", "start", "car_company")
 
 
 def campaign_metrics(calculation: DataFrame) -> DataFrame:
@@ -77,15 +77,15 @@ def trip_price_totals(calculation: DataFrame) -> DataFrame:
     return calculation.select("id", J.trip_price_total(F.col("calculation_state")).alias("c_gmv"))
 
 
-def with_payout(calculation: DataFrame, bonus: DataFrame, bonus_condition: DataFrame) -> DataFrame:
+def with_payout(calculation: DataFrame, bonus: DataFrame, bonus_condition: DataFrame, row_id: str = "id") -> DataFrame:
     """Adds ``payable``, ``amt`` and ``pct`` to calculation rows; no row is dropped.
 
-    Rows without a payout id skip the payout join (see ``left_join_nonnull``);
+    Rows without a payout id are spread across partitions (see ``left_join_spread_nulls``);
     ``bonus_condition`` is a small fixed table.
     """
     b = bonus.select(F.col("id").alias("b_id"), F.col("state").alias("b_state"), F.col("earning").alias("b_earning"))
     cond = bonus_condition.select(F.col("id").alias("cond_id"), F.col("bonus").alias("cond_bonus"))
-    joined = left_join_nonnull(calculation, b, "bonus_id", "b_id")
+    joined = left_join_spread_nulls(calculation, b, "bonus_id", "b_id", [row_id])
     joined = joined.join(cond, F.col("condition_id") == F.col("cond_id"), "left")
     payable = F.col("b_id").isNotNull() & (
         F.col("b_state").isNull() | ~F.col("b_state").isin(*UNPAID_BONUS_STATES)
@@ -108,6 +108,7 @@ def payable_bonus_amounts(calculation: DataFrame, bonus: DataFrame, bonus_condit
 
 def campaign_conditions(
     enrollments: DataFrame,
+    car: DataFrame,
     calculation: DataFrame,
     bonus: DataFrame,
     bonus_condition: DataFrame,
@@ -122,14 +123,13 @@ def campaign_conditions(
         F.col("id").alias("calc_id"), "period_enrollment_id", "condition_id", "bonus_id", "calculation_state"
     )
     joined = enrollments.join(calc, F.col("period_enrollment_id") == F.col("id"))
-    joined = with_payout(joined, bonus, bonus_condition)
+    joined = with_payout(joined, bonus, bonus_condition, row_id="calc_id")
     doc = J.parse(F.col("calculation_state"))
     enriched = joined.select(
         "ym",
         F.col("target_id").alias("id"),
         utc_to_local(F.col("start"), time_zone).cast("date").alias("wk"),
         "condition_id",
-        "reg_number",
         "car_company",
         "amt",
         "pct",
@@ -138,24 +138,36 @@ def campaign_conditions(
         J.number_at(doc, "$.acceptance_rate").alias("c_ar"),
         J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
     )
-    return enriched.groupBy("ym", "id", "wk", "condition_id").agg(
-        F.max("reg_number").alias("c_reg"),
+    # Numeric maxima only, so the aggregation stays hash based; the plate is a
+    # function of the car id and is attached to the (much smaller) result.
+    collapsed = enriched.groupBy("ym", "id", "wk", "condition_id").agg(
         F.max("car_company").alias("c_cid"),
         *[F.max(c).alias(c) for c in ("amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv")],
     )
+    plates = car.select(F.col("id").alias("car_id"), F.col("reg_number").alias("c_reg"))
+    return collapsed.join(plates, F.col("id") == F.col("car_id"), "left").select(
+        "ym", "id", "wk", "condition_id", "c_reg", "c_cid", "amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv"
+    )
+
+
+def _exact_sum(col: str, scale: int) -> F.Column:
+    """Sum of a double column (NULL as 0) taken as exact decimals, rounded half up."""
+    total = F.sum(F.coalesce(F.col(col), F.lit(0.0)).cast("decimal(30,10)"))
+    return F.round(total, scale).cast("double")
 
 
-def campaign_car_week(conditions: DataFrame, keys: tuple[str, ...] = ("ym", "id", "wk")) -> DataFrame:
+def campaign_car_week(conditions: DataFrame, car: DataFrame, keys: tuple[str, ...] = ("ym", "id", "wk")) -> DataFrame:
     """Branding figures per car and period: payable amounts and percentages summed
     across conditions (NULL as 0), the other figures' maxima, rounded."""
     out = conditions.groupBy(*keys).agg(
-        F.max("c_reg").alias("reg"),
         F.max("c_cid").alias("cid"),
-        F.round(F.sum(F.coalesce(F.col("amt"), F.lit(0.0))), 2).alias("brand_amt"),
-        F.round(F.sum(F.coalesce(F.col("pct"), F.lit(0.0))), 1).alias("brand_pct"),
+        _exact_sum("amt", 2).alias("brand_amt"),
+        _exact_sum("pct", 1).alias("brand_pct"),
         F.round(F.max("c_oh"), 1).alias("c_oh"),
         F.round(F.max("c_ph"), 1).alias("c_ph"),
         F.round(F.max("c_ar") * 100, 0).alias("c_ar"),
         F.round(F.max("c_gmv"), 2).alias("c_gmv"),
     )
+    plates = car.select(F.col("id").alias("car_id"), F.col("reg_number").alias("reg"))
+    out = out.join(plates, F.col("id") == F.col("car_id"), "left")
     return out.select(*keys, "reg", "cid", "brand_amt", "brand_pct", "c_oh", "c_ph", "c_ar", "c_gmv")

@@ -5,36 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is hinted for broadcast after a size check.
-BROADCAST_ROW_LIMIT = 200_000
 
-
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hints ``df`` for broadcast only after checking it has at most ``limit_rows`` rows.
-
-    Used for sides that are small by nature but read from data (roster,
-    campaign list, conditions). The check reads at most ``limit_rows + 1``
-    rows; a larger side is left to the planner, which shuffles it (or lets
-    adaptive execution broadcast it when its runtime size is small).
-    """
-    if df.limit(limit_rows + 1).count() <= limit_rows:
-        return F.broadcast(df)
-    return df
-
-
-def left_join_nonnull(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join in which rows with a NULL key skip the join.
+def left_join_spread_nulls(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, salt_cols: list[str], spread: int = 1024
+) -> DataFrame:
+    """Left equi join whose NULL-key rows are spread over many partitions.
 
     NULL keys never match, but in a shuffle join they all hash to one
     partition; when many rows lack the key (a payout id before payment) that
-    partition becomes the straggler. Routing them around the join keeps the
-    shuffle balanced and the result identical.
+    partition becomes the straggler. The join key is extended with a salt
+    that is 0 for keyed rows and a hash of ``salt_cols`` in ``[0, spread)`` for
+    NULL-key rows, so NULL rows scatter while matches are unchanged. The salt
+    is deterministic, so a recomputed task routes rows the same way. When the planner
+    broadcasts ``right`` the salt costs nothing.
     """
-    keyed = left.filter(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
-    unkeyed = left.filter(F.col(left_key).isNull())
-    for field in right.schema.fields:
-        unkeyed = unkeyed.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return keyed.unionByName(unkeyed)
+    salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(*salt_cols), F.lit(spread))).otherwise(F.lit(0))
+    lhs = left.withColumn("__salt", salt)
+    rhs = right.withColumn("__rsalt", F.lit(0).cast("long"))
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__rsalt"))
+    return lhs.join(rhs, cond, "left").drop("__salt", "__rsalt")
 
 
 def require_rows(df: DataFrame, message: str) -> None:

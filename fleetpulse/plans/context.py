@@ -21,7 +21,7 @@ from fleetpulse.operators import agreement as G
 from fleetpulse.operators import campaigns as C
 from fleetpulse.operators import peak as P
 from fleetpulse.operators.calendar import Calendar, report_calendar
-from fleetpulse.operators.common import broadcast_if_small, require_rows
+from fleetpulse.operators.common import require_rows
 from fleetpulse.operators.roster import roster_fleets
 from fleetpulse.sources.tables import Tables
 
@@ -45,10 +45,15 @@ class ReportContext:
     def fleets_resolved(self) -> DataFrame:
         return roster_fleets(self.t.roster_raw, self.cfg.group_label, self.cfg.name_prefix)
 
-    @cached_property
+    @property
     def fleets(self) -> DataFrame:
-        """Resolved roster, hinted for broadcast after a size check."""
-        return broadcast_if_small(self.fleets_resolved)
+        """Resolved roster used as the join side of the roster semi joins.
+
+        It carries no broadcast hint: Spark broadcasts it because its size
+        estimate (and, under adaptive execution, its measured size) is below
+        the broadcast threshold, and falls back to a shuffle join otherwise.
+        """
+        return self.fleets_resolved
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -95,7 +100,7 @@ class ReportContext:
 
     @cached_property
     def branding_campaigns(self) -> DataFrame:
-        return broadcast_if_small(C.branding_campaigns(self.t.campaign, self.cfg.campaign_text))
+        return C.branding_campaigns(self.t.campaign, self.cfg.campaign_text)
 
     @cached_property
     def branding_enrollments(self) -> DataFrame:
@@ -109,18 +114,18 @@ class ReportContext:
             self.cfg.campaign_text,
         )
 
-    @cached_property
+    @property
     def bonus_condition(self) -> DataFrame:
-        return broadcast_if_small(self.t.bonus_condition)
+        return self.t.bonus_condition
 
     @cached_property
     def campaign_conditions(self) -> DataFrame:
         return C.campaign_conditions(
-            self.branding_enrollments, self.t.calculation, self.t.bonus, self.bonus_condition, self.cfg.time_zone
+            self.branding_enrollments, self.t.car, self.t.calculation, self.t.bonus, self.bonus_condition, self.cfg.time_zone
         )
 
     def campaign_car_week(self) -> DataFrame:
-        return C.campaign_car_week(self.campaign_conditions)
+        return C.campaign_car_week(self.campaign_conditions, self.t.car)
 
     # --- agreement -----------------------------------------------------------
 

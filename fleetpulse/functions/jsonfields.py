@@ -1,7 +1,8 @@
 """Numbers read from JSON text columns.
 
-A document is parsed once into a VARIANT (``try_parse_json``), and each figure
-is read from it by path. A JSON string that holds a number counts as that
+Top-level figures of a document are read in one streaming pass with
+``json_tuple`` (which skips the values it does not need, such as long trip
+arrays); nested paths parse the document into a VARIANT (``try_parse_json``). A JSON string that holds a number counts as that
 number; a missing path, a non-number, or text that is not valid JSON gives
 NULL. Trip prices are different: they are matched in the raw text, not parsed,
 so truncated documents still count.
@@ -9,7 +10,7 @@ so truncated documents still count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every trip price written in the raw calculation text: the key, optional
@@ -32,6 +33,19 @@ def json_number(text: Column, path: str) -> Column:
     return number_at(parse(text), path)
 
 
+def with_top_level_numbers(df: DataFrame, text: str, fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Adds one double column per top-level JSON field of ``text``, read in one pass.
+
+    ``fields`` maps output column to JSON key. A document that is not valid
+    JSON gives NULL for every field.
+    """
+    keep = keep if keep is not None else df.columns
+    aliases = list(fields)
+    raw = [f"__json_{a}" for a in aliases]
+    out = df.select(*keep, F.json_tuple(F.col(text), *fields.values()).alias(*raw))
+    return out.select(*keep, *[F.col(r).try_cast("double").alias(a) for r, a in zip(raw, aliases)])
+
+
 def trip_price_total(text: Column) -> Column:
     """Sum of every trip price matched in the raw text, as a double.
 

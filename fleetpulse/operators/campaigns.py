@@ -61,15 +61,16 @@ def branding_enrollments(
     return e.select("ym", "id", "target_id", "campaign_id", "start", "car_company")
 
 
+STATE_FIELDS = {
+    "c_oh": "online_hours",
+    "c_ph": "online_hours_during_peak_hours",
+    "c_ar": "acceptance_rate",
+}
+
+
 def campaign_metrics(calculation: DataFrame) -> DataFrame:
     """Official online hours, peak hours and acceptance rate from the JSON state."""
-    doc = J.parse(F.col("calculation_state"))
-    return calculation.select(
-        "id",
-        J.number_at(doc, "$.online_hours").alias("c_oh"),
-        J.number_at(doc, "$.online_hours_during_peak_hours").alias("c_ph"),
-        J.number_at(doc, "$.acceptance_rate").alias("c_ar"),
-    )
+    return J.with_top_level_numbers(calculation, "calculation_state", STATE_FIELDS, keep=["id"])
 
 
 def trip_price_totals(calculation: DataFrame) -> DataFrame:
@@ -77,26 +78,42 @@ def trip_price_totals(calculation: DataFrame) -> DataFrame:
     return calculation.select("id", J.trip_price_total(F.col("calculation_state")).alias("c_gmv"))
 
 
+def payouts(bonus: DataFrame) -> DataFrame:
+    """Payout rows with their amount read from the earning JSON (once per payout)."""
+    return J.with_top_level_numbers(
+        bonus.select(F.col("id").alias("b_id"), F.col("state").alias("b_state"), "earning"),
+        "earning",
+        {"b_amount": "amount"},
+        keep=["b_id", "b_state"],
+    )
+
+
+def condition_percentages(bonus_condition: DataFrame) -> DataFrame:
+    """Branding percentage of each condition (once per condition)."""
+    return bonus_condition.select(
+        F.col("id").alias("cond_id"), J.json_number(F.col("bonus"), "$.value.bonus.percentage").alias("cond_pct")
+    )
+
+
 def with_payout(calculation: DataFrame, bonus: DataFrame, bonus_condition: DataFrame, row_id: str = "id") -> DataFrame:
     """Adds ``payable``, ``amt`` and ``pct`` to calculation rows; no row is dropped.
 
-    Rows without a payout id are spread across partitions (see ``left_join_spread_nulls``);
-    ``bonus_condition`` is a small fixed table.
+    Payout amounts and condition percentages are read from their own (smaller)
+    tables before the join. Rows without a payout id are spread across
+    partitions (see ``left_join_spread_nulls``).
     """
-    b = bonus.select(F.col("id").alias("b_id"), F.col("state").alias("b_state"), F.col("earning").alias("b_earning"))
-    cond = bonus_condition.select(F.col("id").alias("cond_id"), F.col("bonus").alias("cond_bonus"))
-    joined = left_join_spread_nulls(calculation, b, "bonus_id", "b_id", [row_id])
-    joined = joined.join(cond, F.col("condition_id") == F.col("cond_id"), "left")
+    joined = left_join_spread_nulls(calculation, payouts(bonus), "bonus_id", "b_id", [row_id])
+    joined = joined.join(condition_percentages(bonus_condition), F.col("condition_id") == F.col("cond_id"), "left")
     payable = F.col("b_id").isNotNull() & (
         F.col("b_state").isNull() | ~F.col("b_state").isin(*UNPAID_BONUS_STATES)
     )
     return joined.withColumns(
         {
             "payable": payable,
-            "amt": F.when(payable, J.json_number(F.col("b_earning"), "$.amount")),
-            "pct": F.when(payable, J.json_number(F.col("cond_bonus"), "$.value.bonus.percentage")),
+            "amt": F.when(payable, F.col("b_amount")),
+            "pct": F.when(payable, F.col("cond_pct")),
         }
-    ).drop("b_id", "b_state", "b_earning", "cond_id", "cond_bonus")
+    ).drop("b_id", "b_state", "b_amount", "cond_id", "cond_pct")
 
 
 def payable_bonus_amounts(calculation: DataFrame, bonus: DataFrame, bonus_condition: DataFrame) -> DataFrame:
@@ -124,8 +141,7 @@ def campaign_conditions(
     )
     joined = enrollments.join(calc, F.col("period_enrollment_id") == F.col("id"))
     joined = with_payout(joined, bonus, bonus_condition, row_id="calc_id")
-    doc = J.parse(F.col("calculation_state"))
-    enriched = joined.select(
+    joined = joined.select(
         "ym",
         F.col("target_id").alias("id"),
         utc_to_local(F.col("start"), time_zone).cast("date").alias("wk"),
@@ -133,11 +149,12 @@ def campaign_conditions(
         "car_company",
         "amt",
         "pct",
-        J.number_at(doc, "$.online_hours").alias("c_oh"),
-        J.number_at(doc, "$.online_hours_during_peak_hours").alias("c_ph"),
-        J.number_at(doc, "$.acceptance_rate").alias("c_ar"),
+        "calculation_state",
         J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
     )
+    enriched = J.with_top_level_numbers(
+        joined, "calculation_state", STATE_FIELDS, keep=["ym", "id", "wk", "condition_id", "car_company", "amt", "pct", "c_gmv"]
+    )
     # Numeric maxima only, so the aggregation stays hash based; the plate is a
     # function of the car id and is attached to the (much smaller) result.
     collapsed = enriched.groupBy("ym", "id", "wk", "condition_id").agg(

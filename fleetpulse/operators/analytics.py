@@ -133,7 +133,7 @@ def peak_schedule_fit(heatmap: DataFrame, schedule=PEAK_SCHEDULE, cells: int = 8
     filled = grid.join(heatmap.select("cid", "dow", "hour", "online"), ["cid", "dow", "hour"], "left").withColumn(
         "online", F.coalesce(F.col("online"), F.lit(0))
     )
-    current = [d * 24 + h for d, h in peak_cells(schedule)]
+    current = [(d - 1) * 24 + h for d, h in peak_cells(schedule)]
     filled = filled.withColumn("current", ((F.col("dow") - 1) * 24 + F.col("hour")).isin(current))
     w = Window.partitionBy("cid").orderBy(F.col("online").desc(), "dow", "hour")
     ranked = filled.withColumn("best", F.row_number().over(w) <= cells)
@@ -294,3 +294,99 @@ def branding_validity_report(campaign_weeks: DataFrame, conditions: DataFrame, a
         "ym", "id", "wk", "cid", "brand_pct", "brand_amt",
         F.coalesce(F.col("conditions"), F.array().cast("array<bigint>")).alias("conditions"),
     )
+
+
+def distinct_drivers_approx(activity: DataFrame, fleets: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct drivers and cars per fleet and month from HLL sketches.
+
+    Sketches (``hll_sketch_agg``) merge across partitions and can be stored
+    and unioned over long histories; at ``lg_k`` 14 the relative error is
+    about 0.8 %, and small sets are counted exactly (list mode).
+    """
+    facts = in_roster(activity, fleets)
+    car = F.when(F.col("driver_car_id") > 0, F.col("driver_car_id"))
+    agg = facts.groupBy(year_month(F.col("created_date_local")).alias("ym"), F.col("company_id").alias("cid")).agg(
+        F.hll_sketch_agg("driver_id", lg_k).alias("d_sketch"), F.hll_sketch_agg(car, lg_k).alias("c_sketch")
+    )
+    return agg.select(
+        "ym",
+        "cid",
+        F.hll_sketch_estimate("d_sketch").alias("drivers"),
+        F.coalesce(F.hll_sketch_estimate("c_sketch"), F.lit(0)).cast("long").alias("cars"),
+    )
+
+
+def car_week_gmv_quantiles_approx(activity: DataFrame, fleets: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of car-week billings and online minutes per fleet and week."""
+    facts = in_roster(activity.filter(F.col("driver_car_id") > 0), fleets)
+    cw = facts.groupBy(
+        F.col("company_id").alias("cid"), week_start(F.col("created_date_local")).alias("wk"), "driver_car_id"
+    ).agg(F.sum("gmv_eur").cast("double").alias("gmv"), F.sum(online_minutes()).cast("double").alias("online"))
+    q = cw.groupBy("cid", "wk").agg(
+        F.count("*").alias("cars"),
+        F.percentile_approx("gmv", [0.5, 0.9], accuracy).alias("g"),
+        F.percentile_approx("online", [0.5, 0.9], accuracy).alias("o"),
+    )
+    return q.select(
+        "cid", "wk", "cars",
+        F.col("g")[0].alias("gmv_p50"), F.col("g")[1].alias("gmv_p90"),
+        F.col("o")[0].alias("online_p50"), F.col("o")[1].alias("online_p90"),
+    )
+
+
+def heavy_driver_months(activity: DataFrame, fleets: DataFrame, share: float = 0.005) -> DataFrame:
+    """Drivers whose rides are at least ``share`` of the month's rostered rides.
+
+    One scan with map-side partial sums per driver and month; the month
+    totals come from the same reduced rows, so no second pass over the data.
+    The sums are exact, which lies within any heavy-hitter error bound.
+    """
+    facts = in_roster(activity, fleets)
+    per = facts.groupBy(year_month(F.col("created_date_local")).alias("ym"), "driver_id").agg(
+        F.sum(F.coalesce(F.col("finished_rides"), F.lit(0))).alias("rides")
+    )
+    w = Window.partitionBy("ym")
+    return per.withColumn("total", F.sum("rides").over(w)).filter(
+        (F.col("total") > 0) & (F.col("rides") >= F.lit(share) * F.col("total"))
+    ).select("ym", "driver_id", "rides")
+
+
+def driver_shifts(hourly: DataFrame, schedule=PEAK_SCHEDULE) -> DataFrame:
+    """Runs of consecutive online wall-clock hours per driver, with minutes, peak hours and cars.
+
+    Hours with online minutes are summed per driver and hour first; a window
+    per driver then marks where a run starts (gaps and islands), and the
+    run id is joined back to the rows to count distinct cars.
+    """
+    ts = F.col("created_hour_local")
+    rows = hourly.filter(
+        F.col("has_order").isNotNull() & F.col("waiting_orders").isNotNull() & (online_minutes() > 0)
+    )
+    per_hour = rows.groupBy("driver_id", "created_hour_local").agg(
+        F.sum(online_minutes()).alias("online_min"), F.sum("has_order").alias("busy_min")
+    )
+    w = Window.partitionBy("driver_id").orderBy("created_hour_local")
+    prev = F.lag(ts).over(w)
+    starts = per_hour.withColumn(
+        "new", (prev.isNull() | (prev + F.expr("INTERVAL 1 HOUR") != ts)).cast("int")
+    ).withColumn("shift", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    shifts = starts.groupBy("driver_id", "shift").agg(
+        F.min(ts).alias("shift_start"),
+        (F.max(ts) + F.expr("INTERVAL 1 HOUR")).alias("shift_end"),
+        F.count("*").cast("int").alias("hours"),
+        F.sum("online_min").alias("online_min"),
+        F.sum("busy_min").alias("busy_min"),
+        F.count_if(is_peak(ts, schedule)).cast("int").alias("peak_hours"),
+    )
+    cars = (
+        rows.filter(F.col("driver_car_id") > 0)
+        .select("driver_id", "created_hour_local", "driver_car_id")
+        .join(starts.select("driver_id", "created_hour_local", "shift"), ["driver_id", "created_hour_local"])
+        .groupBy("driver_id", "shift")
+        .agg(F.count_distinct("driver_car_id").alias("cars"))
+    )
+    out = shifts.join(cars, ["driver_id", "shift"], "left")
+    return out.select(
+        "driver_id", "shift_start", "shift_end", "hours", "online_min", "busy_min", "peak_hours",
+        F.coalesce(F.col("cars"), F.lit(0)).cast("long").alias("cars"),
+    )

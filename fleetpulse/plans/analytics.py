@@ -183,3 +183,33 @@ def campaign_calculation_backlog(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+
+
+def distinct_drivers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct drivers and cars per rostered fleet and month."""
+    ctx = _ctx(spark, data_dir)
+    return X.distinct_drivers_approx(ctx.t.activity, ctx.fleets)
+
+
+def car_week_gmv_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of car-week billings and online minutes."""
+    ctx = _ctx(spark, data_dir)
+    return X.car_week_gmv_quantiles_approx(ctx.t.activity, ctx.fleets)
+
+
+def heavy_driver_months_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers with at least half a percent of a month's rostered rides."""
+    ctx = _ctx(spark, data_dir)
+    return X.heavy_driver_months(ctx.t.activity, ctx.fleets)
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts of consecutive online hours per driver."""
+    return X.driver_shifts(Tables(spark, data_dir).activity_hourly)
+
+
+def driver_car_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks of drivers and cars linked by shared driving."""
+    from fleetpulse.operators.graph import driver_car_components as components
+
+    return components(Tables(spark, data_dir).activity)

@@ -80,6 +80,11 @@ class ReportConfig:
         y, m = (int(x) for x in self.first_month.split("-"))
         return dt.date(y, m, 1)
 
+    def latest_closed_monday(self) -> dt.date:
+        """Monday of the last week whose Sunday is before ``as_of``."""
+        last_sunday = self.as_of - dt.timedelta(days=(self.as_of.isoweekday() % 7) or 7)
+        return last_sunday - dt.timedelta(days=6)
+
     def scan_bounds(self) -> tuple[dt.date, dt.date]:
         """Conservative local-date bounds covering every row any month can use.
 

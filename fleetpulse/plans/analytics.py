@@ -213,3 +213,29 @@ def driver_car_components(spark: SparkSession, data_dir: str) -> DataFrame:
     from fleetpulse.operators.graph import driver_car_components as components
 
     return components(Tables(spark, data_dir).activity)
+
+
+def fleet_gmv_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Billings forecast for each rostered fleet's next four weeks."""
+    from fleetpulse.operators.models import fleet_gmv_forecast as forecast
+
+    ctx = _ctx(spark, data_dir, as_of)
+    return forecast(ctx.t.activity, ctx.fleets, ctx.calendar.closed_weeks)
+
+
+def car_churn_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Churn probability of each car active in the latest closed week."""
+    from fleetpulse.functions.peak import is_peak
+    from fleetpulse.operators import models as M
+
+    ctx = _ctx(spark, data_dir, as_of)
+    feats = M.car_week_features(ctx.t.activity, ctx.t.activity_hourly, ctx.fleets, lambda ts: is_peak(ts, ctx.cfg.peak_schedule))
+    return M.car_churn_model(feats, ctx.calendar.closed_weeks, ctx.cfg.latest_closed_monday())
+
+
+def next_week_tier_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Predicted agreement tier of each car for the coming week."""
+    from fleetpulse.operators import models as M
+
+    ctx = _ctx(spark, data_dir, as_of)
+    return M.next_week_tier_model(ctx.agreement_scorecard(), ctx.cfg.latest_closed_monday())

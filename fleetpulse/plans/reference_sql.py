@@ -319,3 +319,251 @@ REFERENCE_SQL: dict[str, str] = {
     "active_cars_month": ACTIVE_CARS_MONTH_SQL,
     "roster_fleet_activity": ROSTER_FLEET_ACTIVITY_SQL,
 }
+
+
+# --- analytic and audit queries -------------------------------------------------
+
+_F = "company_id IN (SELECT company_id FROM fleets)"
+_WK = "CAST(date_trunc('week', created_date_local) AS DATE)"
+_HWK = "CAST(date_trunc('week', created_hour_local) AS DATE)"
+
+
+def cell_peak_sql(dow: str, hour: str) -> str:
+    parts = []
+    for day, ranges in sorted(PEAK_SCHEDULE.items()):
+        hrs = " OR ".join(f"{hour} BETWEEN {a} AND {b}" for a, b in ranges)
+        parts.append(f"({dow} = {day} AND ({hrs}))")
+    return "(" + " OR ".join(parts) + ")"
+
+
+def _over(expr: str) -> str:
+    return f"{expr} OVER (PARTITION BY id ORDER BY wk)"
+
+
+CAR_WEEK_TREND_SQL = with_ctes("fleets") + f""", t AS (
+  SELECT driver_car_id AS id, {_WK} AS wk, {hours_sql('sum(has_order + waiting_orders)')} AS oh,
+         CAST(sum(gmv_eur) AS DECIMAL(28,2)) AS gmv
+  FROM activity WHERE {_F} AND driver_car_id > 0 GROUP BY 1, 2)
+SELECT id, wk, oh, gmv, {_over('lag(wk)')} AS prev_wk, {_over('lag(oh)')} AS prev_oh, {_over('lag(gmv)')} AS prev_gmv,
+  oh - {_over('lag(oh)')} AS d_oh, CAST(gmv - {_over('lag(gmv)')} AS DECIMAL(29,2)) AS d_gmv,
+  CAST(date_diff('day', {_over('lag(wk)')}, wk) // 7 AS INTEGER) AS gap_weeks
+FROM t"""
+
+FLEET_WEEK_SUMMARY_SQL = with_ctes("fleets") + f""", s AS (
+  SELECT company_id AS cid, {_WK} AS wk,
+         count(DISTINCT CASE WHEN driver_car_id > 0 THEN driver_car_id END) AS cars, count(DISTINCT driver_id) AS drivers,
+         sum(has_order + waiting_orders) AS om, sum(has_order) AS bm, sum(gmv_eur) AS gmv, sum(finished_rides) AS rides, sum({CXL}) AS cxl
+  FROM activity WHERE {_F} GROUP BY 1, 2),
+p AS (
+  SELECT company_id AS cid, {_HWK} AS wk,
+         sum(CASE WHEN {peak_sql('created_hour_local')} THEN has_order + waiting_orders ELSE 0 END) AS pm
+  FROM activity_hourly WHERE {_F} GROUP BY 1, 2)
+SELECT s.cid, s.wk, s.cars, s.drivers, {hours_sql('s.om')} AS oh, {hours_sql('s.bm')} AS busy, {hours_sql('p.pm')} AS peak,
+  CAST(s.gmv AS DECIMAL(28,2)) AS gmv, CAST(s.rides AS BIGINT) AS rides, CAST(s.cxl AS BIGINT) AS cxl
+FROM s LEFT JOIN p ON p.cid = s.cid AND p.wk = s.wk"""
+
+FLEET_TOP_CARS_MONTH_SQL = with_ctes("cm") + """SELECT ym, cid, CAST(rank AS INTEGER) AS rank, id, reg, gmv, oh FROM (
+  SELECT *, row_number() OVER (PARTITION BY ym, cid ORDER BY gmv DESC NULLS LAST, id) AS rank FROM cm) WHERE rank <= 10"""
+
+FLEET_TOP_DRIVERS_MONTH_SQL = with_ctes("dm") + """SELECT ym, cid, CAST(rank AS INTEGER) AS rank, id, name, gmv, oh FROM (
+  SELECT *, row_number() OVER (PARTITION BY ym, cid ORDER BY gmv DESC NULLS LAST, id) AS rank FROM dm) WHERE rank <= 10"""
+
+PEAK_HOUR_HEATMAP_SQL = with_ctes("fleets") + f"""SELECT company_id AS cid, CAST(dayofweek(created_hour_local) + 1 AS INTEGER) AS dow,
+  CAST(hour(created_hour_local) AS INTEGER) AS hour, CAST(sum(has_order + waiting_orders) AS BIGINT) AS online,
+  CAST(sum(has_order) AS BIGINT) AS busy, count(*) AS rows, bool_and({peak_sql('created_hour_local')}) AS is_peak
+FROM activity_hourly WHERE {_F} GROUP BY 1, 2, 3"""
+
+PEAK_SCHEDULE_FIT_SQL = with_ctes("fleets") + f""", heat AS (
+  SELECT company_id AS cid, dayofweek(created_hour_local) + 1 AS dow, hour(created_hour_local) AS hour,
+         sum(has_order + waiting_orders) AS online
+  FROM activity_hourly WHERE {_F} GROUP BY 1, 2, 3),
+grid AS (SELECT f.cid, c // 24 + 1 AS dow, c % 24 AS hour FROM (SELECT DISTINCT cid FROM heat) f, range(168) t(c)),
+filled AS (
+  SELECT g.cid, g.dow, g.hour, COALESCE(h.online, 0) AS online, {cell_peak_sql('g.dow', 'g.hour')} AS cur
+  FROM grid g LEFT JOIN heat h ON h.cid = g.cid AND h.dow = g.dow AND h.hour = g.hour),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cid ORDER BY online DESC, dow, hour) <= 84 AS best FROM filled)
+SELECT cid,
+  CASE WHEN sum(online) <> 0 THEN CAST(COALESCE(sum(online) FILTER (WHERE best), 0) AS DOUBLE) / CAST(sum(online) AS DOUBLE) END AS best_share,
+  CASE WHEN sum(online) <> 0 THEN CAST(COALESCE(sum(online) FILTER (WHERE cur), 0) AS DOUBLE) / CAST(sum(online) AS DOUBLE) END AS current_share,
+  CAST(count(*) FILTER (WHERE best AND cur) AS INTEGER) AS overlap
+FROM ranked GROUP BY cid"""
+
+DRIVER_CAR_SHARING_SQL = f"""WITH f AS (
+  SELECT driver_id, driver_car_id, created_date_local AS d, {_WK} AS wk FROM activity WHERE driver_car_id > 0)
+SELECT 'car' AS kind, driver_car_id AS entity, wk, count(DISTINCT driver_id) AS n, count(DISTINCT d) AS days
+FROM f GROUP BY 2, 3 HAVING count(DISTINCT driver_id) >= 2
+UNION ALL
+SELECT 'driver' AS kind, driver_id AS entity, wk, count(DISTINCT driver_car_id) AS n, count(DISTINCT d) AS days
+FROM f GROUP BY 2, 3 HAVING count(DISTINCT driver_car_id) >= 2"""
+
+FLEET_MONTH_SHARE_SQL = with_ctes("fleets") + f""", m AS (
+  SELECT strftime(created_date_local, '%Y-%m') AS ym, company_id AS cid, CAST(sum(gmv_eur) AS DECIMAL(28,2)) AS gmv,
+         CAST(sum(has_order + waiting_orders) AS BIGINT) AS minutes, CAST(sum(finished_rides) AS BIGINT) AS rides
+  FROM activity WHERE {_F} GROUP BY 1, 2)
+SELECT ym, cid, gmv, minutes, rides,
+""" + ",\n".join(
+    f"  CASE WHEN sum({c}) OVER (PARTITION BY ym) <> 0 THEN CAST({c} AS DOUBLE) / CAST(sum({c}) OVER (PARTITION BY ym) AS DOUBLE) END AS {c}_share"
+    for c in ("gmv", "minutes", "rides")
+) + "\nFROM m"
+
+DRIVER_CANCELLATION_RATES_SQL = with_ctes("fleets") + f""", m AS (
+  SELECT strftime(created_date_local, '%Y-%m') AS ym, driver_id, CAST(sum(accepted_orders_tries) AS BIGINT) AS acc,
+         CAST(sum(client_cancelled_after_accepted_tries) AS BIGINT) AS after_accept,
+         CAST(sum(client_cancelled_after_arrived_tries) AS BIGINT) AS after_arrival,
+         CAST(sum(client_cancelled_after_pickup_tries) AS BIGINT) AS after_pickup,
+         CAST(sum(client_noshows_tries) AS BIGINT) AS noshow, CAST(sum(payment_booking_fails_tries) AS BIGINT) AS payment_fail
+  FROM activity WHERE {_F} GROUP BY 1, 2)
+SELECT *, CASE WHEN acc <> 0 THEN CAST(after_accept + after_arrival + after_pickup + noshow + payment_fail AS DOUBLE) / CAST(acc AS DOUBLE) END AS rate
+FROM m"""
+
+UNKNOWN_CARS_SQL = with_ctes("fleets") + f"""SELECT driver_car_id, count(DISTINCT created_date_local) AS days,
+  min(created_date_local) AS first_date, max(created_date_local) AS last_date, CAST(sum(gmv_eur) AS DECIMAL(28,2)) AS gmv
+FROM activity a WHERE {_F} AND driver_car_id > 0 AND NOT EXISTS (SELECT 1 FROM car c WHERE c.id = a.driver_car_id)
+GROUP BY 1"""
+
+UNKNOWN_DRIVERS_SQL = with_ctes("fleets") + f""", g AS (
+  SELECT driver_id, company_id, count(*) AS rows FROM activity a
+  WHERE {_F} AND NOT EXISTS (SELECT 1 FROM driver d WHERE d.target_id = a.driver_id AND d.company_id = a.company_id)
+  GROUP BY 1, 2)
+SELECT g.driver_id, g.company_id, g.rows, x.target_id IS NOT NULL AS other_fleet
+FROM g LEFT JOIN (SELECT DISTINCT target_id FROM driver) x ON x.target_id = g.driver_id"""
+
+CAR_FLEET_MOVES_SQL = f"""WITH p AS (SELECT DISTINCT driver_car_id, {_WK} AS wk, company_id FROM activity WHERE driver_car_id > 0)
+SELECT p.driver_car_id, p.wk, count(*) AS fleets, list_sort(list(p.company_id)) AS companies, c.company_id AS dim_company,
+  COALESCE(list_contains(list(p.company_id), c.company_id), false) AS dim_in_week
+FROM p LEFT JOIN car c ON c.id = p.driver_car_id GROUP BY p.driver_car_id, p.wk, c.company_id HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_PROFILE_SQL = """WITH g AS (
+  SELECT created_date_local, CAST(date_diff('day', created_date_local, CAST(timezone('UTC', loaded_at) AS DATE)) AS INTEGER) AS lag_days,
+         count(*) AS rows, CAST(sum(gmv_eur) AS DECIMAL(28,2)) AS gmv
+  FROM activity GROUP BY 1, 2)
+SELECT *, CAST(rows AS DOUBLE) / CAST(sum(rows) OVER (PARTITION BY created_date_local) AS DOUBLE) AS share FROM g"""
+
+DAILY_HOURLY_RECONCILE_SQL = f"""WITH d AS (
+  SELECT driver_id, driver_car_id, company_id, {_WK} AS wk, sum(has_order) AS b, sum(waiting_orders) AS w FROM activity GROUP BY 1, 2, 3, 4),
+h AS (
+  SELECT driver_id, driver_car_id, company_id, {_HWK} AS wk, sum(has_order) AS b, sum(waiting_orders) AS w FROM activity_hourly GROUP BY 1, 2, 3, 4),
+j AS (
+  SELECT COALESCE(d.driver_id, h.driver_id) AS driver_id, CASE WHEN d.driver_id IS NOT NULL THEN d.driver_car_id ELSE h.driver_car_id END AS driver_car_id,
+         COALESCE(d.company_id, h.company_id) AS company_id, COALESCE(d.wk, h.wk) AS wk,
+         CAST(COALESCE(d.b, 0) AS BIGINT) AS d_busy, CAST(COALESCE(h.b, 0) AS BIGINT) AS h_busy,
+         CAST(COALESCE(d.w, 0) AS BIGINT) AS d_wait, CAST(COALESCE(h.w, 0) AS BIGINT) AS h_wait
+  FROM d FULL OUTER JOIN h ON d.driver_id = h.driver_id AND d.driver_car_id IS NOT DISTINCT FROM h.driver_car_id
+    AND d.company_id = h.company_id AND d.wk = h.wk)
+SELECT * FROM j WHERE d_busy <> h_busy OR d_wait <> h_wait"""
+
+FLEET_WEEK_ROLLUP_SQL = with_ctes("cw") + f""", r AS (SELECT cw.* FROM cw JOIN weeks w ON w.ym = cw.ym AND w.wk = cw.wk)
+SELECT CASE grouping(cid, wk) WHEN 0 THEN 'fleet_week' WHEN 1 THEN 'fleet' WHEN 2 THEN 'week' ELSE 'all' END AS level,
+  cid, wk, count(DISTINCT id) AS cars, {round_sql('sum(oh)', 1)} AS oh, CAST(sum(gmv) AS DECIMAL(28,2)) AS gmv, CAST(sum(rides) AS BIGINT) AS rides
+FROM r GROUP BY CUBE (cid, wk)"""
+
+CALCULATION_LATEST_STATE_SQL = f"""WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY period_enrollment_id, condition_id ORDER BY calculated_at DESC, id DESC) AS rn,
+         count(*) OVER (PARTITION BY period_enrollment_id, condition_id) AS calcs
+  FROM calculation)
+SELECT period_enrollment_id, condition_id, id, calculated_at, bonus_id,
+  {json_number_sql('calculation_state', '$.online_hours')} AS c_oh,
+  {json_number_sql('calculation_state', '$.online_hours_during_peak_hours')} AS c_ph,
+  {json_number_sql('calculation_state', '$.acceptance_rate')} AS c_ar,
+  {trip_total_sql('calculation_state')} AS c_gmv, calcs
+FROM r WHERE rn = 1"""
+
+FLEET_GMV_ANOMALIES_SQL = with_ctes("fleets") + f""", c AS (
+  SELECT company_id AS cid, {_WK} AS wk, driver_car_id AS id, CAST(sum(gmv_eur) AS DOUBLE) AS gmv
+  FROM activity WHERE {_F} AND driver_car_id > 0 GROUP BY 1, 2, 3 HAVING sum(gmv_eur) IS NOT NULL),
+s AS (SELECT cid, wk, avg(gmv) AS mean, stddev_pop(gmv) AS std FROM c GROUP BY 1, 2 HAVING count(*) >= 5 AND stddev_pop(gmv) > 0)
+SELECT c.cid, c.wk, c.id, c.gmv, s.mean, s.std, (c.gmv - s.mean) / s.std AS z
+FROM c JOIN s ON s.cid = c.cid AND s.wk = c.wk WHERE abs(c.gmv - s.mean) > 3 * s.std"""
+
+BONUS_STATE_AUDIT_SQL = f"""WITH ids AS (SELECT DISTINCT bonus_id FROM calculation WHERE bonus_id IS NOT NULL),
+j AS (SELECT ids.bonus_id, b.id, b.state, {json_number_sql('b.earning', '$.amount')} AS amount FROM ids LEFT JOIN bonus b ON b.id = ids.bonus_id)
+SELECT CASE WHEN id IS NULL THEN '<missing>' WHEN state IS NULL THEN '<null>' ELSE state END AS state_group, count(*) AS bonuses,
+  bool_or(id IS NOT NULL AND (state IS NULL OR state NOT IN ('cancelled', 'failed'))) AS payable,
+  CAST(round(sum(CAST(CAST(amount AS VARCHAR) AS DECIMAL(30,10))), 2) AS DOUBLE) AS amount,
+  count(*) FILTER (WHERE amount < 0) AS negative
+FROM j GROUP BY 1"""
+
+CAMPAIGN_CALCULATION_BACKLOG_SQL = """WITH e AS (
+  SELECT e.* FROM enrollment e WHERE e.target_type = 'car'
+    AND EXISTS (SELECT 1 FROM campaign c WHERE c.id = e.campaign_id AND contains(c.name, 'CarBranding'))),
+k AS (
+  SELECT k.period_enrollment_id, bool_or(b.id IS NOT NULL) AS any_paid, max(k.calculated_at) AS last_at
+  FROM calculation k LEFT JOIN bonus b ON b.id = k.bonus_id AND b.state = 'paid' GROUP BY 1)
+SELECT e.campaign_id, CAST(timezone('Europe/Madrid', timezone('UTC', e.start)) AS DATE) AS wk, count(*) AS enrolled,
+  count(k.period_enrollment_id) AS calculated, count(*) - count(k.period_enrollment_id) AS uncalculated,
+  count(*) FILTER (WHERE k.any_paid) AS paid, max(k.last_at) AS last_calculated
+FROM e LEFT JOIN k ON k.period_enrollment_id = e.id GROUP BY 1, 2"""
+
+BRANDING_VALIDITY_REPORT_SQL = with_ctes("camp") + """SELECT c.ym, c.id, c.wk, c.cid, c.brand_pct, c.brand_amt,
+  COALESCE((SELECT list_sort(list(DISTINCT k.condition_id)) FROM calc k
+            WHERE k.ym = c.ym AND k.id = c.id AND k.wk = c.wk AND k.pct IS NOT NULL), []) AS conditions
+FROM camp c WHERE c.brand_pct NOT IN (0, 6, 8)"""
+
+CAMPAIGN_VS_ACTIVITY_GAP_SQL = with_ctes("scorecard") + """SELECT cmp.ym, cmp.id, cmp.wk, cwm.a_oh, cmp.c_oh, cmp.c_oh - cwm.a_oh AS d_oh,
+  pkm.peak AS a_peak, cmp.c_ph, cmp.c_ph - pkm.peak AS d_ph, cwm.a_gmv, cmp.c_gmv, cmp.c_gmv - cwm.a_gmv AS d_gmv
+FROM cmp JOIN cwm ON cwm.ym = cmp.ym AND cwm.id = cmp.id AND cwm.wk = cmp.wk
+LEFT JOIN pkm ON pkm.ym = cmp.ym AND pkm.id = cmp.id AND pkm.wk = cmp.wk"""
+
+CAR_TIER_STREAKS_SQL = with_ctes("scorecard") + """, l AS (
+  SELECT id, wk, arg_max(COALESCE(tier, 'none'), ym) AS tier, arg_max(fleet_bonus, ym) AS fb FROM scorecard GROUP BY id, wk),
+m AS (
+  SELECT *, CASE WHEN lag(wk) OVER w IS NULL OR CAST(lag(wk) OVER w + INTERVAL 7 DAY AS DATE) <> wk OR lag(tier) OVER w <> tier
+                 THEN 1 ELSE 0 END AS new
+  FROM l WINDOW w AS (PARTITION BY id ORDER BY wk)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY id ORDER BY wk ROWS UNBOUNDED PRECEDING) AS streak FROM m)
+SELECT id, min(tier) AS tier, min(wk) AS first_wk, max(wk) AS last_wk, CAST(count(*) AS INTEGER) AS weeks,
+  CAST(sum(fb) AS DECIMAL(30,2)) AS bonus
+FROM s GROUP BY id, streak"""
+
+_OLD = "AND driver_car_id > 0 AND loaded_at < TIMESTAMPTZ '2026-11-11 00:00:00+00'"
+_CW_OLD = (
+    _CTE["cw_sums"].replace("cw_sums AS", "cw_sums_old AS").replace("AND driver_car_id > 0", _OLD)
+    + ",\n"
+    + _CTE["cw"].replace("cw AS", "cw_old AS").replace("FROM cw_sums s", "FROM cw_sums_old s")
+)
+LATE_ROW_RESTATEMENT_SQL = with_ctes("cw") + ", " + _CW_OLD + """
+SELECT COALESCE(o.ym, n.ym) AS ym, COALESCE(o.id, n.id) AS id, COALESCE(o.cid, n.cid) AS cid, COALESCE(o.wk, n.wk) AS wk,
+  o.oh AS old_oh, n.oh AS new_oh, o.gmv AS old_gmv, n.gmv AS new_gmv, o.rides AS old_rides, n.rides AS new_rides
+FROM cw_old o FULL OUTER JOIN cw n ON o.ym = n.ym AND o.id = n.id AND o.cid = n.cid AND o.wk = n.wk
+WHERE o.ym IS NULL OR n.ym IS NULL OR o.oh IS DISTINCT FROM n.oh OR o.gmv IS DISTINCT FROM n.gmv OR o.rides IS DISTINCT FROM n.rides"""
+
+REPORT_ROW_CAPS_SQL = with_ctes("cw", "pk", "cm", "dm", "dp") + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, ym, concat_ws('|', {', '.join(keys)}) AS k, row_number() OVER (PARTITION BY ym ORDER BY {', '.join(keys)}) AS pos "
+    f"FROM {name} QUALIFY pos <= {cap}"
+    for name, keys, cap in (
+        ("cw", ("id", "cid", "wk"), 5000),
+        ("pk", ("id", "wk"), 5000),
+        ("cm", ("id", "cid"), 5000),
+        ("dm", ("id",), 2000),
+        ("dp", ("id",), 2000),
+    )
+)
+
+REFERENCE_SQL.update(
+    {
+        "car_week_trend": CAR_WEEK_TREND_SQL,
+        "fleet_week_summary": FLEET_WEEK_SUMMARY_SQL,
+        "fleet_top_cars_month": FLEET_TOP_CARS_MONTH_SQL,
+        "fleet_top_drivers_month": FLEET_TOP_DRIVERS_MONTH_SQL,
+        "peak_hour_heatmap": PEAK_HOUR_HEATMAP_SQL,
+        "peak_schedule_fit": PEAK_SCHEDULE_FIT_SQL,
+        "driver_car_sharing": DRIVER_CAR_SHARING_SQL,
+        "fleet_month_share": FLEET_MONTH_SHARE_SQL,
+        "driver_cancellation_rates": DRIVER_CANCELLATION_RATES_SQL,
+        "unknown_cars": UNKNOWN_CARS_SQL,
+        "unknown_drivers": UNKNOWN_DRIVERS_SQL,
+        "car_fleet_moves": CAR_FLEET_MOVES_SQL,
+        "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+        "daily_hourly_reconcile": DAILY_HOURLY_RECONCILE_SQL,
+        "fleet_week_rollup": FLEET_WEEK_ROLLUP_SQL,
+        "calculation_latest_state": CALCULATION_LATEST_STATE_SQL,
+        "fleet_gmv_anomalies": FLEET_GMV_ANOMALIES_SQL,
+        "bonus_state_audit": BONUS_STATE_AUDIT_SQL,
+        "campaign_calculation_backlog": CAMPAIGN_CALCULATION_BACKLOG_SQL,
+        "branding_validity_report": BRANDING_VALIDITY_REPORT_SQL,
+        "campaign_vs_activity_gap": CAMPAIGN_VS_ACTIVITY_GAP_SQL,
+        "car_tier_streaks": CAR_TIER_STREAKS_SQL,
+        "late_row_restatement": LATE_ROW_RESTATEMENT_SQL,
+        "report_row_caps": REPORT_ROW_CAPS_SQL,
+    }
+)

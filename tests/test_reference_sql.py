@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duck
+from fleetpulse.plans import analytics as X
+from fleetpulse.plans import maintenance as M
+from fleetpulse.plans import publish as P
 from fleetpulse.plans import report as R
 from fleetpulse.plans.reference_sql import REFERENCE_SQL
 
@@ -31,6 +34,30 @@ JOBS = {
     "driver_display_names": R.driver_display_names,
     "active_cars_month": R.active_cars_month,
     "roster_fleet_activity": R.roster_fleet_activity,
+    "car_week_trend": X.car_week_trend,
+    "fleet_week_summary": X.fleet_week_summary,
+    "fleet_top_cars_month": X.fleet_top_cars_month,
+    "fleet_top_drivers_month": X.fleet_top_drivers_month,
+    "peak_hour_heatmap": X.peak_hour_heatmap,
+    "peak_schedule_fit": X.peak_schedule_fit,
+    "driver_car_sharing": X.driver_car_sharing,
+    "fleet_month_share": X.fleet_month_share,
+    "driver_cancellation_rates": X.driver_cancellation_rates,
+    "unknown_cars": X.unknown_cars,
+    "unknown_drivers": X.unknown_drivers,
+    "car_fleet_moves": X.car_fleet_moves,
+    "late_arrival_profile": X.late_arrival_profile,
+    "daily_hourly_reconcile": X.daily_hourly_reconcile,
+    "fleet_week_rollup": X.fleet_week_rollup,
+    "calculation_latest_state": X.calculation_latest_state,
+    "fleet_gmv_anomalies": X.fleet_gmv_anomalies,
+    "bonus_state_audit": X.bonus_state_audit,
+    "campaign_calculation_backlog": X.campaign_calculation_backlog,
+    "branding_validity_report": X.branding_validity_report,
+    "campaign_vs_activity_gap": X.campaign_vs_activity_gap,
+    "car_tier_streaks": X.car_tier_streaks,
+    "late_row_restatement": M.late_row_restatement,
+    "report_row_caps": P.report_row_caps,
 }
 
 

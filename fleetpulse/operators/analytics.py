@@ -82,6 +82,17 @@ def fleet_week_summary(activity: DataFrame, hourly: DataFrame, fleets: DataFrame
     )
 
 
+def with_month_totals(df: DataFrame, sums: dict[str, str]) -> DataFrame:
+    """``df`` with the sum of each column over its month, named as in ``sums``.
+
+    The totals are one grouped row per month, so the table joined back is
+    bounded by the calendar and is broadcast; a window over the month would
+    instead send every row of a month to one task.
+    """
+    totals = df.groupBy(F.col("ym").alias("t_ym")).agg(*[F.sum(c).alias(t) for c, t in sums.items()])
+    return df.join(F.broadcast(totals), F.col("ym").eqNullSafe(F.col("t_ym"))).drop("t_ym")
+
+
 def top_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group in ``order``.
 
@@ -175,10 +186,10 @@ def fleet_month_share(activity: DataFrame, fleets: DataFrame) -> DataFrame:
         F.sum(online_minutes()).alias("minutes"),
         F.sum("finished_rides").alias("rides"),
     )
-    w = Window.partitionBy("ym")
+    monthly = with_month_totals(monthly, {"gmv": "t_gmv", "minutes": "t_minutes", "rides": "t_rides"})
 
     def share(c: str) -> F.Column:
-        total = F.sum(c).over(w)
+        total = F.col(f"t_{c}")
         return F.when(total != 0, F.col(c).cast("double") / total.cast("double"))
 
     return monthly.select(
@@ -345,8 +356,7 @@ def heavy_driver_months(activity: DataFrame, fleets: DataFrame, share: float = 0
     per = facts.groupBy(year_month(F.col("created_date_local")).alias("ym"), "driver_id").agg(
         F.sum(F.coalesce(F.col("finished_rides"), F.lit(0))).alias("rides")
     )
-    w = Window.partitionBy("ym")
-    return per.withColumn("total", F.sum("rides").over(w)).filter(
+    return with_month_totals(per, {"rides": "total"}).filter(
         (F.col("total") > 0) & (F.col("rides") >= F.lit(share) * F.col("total"))
     ).select("ym", "driver_id", "rides")
 

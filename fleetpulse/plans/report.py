@@ -144,12 +144,12 @@ def readiness(ctx: ReportContext, cw: DataFrame | None = None, camp: DataFrame |
     last = F.broadcast(latest_closed_week(ctx.calendar.closed_weeks))
     cw = cw if cw is not None else ctx.car_week_activity()
     camp = camp if camp is not None else ctx.campaign_car_week()
-    ok_a = cw.join(last, ["ym", "wk"], "left_semi").limit(1).agg((F.count("*") > 0).alias("ok_activity"))
-    ok_c = camp.join(last, ["ym", "wk"], "left_semi").limit(1).agg((F.count("*") > 0).alias("ok_campaign"))
-    return (
-        last.crossJoin(ok_a)
-        .crossJoin(ok_c)
-        .select("ym", "wk", "ok_activity", "ok_campaign", (F.col("ok_activity") & F.col("ok_campaign")).alias("ready"))
+    # Each flag is an uncorrelated EXISTS subquery: Spark stops at the first
+    # matching row instead of counting the week.
+    ok_a = cw.join(last, ["ym", "wk"], "left_semi").exists()
+    ok_c = camp.join(last, ["ym", "wk"], "left_semi").exists()
+    return last.select("ym", "wk", ok_a.alias("ok_activity"), ok_c.alias("ok_campaign")).withColumn(
+        "ready", F.col("ok_activity") & F.col("ok_campaign")
     )
 
 
@@ -157,8 +157,8 @@ def report_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
     """Per reporting month: fleets, closed weeks and rows of each dataset."""
     ctx = _ctx(spark, data_dir, as_of)
     ctx.require_roster_and_weeks()
-    n_fleets = ctx.fleets_resolved.agg(F.count("*").alias("n_fleets"))
-    out = ctx.calendar.months.select("ym", F.col("n_weeks").cast("long").alias("n_weeks")).crossJoin(n_fleets)
+    n_fleets = ctx.fleets_resolved.select(F.count("*")).scalar()
+    out = ctx.calendar.months.select("ym", n_fleets.alias("n_fleets"), F.col("n_weeks").cast("long").alias("n_weeks"))
     counts = {
         "n_cw": ctx.car_week_activity(),
         "n_pk": ctx.car_week_peak(),

@@ -135,13 +135,24 @@ def campaign_conditions(
 
     Each figure's maximum is taken separately, so repeating a calculation row
     changes nothing. ``enrollments`` comes from ``branding_enrollments``.
+
+    The JSON state is read into its four figures in the scan's own stage,
+    before any join, so the shuffles move ids and numbers, never the state
+    text, which is most of the table's bytes.
     """
+    ids = ["calc_id", "period_enrollment_id", "condition_id", "bonus_id"]
     calc = calculation.select(
-        F.col("id").alias("calc_id"), "period_enrollment_id", "condition_id", "bonus_id", "calculation_state"
+        F.col("id").alias("calc_id"),
+        "period_enrollment_id",
+        "condition_id",
+        "bonus_id",
+        "calculation_state",
+        J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
     )
+    calc = J.with_top_level_numbers(calc, "calculation_state", STATE_FIELDS, keep=[*ids, "c_gmv"])
     joined = enrollments.join(calc, F.col("period_enrollment_id") == F.col("id"))
     joined = with_payout(joined, bonus, bonus_condition, row_id="calc_id")
-    joined = joined.select(
+    enriched = joined.select(
         "ym",
         F.col("target_id").alias("id"),
         utc_to_local(F.col("start"), time_zone).cast("date").alias("wk"),
@@ -149,11 +160,10 @@ def campaign_conditions(
         "car_company",
         "amt",
         "pct",
-        "calculation_state",
-        J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
-    )
-    enriched = J.with_top_level_numbers(
-        joined, "calculation_state", STATE_FIELDS, keep=["ym", "id", "wk", "condition_id", "car_company", "amt", "pct", "c_gmv"]
+        "c_oh",
+        "c_ph",
+        "c_ar",
+        "c_gmv",
     )
     # Numeric maxima only, so the aggregation stays hash based; the plate is a
     # function of the car id and is attached to the (much smaller) result.

@@ -123,6 +123,24 @@ def payable_bonus_amounts(calculation: DataFrame, bonus: DataFrame, bonus_condit
     )
 
 
+def calculation_figures(calculation: DataFrame) -> DataFrame:
+    """Calculation ids with the official figures read from the JSON state.
+
+    Columns ``calc_id, period_enrollment_id, condition_id, bonus_id, c_gmv,
+    c_oh, c_ph, c_ar``; the state text itself is dropped.
+    """
+    ids = ["calc_id", "period_enrollment_id", "condition_id", "bonus_id"]
+    calc = calculation.select(
+        F.col("id").alias("calc_id"),
+        "period_enrollment_id",
+        "condition_id",
+        "bonus_id",
+        "calculation_state",
+        J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
+    )
+    return J.with_top_level_numbers(calc, "calculation_state", STATE_FIELDS, keep=[*ids, "c_gmv"])
+
+
 def campaign_conditions(
     enrollments: DataFrame,
     car: DataFrame,
@@ -140,17 +158,7 @@ def campaign_conditions(
     before any join, so the shuffles move ids and numbers, never the state
     text, which is most of the table's bytes.
     """
-    ids = ["calc_id", "period_enrollment_id", "condition_id", "bonus_id"]
-    calc = calculation.select(
-        F.col("id").alias("calc_id"),
-        "period_enrollment_id",
-        "condition_id",
-        "bonus_id",
-        "calculation_state",
-        J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
-    )
-    calc = J.with_top_level_numbers(calc, "calculation_state", STATE_FIELDS, keep=[*ids, "c_gmv"])
-    joined = enrollments.join(calc, F.col("period_enrollment_id") == F.col("id"))
+    joined = enrollments.join(calculation_figures(calculation), F.col("period_enrollment_id") == F.col("id"))
     joined = with_payout(joined, bonus, bonus_condition, row_id="calc_id")
     enriched = joined.select(
         "ym",

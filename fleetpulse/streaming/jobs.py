@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetpulse.config import PEAK_SCHEDULE
-from fleetpulse.functions import jsonfields as J
 from fleetpulse.functions.dates import day_start_micros, utc_to_local, week_start
 from fleetpulse.functions.measures import hours, online_minutes
 from fleetpulse.functions.peak import is_peak
-from fleetpulse.operators.campaigns import STATE_FIELDS, campaign_car_week, with_payout
+from fleetpulse.operators.campaigns import calculation_figures, campaign_car_week, with_payout
 from fleetpulse.operators.roster import in_roster
 from fleetpulse.sources import parts
 from fleetpulse.sources.schemas import ACTIVITY, ACTIVITY_HOURLY, CALCULATION
@@ -163,18 +162,12 @@ def campaign_condition_stream(
     (``id, target_id, start, car_company``), joined statically to each
     micro-batch of calculations; maxima make arrival order irrelevant.
     """
-    calc = read_landing(spark, landing, CALCULATION).select(
-        F.col("id").alias("calc_id"), "period_enrollment_id", "condition_id", "bonus_id", "calculation_state"
-    )
+    calc = calculation_figures(read_landing(spark, landing, CALCULATION))
     joined = calc.join(enrollments, F.col("period_enrollment_id") == F.col("id"))
-    joined = with_payout(joined, bonus, bonus_condition, row_id="calc_id").select(
+    enriched = with_payout(joined, bonus, bonus_condition, row_id="calc_id").select(
         F.col("target_id").alias("id"),
         utc_to_local(F.col("start"), time_zone).cast("date").alias("wk"),
-        "condition_id", "car_company", "amt", "pct", "calculation_state",
-        J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
-    )
-    enriched = J.with_top_level_numbers(
-        joined, "calculation_state", STATE_FIELDS, keep=["id", "wk", "condition_id", "car_company", "amt", "pct", "c_gmv"]
+        "condition_id", "car_company", "amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv",
     )
     agg = enriched.groupBy("id", "wk", "condition_id").agg(
         F.max("car_company").alias("c_cid"),

@@ -188,3 +188,14 @@ def test_hours_round_half_up(spark):
 
     df = spark.createDataFrame([(15,), (9,), (8,), (-15,), (None,), (10080,)], "m long")
     assert [r[0] for r in df.select(hours(F.col("m"))).collect()] == [0.3, 0.2, 0.1, -0.3, None, 168.0]
+
+
+def test_month_totals_keep_null_months(spark):
+    from fleetpulse.operators.analytics import with_month_totals
+
+    rows = [("2026-01", 1, 3), ("2026-01", 2, None), ("2026-02", 1, 5), (None, 1, 2), (None, 2, 4)]
+    df = spark.createDataFrame(rows, "ym string, k int, v int")
+    got = sorted(
+        (r["ym"] or "", r["k"], r["total"]) for r in with_month_totals(df, {"v": "total"}).collect()
+    )
+    assert got == [("", 1, 6), ("", 2, 6), ("2026-01", 1, 3), ("2026-01", 2, 3), ("2026-02", 1, 5)]

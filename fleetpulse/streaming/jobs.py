@@ -5,7 +5,8 @@ Sources are landing folders of Parquet files read with declared schemas,
 stream's checkpoint, so a restart resumes from saved progress without losing
 or double counting rows. No watermark is set: late rows must update old weeks
 rather than be dropped, so state is kept per key for the whole history (it is
-the size of the result table).
+the size of the result table) and lives in the RocksDB state store on
+executor disk.
 
 Each micro-batch emits the current value of the keys it changed (``update``
 mode). ``foreachBatch`` writes them as that epoch's part of the result table
@@ -44,7 +45,24 @@ def upsert_epochs(table_dir: str):
     return write
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keeps aggregation state in RocksDB unless the session chose a provider.
+
+    State here grows with the result table (every car and week ever seen), so
+    it is kept on executor disk rather than in executor memory. A restarted
+    stream keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, DEFAULT_STATE_PROVIDER) == DEFAULT_STATE_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
+
+
 def _start(agg: DataFrame, checkpoint_dir: str, table_dir: str, once: bool) -> StreamingQuery:
+    use_disk_state(agg.sparkSession)
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert_epochs(table_dir))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()

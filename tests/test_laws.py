@@ -260,3 +260,35 @@ def test_stream_restart_counts_once(spark, sf001, name):
     )
     assert got.select("id", "cid", "wk", "rows", "rides").exceptAll(want).count() == 0
     assert got.count() == want.count()
+
+
+def test_branding_stream_equals_batch(spark, sf001):
+    from fleetpulse.operators import campaigns as C
+    from fleetpulse.operators.roster import in_roster
+    from fleetpulse.streaming import jobs
+
+    root = scratch()
+    ctx = ReportContext(spark, sf001)
+    landing = os.path.join(root, "landing")
+    ctx.t.calculation.repartitionByRange(4, "calculated_at").write.parquet(landing)
+    rostered = in_roster(ctx.t.car, ctx.fleets_resolved).select(
+        F.col("id").alias("car_id"), F.col("company_id").alias("car_company")
+    )
+    enrollments = (
+        ctx.t.enrollment.filter(F.col("target_type") == "car")
+        .join(ctx.branding_campaigns, F.col("campaign_id") == F.col("campaign_key"), "left_semi")
+        .join(rostered, F.col("target_id") == F.col("car_id"))
+        .select("id", "target_id", "start", "car_company")
+    )
+    table, ckpt = os.path.join(root, "table"), os.path.join(root, "ckpt")
+    for _ in range(2):
+        jobs.campaign_condition_stream(
+            spark, landing, enrollments, ctx.t.bonus, ctx.t.bonus_condition, ckpt, table
+        ).awaitTermination()
+    got = jobs.campaign_car_week_result(spark, table, ctx.t.car)
+    conditions = C.campaign_conditions(
+        enrollments.withColumn("ym", F.lit("all")), ctx.t.car, ctx.t.calculation, ctx.t.bonus, ctx.t.bonus_condition
+    )
+    want = C.campaign_car_week(conditions, ctx.t.car).drop("ym")
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).count() == 0

@@ -5,8 +5,8 @@ activity row. Labels propagate as minima over edges (each component ends up
 labelled with its least driver id) in rounds of two equi joins and two
 grouped minima. Each round's labels are checkpointed to the session's
 checkpoint folder, which cuts the lineage so a lost executor recomputes one
-round, not the whole history. The loop ends when no label changes; the
-number of rounds is bounded by the graph's diameter.
+round, not the whole history. The loop ends when no label changes, which
+takes about as many rounds as the graph's diameter.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ def driver_car_edges(activity: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def component_labels(activity: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
-    """``(driver_labels[d, label], car_labels[c, label])`` with label = least driver id of the component."""
+def component_labels(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(driver_labels[d, label], car_labels[c, label])`` with label = least driver id of the component.
+
+    Labels only decrease and are bounded below, so the loop always ends; it
+    runs until a round changes nothing, however long the longest chain.
+    """
     edges = driver_car_edges(activity).checkpoint()
     drivers = activity.select(F.col("driver_id").alias("d")).distinct().withColumn("label", F.col("d")).checkpoint()
-    cars = None
-    for _ in range(max_rounds):
+    while True:
         cars = edges.join(drivers, "d").groupBy("c").agg(F.min("label").alias("label")).checkpoint()
         via_cars = edges.join(cars, "c").groupBy("d").agg(F.min("label").alias("via"))
         updated = (

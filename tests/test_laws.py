@@ -292,3 +292,16 @@ def test_branding_stream_equals_batch(spark, sf001):
     want = C.campaign_car_week(conditions, ctx.t.car).drop("ym")
     assert got.count() == want.count() > 0
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_components_follow_a_long_chain(spark):
+    from fleetpulse.operators.graph import driver_car_components
+
+    # Drivers 12, 11, ..., 1 linked in a line through shared cars, so the least
+    # id sits at the far end and must travel the whole chain; driver 50 has no car.
+    n = 12
+    rows = [(n - i, 100 + i, 7) for i in range(n)] + [(n - i - 1, 100 + i, 7) for i in range(n - 1)] + [(50, 0, 8)]
+    act = spark.createDataFrame(rows, "driver_id long, driver_car_id long, company_id long")
+    got = {(r["kind"], r["entity"]): (r["component"], r["size"]) for r in driver_car_components(act).collect()}
+    chain = {("driver", d): (1, 2 * n) for d in range(1, n + 1)} | {("car", 100 + i): (1, 2 * n) for i in range(n)}
+    assert got == chain | {("driver", 50): (50, 1)}

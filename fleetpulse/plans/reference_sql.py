@@ -539,6 +539,35 @@ REPORT_ROW_CAPS_SQL = with_ctes("cw", "pk", "cm", "dm", "dp") + "\n" + "\nUNION
     )
 )
 
+# Runs of consecutive online wall-clock hours per driver (gaps and islands).
+DRIVER_SHIFTS_SQL = f"""WITH q AS (
+  SELECT driver_id, created_hour_local AS ts, driver_car_id, has_order, waiting_orders
+  FROM activity_hourly
+  WHERE has_order IS NOT NULL AND waiting_orders IS NOT NULL AND has_order + waiting_orders > 0
+), h AS (
+  SELECT driver_id, ts, sum(has_order + waiting_orders) AS online_min, sum(has_order) AS busy_min
+  FROM q GROUP BY driver_id, ts
+), s0 AS (
+  SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY driver_id ORDER BY ts) + INTERVAL 1 HOUR = ts THEN 0 ELSE 1 END AS new
+  FROM h
+), s AS (
+  SELECT *, sum(new) OVER (PARTITION BY driver_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS shift
+  FROM s0
+), c AS (
+  SELECT s.driver_id, s.shift, count(DISTINCT q.driver_car_id) AS cars
+  FROM q JOIN s ON q.driver_id = s.driver_id AND q.ts = s.ts
+  WHERE q.driver_car_id > 0
+  GROUP BY s.driver_id, s.shift
+)
+SELECT s.driver_id, min(s.ts) AS shift_start, max(s.ts) + INTERVAL 1 HOUR AS shift_end,
+       CAST(count(*) AS INTEGER) AS hours, CAST(sum(online_min) AS BIGINT) AS online_min,
+       CAST(sum(busy_min) AS BIGINT) AS busy_min,
+       CAST(count(*) FILTER (WHERE {peak_sql('s.ts')}) AS INTEGER) AS peak_hours,
+       CAST(coalesce(max(c.cars), 0) AS BIGINT) AS cars
+FROM s LEFT JOIN c ON s.driver_id = c.driver_id AND s.shift = c.shift
+GROUP BY s.driver_id, s.shift
+"""
+
 REFERENCE_SQL.update(
     {
         "car_week_trend": CAR_WEEK_TREND_SQL,
@@ -565,5 +594,6 @@ REFERENCE_SQL.update(
         "car_tier_streaks": CAR_TIER_STREAKS_SQL,
         "late_row_restatement": LATE_ROW_RESTATEMENT_SQL,
         "report_row_caps": REPORT_ROW_CAPS_SQL,
+        "driver_shifts": DRIVER_SHIFTS_SQL,
     }
 )

@@ -47,6 +47,7 @@ JOBS = {
     "unknown_drivers": X.unknown_drivers,
     "car_fleet_moves": X.car_fleet_moves,
     "late_arrival_profile": X.late_arrival_profile,
+    "driver_shifts": X.driver_shifts,
     "daily_hourly_reconcile": X.daily_hourly_reconcile,
     "fleet_week_rollup": X.fleet_week_rollup,
     "calculation_latest_state": X.calculation_latest_state,

@@ -7,6 +7,8 @@ on those reduced rows, partitioned by car, fleet or month.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -356,8 +358,10 @@ def heavy_driver_months(activity: DataFrame, fleets: DataFrame, share: float = 0
     per = facts.groupBy(year_month(F.col("created_date_local")).alias("ym"), "driver_id").agg(
         F.sum(F.coalesce(F.col("finished_rides"), F.lit(0))).alias("rides")
     )
+    # The share is compared as an exact decimal, so a driver at exactly the
+    # threshold is kept whatever the month total.
     return with_month_totals(per, {"rides": "total"}).filter(
-        (F.col("total") > 0) & (F.col("rides") >= F.lit(share) * F.col("total"))
+        (F.col("total") > 0) & (F.col("rides") >= F.lit(Decimal(str(share))) * F.col("total"))
     ).select("ym", "driver_id", "rides")
 
 

@@ -568,6 +568,33 @@ FROM s LEFT JOIN c ON s.driver_id = c.driver_id AND s.shift = c.shift
 GROUP BY s.driver_id, s.shift
 """
 
+# Drivers with at least half a percent of a month's rostered rides (exact sums).
+HEAVY_DRIVER_MONTHS_SQL = with_ctes("fleets") + f""", per AS (
+  SELECT strftime(created_date_local, '%Y-%m') AS ym, driver_id, sum(coalesce(finished_rides, 0)) AS rides
+  FROM activity WHERE {_F}
+  GROUP BY ALL
+), t AS (SELECT ym, sum(rides) AS total FROM per GROUP BY ym)
+SELECT per.ym, per.driver_id, CAST(per.rides AS BIGINT) AS rides
+FROM per JOIN t ON per.ym IS NOT DISTINCT FROM t.ym
+WHERE t.total > 0 AND per.rides >= 0.005 * t.total
+"""
+
+# Enrollments whose start or target type keeps them out of weekly reports.
+ENROLLMENT_START_AUDIT_SQL = """WITH e AS (
+  SELECT id, campaign_id, target_id, target_type, timezone('Europe/Madrid', timezone('UTC', start)) AS local
+  FROM enrollment
+), f AS (
+  SELECT id, campaign_id, CAST(local AS DATE) AS wk,
+    isodow(CAST(local AS DATE)) <> 1 AS not_monday,
+    CAST(local AS TIME) <> TIME '00:00:00' AS not_midnight,
+    lower(target_type) = 'car' AND target_type <> 'car' AS type_case,
+    lower(target_type) = 'car' AND NOT EXISTS (SELECT 1 FROM car WHERE car.id = e.target_id) AS unknown_car,
+    NOT EXISTS (SELECT 1 FROM campaign WHERE campaign.id = e.campaign_id) AS unknown_campaign
+  FROM e
+)
+SELECT * FROM f WHERE not_monday OR not_midnight OR type_case OR unknown_car OR unknown_campaign
+"""
+
 REFERENCE_SQL.update(
     {
         "car_week_trend": CAR_WEEK_TREND_SQL,
@@ -595,5 +622,7 @@ REFERENCE_SQL.update(
         "late_row_restatement": LATE_ROW_RESTATEMENT_SQL,
         "report_row_caps": REPORT_ROW_CAPS_SQL,
         "driver_shifts": DRIVER_SHIFTS_SQL,
+        "heavy_driver_months_approx": HEAVY_DRIVER_MONTHS_SQL,
+        "enrollment_start_audit": ENROLLMENT_START_AUDIT_SQL,
     }
 )

@@ -48,6 +48,8 @@ JOBS = {
     "car_fleet_moves": X.car_fleet_moves,
     "late_arrival_profile": X.late_arrival_profile,
     "driver_shifts": X.driver_shifts,
+    "heavy_driver_months_approx": X.heavy_driver_months_approx,
+    "enrollment_start_audit": X.enrollment_start_audit,
     "daily_hourly_reconcile": X.daily_hourly_reconcile,
     "fleet_week_rollup": X.fleet_week_rollup,
     "calculation_latest_state": X.calculation_latest_state,

@@ -16,6 +16,7 @@ from fleetpulse.config import PEAK_SCHEDULE
 from fleetpulse.functions.dates import week_start, year_month
 from fleetpulse.functions.measures import CANCELLATION_COUNTERS, cancellations, hours, online_minutes
 from fleetpulse.functions.peak import is_peak, peak_cells
+from fleetpulse.operators.common import first_rows_per_group
 from fleetpulse.operators.roster import in_roster
 
 
@@ -99,8 +100,12 @@ def top_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col
     """The first ``k`` rows of each group in ``order``.
 
     ``row_number() <= k`` lets Spark apply a per-group limit on the map side
-    before the shuffle, so a large group never reaches one task whole.
+    before the shuffle (for ``k`` up to its window group limit threshold, 1000
+    by default), so a large group never reaches one task whole. Larger ``k``
+    goes through the explicit two-level ``first_rows_per_group``.
     """
+    if k > 1000:
+        return first_rows_per_group(df, group, order, k, rank_col)
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.operators.common import first_rows_per_group
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.plans.report import readiness
 from fleetpulse.session import new_run_dir
@@ -126,14 +127,13 @@ def key_text(cols: tuple[str, ...]) -> F.Column:
 def row_caps(datasets: dict[str, DataFrame], caps: dict[str, int] = ROW_CAPS) -> DataFrame:
     """The first rows of each dataset and month in ascending key order, up to its cap.
 
-    ``row_number() <= cap`` lets Spark keep at most ``cap`` rows per month in
-    each task before the shuffle.
+    The caps run to thousands of rows, so the ranking is an explicit two-level
+    top-k (``first_rows_per_group``): no task ever holds a whole month.
     """
     parts = []
     for name, cap in caps.items():
         keys = DATASET_KEYS[name]
-        w = Window.partitionBy("ym").orderBy(*keys)
-        ranked = datasets[name].select("ym", *keys).withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= cap)
+        ranked = first_rows_per_group(datasets[name].select("ym", *keys), ["ym"], list(keys), cap, rank_col="pos")
         parts.append(ranked.select(F.lit(name).alias("dataset"), "ym", key_text(keys).alias("k"), F.col("pos").cast("long")))
     out = parts[0]
     for p in parts[1:]:

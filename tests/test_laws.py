@@ -305,3 +305,18 @@ def test_components_follow_a_long_chain(spark):
     got = {(r["kind"], r["entity"]): (r["component"], r["size"]) for r in driver_car_components(act).collect()}
     chain = {("driver", d): (1, 2 * n) for d in range(1, n + 1)} | {("car", 100 + i): (1, 2 * n) for i in range(n)}
     assert got == chain | {("driver", 50): (50, 1)}
+
+
+@pytest.mark.parametrize("k", [1, 3, 40])
+def test_two_level_top_k_equals_one_ranking(spark, k):
+    from pyspark.sql import Window
+
+    from fleetpulse.operators.common import first_rows_per_group
+
+    # Groups of very different sizes, a NULL group, NULL and repeated keys.
+    rows = [("a", i % 50, float(i)) for i in range(200)] + [("b", 1, 1.0), ("b", None, 2.0), (None, 3, 3.0), (None, 3, 3.0)]
+    df = spark.createDataFrame(rows, "g string, key int, v double")
+    order = [F.col("key").asc_nulls_first(), F.col("v").desc()]
+    got = first_rows_per_group(df, ["g"], order, k, rank_col="r", buckets=4)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter(F.col("r") <= k)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))

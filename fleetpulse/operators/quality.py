@@ -136,14 +136,20 @@ def late_arrival_profile(activity: DataFrame) -> DataFrame:
 
 
 def unknown_cars(activity: DataFrame, car: DataFrame, fleets: DataFrame) -> DataFrame:
-    """Cars driving for rostered fleets that are missing from the car dimension."""
+    """Cars driving for rostered fleets that are missing from the car dimension.
+
+    Rows are reduced to one per car and day (partial sums before the shuffle)
+    ahead of the anti join, so a car with very many rows reaches the join as
+    one row per day. Money is decimal, so the sum of day sums is exact.
+    """
     facts = in_roster(activity.filter(F.col("driver_car_id") > 0), fleets)
-    missing = facts.join(car.select(F.col("id").alias("car_id")), F.col("driver_car_id") == F.col("car_id"), "left_anti")
+    days = facts.groupBy("driver_car_id", "created_date_local").agg(F.sum("gmv_eur").alias("gmv"))
+    missing = days.join(car.select(F.col("id").alias("car_id")), F.col("driver_car_id") == F.col("car_id"), "left_anti")
     return missing.groupBy("driver_car_id").agg(
-        F.count_distinct("created_date_local").alias("days"),
+        F.count("created_date_local").alias("days"),
         F.min("created_date_local").alias("first_date"),
         F.max("created_date_local").alias("last_date"),
-        F.sum("gmv_eur").cast("decimal(28,2)").alias("gmv"),
+        F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import utc_instant, week_start
-from fleetpulse.functions.measures import online_minutes
+from fleetpulse.functions.measures import hours, money, online_minutes
 from fleetpulse.functions.peak import is_peak
 from fleetpulse.operators import activity as A
 from fleetpulse.operators import quality as Q
@@ -189,19 +189,42 @@ def read_calculation_state(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def late_row_restatement(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 11, 11)) -> DataFrame:
-    """Weekly car figures that change once rows loaded after the report date are included."""
+    """Weekly car figures that change once rows loaded after the report date are included.
+
+    One scan and one aggregation: each car-week carries its sums over all rows
+    and, beside them, over the rows loaded before the report date (conditional
+    sums), so the published and the restated figures come from the same pass.
+    """
     ctx = ReportContext(spark, data_dir, config_for(as_of))
-    act = ctx.t.activity
-    cut = utc_instant(as_of)
-    new = A.car_week_activity(act, ctx.t.car, ctx.fleets, ctx.calendar.report_weeks, ctx.bounds)
-    old = A.car_week_activity(act.filter(F.col("loaded_at") < cut), ctx.t.car, ctx.fleets, ctx.calendar.report_weeks, ctx.bounds)
+    early = F.col("loaded_at") < F.lit(utc_instant(as_of))
+    facts = A.rostered_activity(ctx.t.activity, ctx.fleets, *ctx.bounds, with_car=True)
+
+    def sums(prefix: str, cond: F.Column | None) -> list[F.Column]:
+        pick = (lambda c: F.when(cond, F.col(c))) if cond is not None else F.col
+        return [
+            F.sum(pick("online_min")).alias(f"{prefix}_min"),
+            F.sum(pick("gmv_eur")).alias(f"{prefix}_gmv"),
+            F.sum(pick("finished_rides")).alias(f"{prefix}_rides"),
+        ]
+
+    weekly = facts.groupBy(
+        F.col("driver_car_id").alias("id"),
+        F.col("company_id").alias("cid"),
+        week_start(F.col("created_date_local")).alias("wk"),
+    ).agg(*sums("new", None), *sums("old", early), (F.count_if(early) > 0).alias("in_old"))
     keys = ["ym", "id", "cid", "wk"]
-    o = old.select(*keys, F.col("oh").alias("old_oh"), F.col("gmv").alias("old_gmv"), F.col("rides").alias("old_rides"), F.lit(True).alias("in_old"))
-    n = new.select(*keys, F.col("oh").alias("new_oh"), F.col("gmv").alias("new_gmv"), F.col("rides").alias("new_rides"), F.lit(True).alias("in_new"))
-    both = o.join(n, keys, "full")
+    both = weekly.join(F.broadcast(ctx.calendar.report_weeks.select("ym", "wk")), "wk").select(
+        *keys,
+        "in_old",
+        *[F.when(F.col("in_old"), c).alias(n) for c, n in (
+            (hours(F.col("old_min")), "old_oh"), (money(F.col("old_gmv")), "old_gmv"), (F.col("old_rides"), "old_rides")
+        )],
+        hours(F.col("new_min")).alias("new_oh"),
+        money(F.col("new_gmv")).alias("new_gmv"),
+        F.col("new_rides").alias("new_rides"),
+    )
     differs = (
-        F.col("in_old").isNull()
-        | F.col("in_new").isNull()
+        ~F.col("in_old")
         | ~F.col("old_oh").eqNullSafe(F.col("new_oh"))
         | ~F.col("old_gmv").eqNullSafe(F.col("new_gmv"))
         | ~F.col("old_rides").eqNullSafe(F.col("new_rides"))

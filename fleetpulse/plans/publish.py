@@ -9,6 +9,7 @@ rows, row caps) and the comparison of two reports build on the same datasets.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,7 @@ def report_history_backfill(
     out_dir: str | None = None,
     first: dt.date = dt.date(2026, 6, 8),
     last: dt.date = dt.date(2026, 11, 9),
+    workers: int = 4,
 ) -> DataFrame:
     """Rebuilds the report as published on every Monday from ``first`` to ``last``.
 
@@ -78,8 +80,8 @@ def report_history_backfill(
     """
     out_dir = out_dir or new_run_dir(spark, "report_history")
     mondays = [first + dt.timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
-    parts = []
-    for monday in mondays:
+
+    def one(monday: dt.date) -> DataFrame:
         version = S.latest_version(spark, out_dir, monday)
         if version is None:
             ctx = ReportContext(spark, data_dir, config_for(monday))
@@ -87,12 +89,18 @@ def report_history_backfill(
             if is_ready(ctx):
                 version = S.write_snapshot(spark, ctx.datasets(), out_dir, monday)
         if version is None:
-            parts.append(
-                spark.createDataFrame([(monday, False, None, None, None)], "as_of date, ready boolean, dataset string, ym string, rows bigint")
+            return spark.createDataFrame(
+                [(monday, False, None, None, None)], "as_of date, ready boolean, dataset string, ym string, rows bigint"
             )
-        else:
-            counts = S.snapshot_counts(spark, out_dir, version)
-            parts.append(counts.select(F.lit(monday).alias("as_of"), F.lit(True).alias("ready"), "dataset", "ym", "rows"))
+        counts = S.snapshot_counts(spark, out_dir, version)
+        return counts.select(F.lit(monday).alias("as_of"), F.lit(True).alias("ready"), "dataset", "ym", "rows")
+
+    # Mondays are independent reports, each written to its own version
+    # folder, so several are built at once: Spark runs the jobs of concurrent
+    # driver threads side by side, which keeps the cluster busy while one
+    # Monday's small jobs are being planned.
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        parts = list(pool.map(one, mondays))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

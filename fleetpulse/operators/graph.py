@@ -1,12 +1,11 @@
-"""Connected components of the driver-car graph.
-
-Nodes are drivers and cars; an edge joins a driver and a car that share an
-activity row. Labels propagate as minima over edges (each component ends up
-labelled with its least driver id) in rounds of two equi joins and two
-grouped minima. Each round's labels are checkpointed to the session's
-checkpoint folder, which cuts the lineage so a lost executor recomputes one
-round, not the whole history. The loop ends when no label changes, which
-takes about as many rounds as the graph's diameter.
+"""Connected components, and those of the graph of drivers and cars.
+
+Edges are moved rather than labels: each node's neighbours are linked to the least
+node among them, first the greater neighbours, then the lesser ones ("large star"
+and "small star"). Every round halves the way to the least node at least, so a long
+chain needs about log(n) rounds, and all ends as stars around least nodes. Each
+round's edges are checkpointed to the session's checkpoint folder, which cuts the
+lineage so that a lost executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
@@ -15,6 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the undirected ``edges[a, b]``; a component is named by its least node.
+
+    An edge from a node to itself makes that node appear. Edges with a null end are left out.
+    """
+    edges = edges.filter("a IS NOT NULL AND b IS NOT NULL").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    state = None
+    while True:
+        both = edges.filter("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("_e")).select("_e.*")
+        least = both.groupBy("a").agg(F.min("b").alias("_least")).select("a", F.least("a", "_least").alias("_least"))
+        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
+        lesser = large.groupBy("a").agg(F.min("b").alias("_least"))
+        small = large.join(lesser, "a").select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")), F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("_e"))
+        edges = small.select("_e.*").filter("a != b").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return nodes.join(edges.select(F.col("a").alias("node"), F.col("b").alias("component")), "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
 def driver_car_edges(activity: DataFrame) -> DataFrame:
     return activity.filter(F.col("driver_car_id") > 0).select(
         F.col("driver_id").alias("d"), F.col("driver_car_id").alias("c")
@@ -22,26 +43,13 @@ def driver_car_edges(activity: DataFrame) -> DataFrame:
 
 
 def component_labels(activity: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(driver_labels[d, label], car_labels[c, label])`` with label = least driver id of the component.
-
-    Labels only decrease and are bounded below, so the loop always ends; it
-    runs until a round changes nothing, however long the longest chain.
-    """
+    """``(driver_labels[d, label], car_labels[c, label])`` with label = least driver id of the component."""
     edges = driver_car_edges(activity).checkpoint()
-    drivers = activity.select(F.col("driver_id").alias("d")).distinct().withColumn("label", F.col("d")).checkpoint()
-    while True:
-        cars = edges.join(drivers, "d").groupBy("c").agg(F.min("label").alias("label")).checkpoint()
-        via_cars = edges.join(cars, "c").groupBy("d").agg(F.min("label").alias("via"))
-        updated = (
-            drivers.join(via_cars, "d", "left")
-            .select("d", F.least("label", F.coalesce("via", "label")).alias("label"), (F.col("via") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        changed = updated.filter(F.col("moved")).limit(1).count()
-        drivers = updated.drop("moved")
-        if changed == 0:
-            break
-    return drivers, cars
+    # Drivers come before cars, so that a component's least node is a driver.
+    driver, car = (F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id")) for kind, c in ((0, "d"), (1, "c")))
+    alone = activity.select(F.col("driver_id").alias("d")).distinct().select(driver.alias("a"), driver.alias("b"))
+    labels = connected_components(edges.select(driver.alias("a"), car.alias("b")).unionByName(alone)).select("node.*", F.col("component.id").alias("label")).checkpoint()
+    return labels.filter("kind = 0").select(F.col("id").alias("d"), "label"), labels.filter("kind = 1").select(F.col("id").alias("c"), "label")
 
 
 def driver_car_components(activity: DataFrame) -> DataFrame:

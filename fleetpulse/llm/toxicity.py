@@ -107,16 +107,30 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
     usable = labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     share = min(1.0, most / max(usable.count(), 1))
     chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = documents.select("doc_id", "text").join(chosen, "doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "text")
-    table = sample.select("_toxic", distinct_features("text").alias("_features")).toArrow()
-    lists = table["_features"].combine_chunks()
-    lists = lists if isinstance(lists, pa.Array) else pa.concat_arrays(lists.chunks or [pa.array([], lists.type)])
-    keys, codes, counts = np.unique(np.asarray(lists.flatten()).view(np.uint32), return_inverse=True, return_counts=True)
-    number = np.where(counts >= LEAST_DOCUMENTS, np.cumsum(counts >= LEAST_DOCUMENTS) - 1, -1)[codes] if len(keys) else codes
-    rows = [row[row >= 0] for row in np.split(number, np.cumsum(np.asarray(lists.value_lengths()))[:-1])] if len(lists) else []
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "_toxic", distinct_features("text").alias("_features"))
+    ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), F.size("_features"))
+    found = ordered.select("_toxic", "_features").mapInArrow(_learned, "feature long, weight double").toArrow()
+    keys, values = found["feature"].to_numpy(), found["weight"].to_numpy()
+    known = keys >= 0
+    return Weights(keys[known].astype(np.uint32), values[known], float(values[~known].sum()))
+
+
+def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The non-zero weights that the sampled rows give, in ascending order of feature, and last the constant term as feature -1."""
+    rows, labels = [], []
+    for batch in batches:
+        lists = batch["_features"]
+        flat = lists.flatten().to_numpy().view(np.uint32)
+        rows += np.split(flat, np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        labels.append(batch["_toxic"].to_numpy())
+    if not rows:
+        return
+    keys, counts = np.unique(np.concatenate(rows), return_counts=True)
     keys = keys[counts >= LEAST_DOCUMENTS]
-    values, bias = ftrl(rows, np.asarray(table["_toxic"], np.float64), len(keys))
-    return Weights(keys[values != 0], values[values != 0], bias)
+    rows = [np.searchsorted(keys, row[np.isin(row, keys, assume_unique=True)]) for row in rows]
+    values, bias = ftrl(rows, np.concatenate(labels).astype(float), len(keys))
+    used = values != 0
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(keys[used].astype(np.int64), -1)), pa.array(np.append(values[used], bias))], ["feature", "weight"])
 
 
 def toxicity(text: Column, weights: Weights) -> Column:

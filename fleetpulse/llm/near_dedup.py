@@ -30,8 +30,6 @@ VALUES, ORDERS, LEAST_DEPTH = 64, 16, 4
 DEPTHS, REGION = (4, 6, 8, 12, 16, 24, 32, 64), 256
 #: Share of equal signature values from which a pair is compared in full: four standard deviations below 0.8.
 LEAST_AGREEMENT = 0.6
-#: Partners per document and region in the first and second pass. The second leaves none out.
-PARTNERS = (4, REGION)
 #: Members of a component that stand for it when a crowded region is dealt out anew.
 STANDING = 64
 
@@ -206,19 +204,24 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     sets = stored(texts.select("doc_id", shingles(F.col("text"), shingle_words).alias("shingles")).dropDuplicates(["doc_id"]), "near_dedup")
     components = involved.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    links, turn = None, 0
-    while True:
-        again = turn >= len(PARTNERS)
-        known = (crowded if again else near).join(components.withColumnRenamed("node", "doc_id"), "doc_id")
-        candidates = _pairs(dealt_out(known, turn) if again else known, classes, PARTNERS[min(turn, 1)])
-        new = stored(linked(candidates, sets, percent), "near_dedup")
-        turn += 1
-        if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            found = connected_components(links.unionByName(involved.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))))
-            components = stored(found, "near_dedup")
-        elif again or turn == len(PARTNERS) and crowded.isEmpty():
-            break
+    alone = involved.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    # One partner for each document joins most of a large group by few pairs; then none is left out that is still apart.
+    links = tested = None
+    passes = [(near, 1), (crowded, 1), (crowded, 1), (near, REGION), (crowded, REGION)]
+    for turn, (members, partners) in enumerate(passes):
+        if members.isEmpty():
+            continue
+        known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
+        candidates = _pairs(known if members is near else dealt_out(known, turn), classes, partners)
+        fresh = stored(candidates if tested is None else candidates.join(tested, ["a", "b"], "left_anti"), "near_dedup")
+        tested = fresh if tested is None else tested.unionByName(fresh)
+        new = stored(linked(fresh, sets, percent), "near_dedup")
+        if new.isEmpty():
+            continue
+        links = new if links is None else links.unionByName(new)
+        components = stored(connected_components(links.unionByName(alone)), "near_dedup")
+        if turn == len(passes) - 1:
+            passes.append(passes[-1])  # dealt out anew until that links nothing more
     joined = classes.join(components, classes["doc_id"] == components["node"], "left").select(*key, F.coalesce("component", "doc_id").alias("component_id"))
     found = sketches.drop("signature").join(joined, key, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

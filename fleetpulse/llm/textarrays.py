@@ -127,7 +127,7 @@ class PieceMemo:
     which bounds its memory and changes no result.
     """
 
-    def __init__(self, solve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, solve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
         self.solve, self.limit = solve, limit
         self._clear()
 

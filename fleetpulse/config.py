@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field, replace
+from zoneinfo import ZoneInfo
 
 # Peak schedule of the branding agreement: Spark ``dayofweek`` values
 # (1 = Sunday .. 7 = Saturday) mapped to inclusive local hour ranges.
@@ -70,6 +71,10 @@ class ReportConfig:
     allowed_branding_pct: tuple[float, ...] = ALLOWED_BRANDING_PCT
     tiers: tuple[Tier, ...] = AGREEMENT_TIERS
 
+    def as_of_today(self) -> "ReportConfig":
+        """For scheduled runs: the report date is today's date in ``time_zone``."""
+        return replace(self, as_of=dt.datetime.now(ZoneInfo(self.time_zone)).date())
+
     def with_as_of(self, as_of: dt.date | str) -> "ReportConfig":
         if isinstance(as_of, str):
             as_of = dt.date.fromisoformat(as_of)

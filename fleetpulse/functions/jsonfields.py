@@ -52,9 +52,11 @@ def trip_price_total(text: Column) -> Column:
     Prices are added as exact decimals, so the half-up rounding applied later
     does not depend on the order of additions. No match gives 0.0; a NULL
     text gives NULL; a matched run that is not a valid number (such as
-    ``1.2.3``) makes the whole sum NULL.
+    ``1.2.3``) makes the whole sum NULL. A number too long for a decimal is
+    added as a double, with all others.
     """
     dec = "decimal(38,10)"
-    prices = F.transform(F.regexp_extract_all(text, F.lit(TRIP_PRICE_PATTERN), F.lit(1)), lambda x: x.try_cast(dec))
-    total = F.aggregate(prices, F.lit(0).cast(dec), lambda acc, x: (acc + x).cast(dec))
-    return total.cast("double")
+    written = F.regexp_extract_all(text, F.lit(TRIP_PRICE_PATTERN), F.lit(1))
+    exact = F.aggregate(written, F.lit(0).cast(dec), lambda acc, x: (acc + x.try_cast(dec)).try_cast(dec))
+    rough = F.aggregate(written, F.lit(0.0), lambda acc, x: acc + x.try_cast("double"))
+    return F.coalesce(exact.cast("double"), rough)

@@ -97,17 +97,8 @@ def with_month_totals(df: DataFrame, sums: dict[str, str]) -> DataFrame:
 
 
 def top_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group in ``order``.
-
-    ``row_number() <= k`` lets Spark apply a per-group limit on the map side
-    before the shuffle (for ``k`` up to its window group limit threshold, 1000
-    by default), so a large group never reaches one task whole. Larger ``k``
-    goes through the explicit two-level ``first_rows_per_group``.
-    """
-    if k > 1000:
-        return first_rows_per_group(df, group, order, k, rank_col)
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
+    """The first ``k`` rows of each group in ``order``; a large group never reaches one task whole."""
+    return first_rows_per_group(df, group, order, k, rank_col)
 
 
 def fleet_top_cars_month(car_month: DataFrame, k: int = 10) -> DataFrame:
@@ -138,13 +129,14 @@ def _cell_is_peak(schedule=PEAK_SCHEDULE) -> F.Column:
     return cond
 
 
-def peak_schedule_fit(heatmap: DataFrame, schedule=PEAK_SCHEDULE, cells: int = 84) -> DataFrame:
+def peak_schedule_fit(heatmap: DataFrame, fleets: DataFrame, schedule=PEAK_SCHEDULE, cells: int = 84) -> DataFrame:
     """Share of online minutes the best ``cells`` weekday-hours would capture, against the schedule.
 
     Each fleet's 168 cells are generated by ``explode`` (cells without rows
-    count 0), ranked by online minutes, ties by weekday then hour.
+    count 0), ranked by online minutes, ties by weekday then hour. Every fleet of
+    the roster has a row; its shares are NULL when it was never online.
     """
-    fleet_ids = heatmap.select("cid").distinct()
+    fleet_ids = fleets.select(F.col("company_id").alias("cid")).distinct()
     grid = fleet_ids.select("cid", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("cell")).select(
         "cid", (F.floor(F.col("cell") / 24) + 1).cast("int").alias("dow"), (F.col("cell") % 24).cast("int").alias("hour")
     )

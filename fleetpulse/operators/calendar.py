@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.config import MONTH_ABBREVIATIONS, ReportConfig
@@ -117,3 +117,33 @@ def latest_closed_week(closed_weeks: DataFrame) -> DataFrame:
     """The last closed week of the latest month that has one: ``ym, wk``."""
     return closed_weeks.orderBy(F.desc("ym"), F.desc("wk")).limit(1).select("ym", "wk")
 
+
+
+def calendars_by_run_date(run_dates: DataFrame, first_month: str) -> DataFrame:
+    """The closed weeks that a run on each ``as_of`` date sees, with the bounds of their month.
+
+    A week belongs to its Sunday's month and is closed when that Sunday is before
+    ``as_of``. Months start at ``first_month`` (``yyyy-MM``).
+    """
+    first = F.lit(f"{first_month}-01").cast("date")
+    # The first month's first Sunday ends the first week that can be closed.
+    start = F.next_day(F.date_sub(first, 1), "SUN")
+    closed = run_dates.filter(F.col("as_of") > start).select("as_of", F.explode(F.sequence(start, F.date_sub("as_of", 1), F.expr("INTERVAL 7 DAYS"))).alias("wk_end"))
+    weeks = closed.select("as_of", F.date_format("wk_end", "yyyy-MM").alias("ym"), F.date_sub("wk_end", 6).alias("wk"), "wk_end")
+    month = F.trunc("wk_end", "month")
+    span_s = F.date_sub(F.next_day(F.date_sub(month, 1), "SUN"), 6)
+    span_e = F.max("wk_end").over(Window.partitionBy("as_of", "ym"))
+    return weeks.select(
+        "as_of",
+        "ym",
+        "wk",
+        "wk_end",
+        week_label(F.col("wk")).alias("label"),
+        F.date_sub(span_s, 7).alias("pre_s"),
+        span_s.alias("span_s"),
+        span_e.alias("span_e"),
+        month.alias("month_s"),
+        F.last_day("wk_end").alias("month_e"),
+        F.add_months(month, -1).alias("prev_s"),
+        F.date_sub(month, 1).alias("prev_e"),
+    )

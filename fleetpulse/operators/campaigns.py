@@ -200,7 +200,7 @@ def campaign_car_week(conditions: DataFrame, car: DataFrame, keys: tuple[str, ..
         _exact_sum("pct", 1).alias("brand_pct"),
         F.round(F.max("c_oh"), 1).alias("c_oh"),
         F.round(F.max("c_ph"), 1).alias("c_ph"),
-        F.round(F.max("c_ar") * 100, 0).alias("c_ar"),
+        F.round(F.max("c_ar").cast("decimal(28,12)") * 100, 0).cast("double").alias("c_ar"),
         F.round(F.max("c_gmv"), 2).alias("c_gmv"),
     )
     plates = car.select(F.col("id").alias("car_id"), F.col("reg_number").alias("reg"))

@@ -179,8 +179,7 @@ def next_week_tier_model(scorecard: DataFrame, latest: dt.date) -> DataFrame:
         "id",
         F.date_add("wk", 7).alias("wk"),
         F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_tier"),
-        prob[2].alias("p_n2"),
-        prob[1].alias("p_n1"),
-        prob[0].alias("p_none"),
+        # A tier that no training row has is missing at the end of the vector.
+        *[F.coalesce(F.get(prob, F.lit(i)), F.lit(0.0)).alias(c) for i, c in ((2, "p_n2"), (1, "p_n1"), (0, "p_none"))],
         F.lit(float(acc)).alias("holdout_accuracy"),
     )

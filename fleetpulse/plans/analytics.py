@@ -60,7 +60,7 @@ def peak_schedule_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much online time the best 84 weekday-hours would capture, against the schedule."""
     ctx = _ctx(spark, data_dir)
     heat = X.peak_hour_heatmap(ctx.t.activity_hourly, ctx.fleets, ctx.cfg.peak_schedule)
-    return X.peak_schedule_fit(heat, ctx.cfg.peak_schedule)
+    return X.peak_schedule_fit(heat, ctx.fleets, ctx.cfg.peak_schedule)
 
 
 def driver_car_sharing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -224,8 +224,7 @@ def late_row_restatement(spark: SparkSession, data_dir: str, as_of: dt.date = dt
         F.col("new_rides").alias("new_rides"),
     )
     differs = (
-        ~F.col("in_old")
-        | ~F.col("old_oh").eqNullSafe(F.col("new_oh"))
+        ~F.col("old_oh").eqNullSafe(F.col("new_oh"))
         | ~F.col("old_gmv").eqNullSafe(F.col("new_gmv"))
         | ~F.col("old_rides").eqNullSafe(F.col("new_rides"))
     )

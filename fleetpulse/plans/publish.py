@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetpulse.operators.common import first_rows_per_group
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.plans.report import readiness
 from fleetpulse.session import new_run_dir
@@ -27,12 +26,6 @@ COUNTS_SCHEMA = T.StructType(
     [T.StructField("dataset", T.StringType()), T.StructField("ym", T.StringType()), T.StructField("rows", T.LongType())]
 )
 
-# Key columns of each monthly dataset (besides ``ym``) and the per-month row
-# limits the published page applies: 5000 rows for car datasets, 2000 for
-# driver datasets.
-DATASET_KEYS = {"cw": ("id", "cid", "wk"), "pk": ("id", "wk"), "cm": ("id", "cid"), "dm": ("id",), "dp": ("id",)}
-ROW_CAPS = {"cw": 5000, "pk": 5000, "cm": 5000, "dm": 2000, "dp": 2000}
-
 
 def is_ready(ctx: ReportContext) -> bool:
     """Runs the freshness gate (one small row) for this context."""
@@ -128,32 +121,6 @@ def report_export_json(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return export_json(ReportContext(spark, data_dir, config_for(as_of)).datasets())
 
 
-def key_text(cols: tuple[str, ...]) -> F.Column:
-    return F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-
-
-def row_caps(datasets: dict[str, DataFrame], caps: dict[str, int] = ROW_CAPS) -> DataFrame:
-    """The first rows of each dataset and month in ascending key order, up to its cap.
-
-    The caps run to thousands of rows, so the ranking is an explicit two-level
-    top-k (``first_rows_per_group``): no task ever holds a whole month.
-    """
-    parts = []
-    for name, cap in caps.items():
-        keys = DATASET_KEYS[name]
-        ranked = first_rows_per_group(datasets[name].select("ym", *keys), ["ym"], list(keys), cap, rank_col="pos")
-        parts.append(ranked.select(F.lit(name).alias("dataset"), "ym", key_text(keys).alias("k"), F.col("pos").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def report_row_caps(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Per-month row limits applied in a stated order."""
-    return row_caps(ReportContext(spark, data_dir, config_for(as_of)).datasets())
-
-
 def snapshot_changes(new: dict[str, DataFrame], old: dict[str, DataFrame]) -> DataFrame:
     """Rows added and removed per dataset, comparing whole rows as multisets.
 

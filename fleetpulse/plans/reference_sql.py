@@ -377,7 +377,7 @@ PEAK_SCHEDULE_FIT_SQL = with_ctes("fleets") + f""", heat AS (
   SELECT company_id AS cid, dayofweek(created_hour_local) + 1 AS dow, hour(created_hour_local) AS hour,
          sum(has_order + waiting_orders) AS online
   FROM activity_hourly WHERE {_F} GROUP BY 1, 2, 3),
-grid AS (SELECT f.cid, c // 24 + 1 AS dow, c % 24 AS hour FROM (SELECT DISTINCT cid FROM heat) f, range(168) t(c)),
+grid AS (SELECT f.cid, c // 24 + 1 AS dow, c % 24 AS hour FROM (SELECT DISTINCT company_id AS cid FROM fleets) f, range(168) t(c)),
 filled AS (
   SELECT g.cid, g.dow, g.hour, COALESCE(h.online, 0) AS online, {cell_peak_sql('g.dow', 'g.hour')} AS cur
   FROM grid g LEFT JOIN heat h ON h.cid = g.cid AND h.dow = g.dow AND h.hour = g.hour),
@@ -527,18 +527,6 @@ SELECT COALESCE(o.ym, n.ym) AS ym, COALESCE(o.id, n.id) AS id, COALESCE(o.cid, n
 FROM cw_old o FULL OUTER JOIN cw n ON o.ym = n.ym AND o.id = n.id AND o.cid = n.cid AND o.wk = n.wk
 WHERE o.ym IS NULL OR n.ym IS NULL OR o.oh IS DISTINCT FROM n.oh OR o.gmv IS DISTINCT FROM n.gmv OR o.rides IS DISTINCT FROM n.rides"""
 
-REPORT_ROW_CAPS_SQL = with_ctes("cw", "pk", "cm", "dm", "dp") + "\n" + "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS dataset, ym, concat_ws('|', {', '.join(keys)}) AS k, row_number() OVER (PARTITION BY ym ORDER BY {', '.join(keys)}) AS pos "
-    f"FROM {name} QUALIFY pos <= {cap}"
-    for name, keys, cap in (
-        ("cw", ("id", "cid", "wk"), 5000),
-        ("pk", ("id", "wk"), 5000),
-        ("cm", ("id", "cid"), 5000),
-        ("dm", ("id",), 2000),
-        ("dp", ("id",), 2000),
-    )
-)
-
 # Runs of consecutive online wall-clock hours per driver (gaps and islands).
 DRIVER_SHIFTS_SQL = f"""WITH q AS (
   SELECT driver_id, created_hour_local AS ts, driver_car_id, has_order, waiting_orders
@@ -620,7 +608,6 @@ REFERENCE_SQL.update(
         "campaign_vs_activity_gap": CAMPAIGN_VS_ACTIVITY_GAP_SQL,
         "car_tier_streaks": CAR_TIER_STREAKS_SQL,
         "late_row_restatement": LATE_ROW_RESTATEMENT_SQL,
-        "report_row_caps": REPORT_ROW_CAPS_SQL,
         "driver_shifts": DRIVER_SHIFTS_SQL,
         "heavy_driver_months_approx": HEAVY_DRIVER_MONTHS_SQL,
         "enrollment_start_audit": ENROLLMENT_START_AUDIT_SQL,

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetpulse.config import ReportConfig
 from fleetpulse.operators import activity as A
 from fleetpulse.operators import campaigns as C
 from fleetpulse.operators import peak as P
-from fleetpulse.operators.calendar import latest_closed_week
+from fleetpulse.operators.calendar import calendars_by_run_date, latest_closed_week
 from fleetpulse.operators.common import require_rows
 from fleetpulse.plans.context import ReportContext, config_for
-from fleetpulse.sources.tables import Tables
+from fleetpulse.sources.tables import Tables, read_table
 
 
 def _ctx(spark: SparkSession, data_dir: str, as_of=None) -> ReportContext:
@@ -175,3 +176,11 @@ def report_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
         "n_weeks",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
     )
+
+
+def report_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting calendar as each day's run sees it; a run takes place on every local date on which activity landed."""
+    cfg = ReportConfig()
+    landed = F.convert_timezone(F.current_timezone(), F.lit(cfg.time_zone), F.col("loaded_at").cast("timestamp_ntz"))
+    run_dates = read_table(spark, data_dir, "activity").select(landed.cast("date").alias("as_of")).distinct()
+    return calendars_by_run_date(run_dates, cfg.first_month)

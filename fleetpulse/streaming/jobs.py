@@ -32,8 +32,10 @@ from fleetpulse.sources.schemas import ACTIVITY, ACTIVITY_HOURLY, CALCULATION
 MICROS_PER_DAY = 86_400_000_000
 
 
-def read_landing(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_landing(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """The landing folder as a stream. Each batch takes all new files, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def upsert_epochs(table_dir: str):

@@ -60,7 +60,6 @@ JOBS = {
     "campaign_vs_activity_gap": X.campaign_vs_activity_gap,
     "car_tier_streaks": X.car_tier_streaks,
     "late_row_restatement": M.late_row_restatement,
-    "report_row_caps": P.report_row_caps,
 }
 
 

@@ -5,10 +5,11 @@ the start. Of each class a MinHash signature is kept, and the signatures stand i
 several orders, each starting with other values. Documents that share a prefix in one
 order are in one region; a region with too many is told apart by a longer prefix, so
 the depth follows the data. Within a region each document is compared with those most
-like it, first with a few, then with all that are still in other components. What a
-longer prefix has parted is then compared by members of each component, dealt out anew
-until that links nothing more. Links are confirmed on the full sets, and components of
-linked documents are near-duplicates.
+like it, first with one, then with all that are still in other components. What a
+longer prefix has parted is first compared by some members of each component, which
+joins most of a large group; then every two members still in different components meet.
+A pair is left out only when its marks prove that the sets differ too much. Links are
+confirmed on the full sets, and components of linked documents are near-duplicates.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ from fleetpulse.operators.graph import connected_components
 VALUES, ORDERS, LEAST_DEPTH = 64, 16, 4
 #: Prefix lengths tried for a region until it has at most REGION documents.
 DEPTHS, REGION = (4, 6, 8, 12, 16, 24, 32, 64), 256
-#: Share of equal signature values from which a pair is compared in full: four standard deviations below 0.8.
-LEAST_AGREEMENT = 0.6
 #: Members of a component that stand for it when a crowded region is dealt out anew.
 STANDING = 64
 
@@ -64,12 +63,23 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return result
 
 
+def _marks(own: np.ndarray) -> bytes:
+    """Bits, two to four for each shingle, that are set where an odd number of shingles fall.
+
+    Two sets differ in at least as many shingles as their marks differ in bits. The two
+    halves of the marks, combined by exclusive or, are the marks of half the width.
+    """
+    width = max(64, 1 << (2 * len(own) - 1).bit_length())
+    odd = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def sketch(text: Column, size: int) -> Column:
-    """Number of shingles, two checksums of the set, and its signature (null for an empty set)."""
+    """Number of shingles, two checksums of the set, its signature and its marks (both null for an empty set)."""
 
-    @F.arrow_udf("n_shingles long, key_a long, key_b long, signature binary")
+    @F.arrow_udf("n_shingles long, key_a long, key_b long, signature binary, marks binary")
     def sketched(texts: pa.Array) -> pa.Array:
-        sizes, keys, signatures = [], [], []
+        sizes, keys, signatures, marks = [], [], [], []
         for chunk in chunks(texts):
             sets = list(shingle_sets(chunk, size))
             full = [s for s in sets if len(s)]
@@ -77,8 +87,9 @@ def sketch(text: Column, size: int) -> Column:
             sizes += map(len, sets)
             keys += [(int(s.sum()), int(np.bitwise_xor.reduce(mix(s)))) if len(s) else (0, 0) for s in sets]
             signatures += [next(made).tobytes() if len(s) else None for s in sets]
+            marks += [_marks(s) if len(s) else None for s in sets]
         a, b = np.array(keys, np.uint64).reshape(-1, 2).T.copy().view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(signatures, pa.binary())], ["n_shingles", "key_a", "key_b", "signature"])
+        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(a), pa.array(b), pa.array(signatures, pa.binary()), pa.array(marks, pa.binary())], ["n_shingles", "key_a", "key_b", "signature", "marks"])
 
     return sketched(text)
 
@@ -136,23 +147,69 @@ def dealt_out(crowded: DataFrame, turn: int) -> DataFrame:
     return standing.join(parts, "region").select(F.xxhash64("region", part).alias("region"), "doc_id", "component")
 
 
-def _region_pairs(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
-    """For each document the ``partners`` most like it before it in its region, in other components. Rows come by region."""
+def all_across(crowded: DataFrame) -> DataFrame:
+    """New regions from crowded ones, in which every two members of different components meet.
+
+    ``crowded`` has region, doc_id and component. A region's largest component and its other
+    members are dealt into blocks, and each pair of blocks is a new region, but for those
+    of the largest component alone.
+    """
+    sizes = crowded.groupBy("region", "component").agg(F.count("*").alias("_n"))
+    whole = sizes.groupBy("region").agg(F.max(F.struct("_n", "component")).alias("_largest"), F.sum("_n").alias("_all"), F.count("*").alias("_components")).filter("_components > 1")
+    # Blocks grow with the root of the region, and so does the number of copies of a row.
+    block = F.greatest(F.lit(REGION), 8 * F.sqrt("_all"))
+    blocks = whole.select("region", F.col("_largest.component").alias("_main"), F.ceil(F.col("_largest._n") / block).alias("_mains"), F.ceil((F.col("_all") - F.col("_largest._n")) / block).alias("_others"))
+    main = F.col("component") == F.col("_main")
+    placed = crowded.join(blocks, "region").withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.when(main, F.col("_mains")).otherwise(F.col("_others"))))
+    mains, others = (F.sequence(F.lit(0).cast("long"), F.col(c) - 1) for c in ("_mains", "_others"))
+
+    def met(kind: int, a: Column, b: Column) -> Column:
+        return F.xxhash64("region", F.lit(kind), a, b)
+
+    of_main = F.transform(others, lambda other: met(0, F.col("_own"), other))
+    among_others = F.transform(F.filter(others, lambda other: other != F.col("_own")), lambda other: met(1, F.least("_own", other), F.greatest("_own", other)))
+    of_other = F.concat(F.transform(mains, lambda own: met(0, own, F.col("_own"))), among_others)
+    return placed.select(F.explode(F.when(main, of_main).otherwise(of_other)).alias("region"), "doc_id", "component")
+
+
+def _alike(n_shingles: np.ndarray, component: np.ndarray, marks: list[bytes], partners: int | None, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each member of a region, the members before it in other components that may be alike; at most ``partners`` of each width of marks. Members come by component."""
+    widths = np.array([len(m) for m in marks])
+    for width in np.unique(widths).tolist():
+        # Sets of the wanted likeness have marks of the same width or of the next one.
+        near = np.flatnonzero((widths == width) | (widths == 2 * width))
+        wide = widths[near] > width
+        own = np.empty((len(near), width), np.uint8)
+        own[~wide] = np.frombuffer(b"".join(marks[i] for i in near[~wide].tolist()), np.uint8).reshape(-1, width)
+        if wide.any():
+            halves = np.frombuffer(b"".join(marks[i] for i in near[wide].tolist()), np.uint8).reshape(-1, 2, width)
+            own[wide] = halves[:, 0] ^ halves[:, 1]
+        bits, sizes = own.view(np.uint64), n_shingles[near]
+        before = np.searchsorted(component[near], component[near])
+        for i in np.flatnonzero(before).tolist():
+            k = before[i]
+            differ = np.maximum(np.bitwise_count(bits[:k] ^ bits[i]).sum(axis=1, dtype=np.int64), np.abs(sizes[:k] - sizes[i]))
+            total = sizes[:k] + sizes[i]
+            possible = (100 + percent) * differ <= (100 - percent) * total
+            best = np.flatnonzero(possible & ~wide[:k] if wide[i] else possible)
+            if partners is not None and len(best) > partners:
+                best = best[np.argsort(differ[best] / total[best], kind="stable")[:partners]]
+            yield int(near[i]), near[best]
+
+
+def _region_pairs(batches: Iterator[pa.RecordBatch], partners: int | None, percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs of each region to compare in full. Rows come by region and component."""
     held: list[pa.Table] = []
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
-        region, doc, component = (table[c].to_numpy() for c in ("region", "doc_id", "component"))
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, VALUES)
+        region, doc, component, sizes = (table[c].to_numpy() for c in ("region", "doc_id", "component", "n_shingles"))
+        marks = table["marks"].to_pylist()
         left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         cuts = np.flatnonzero(np.concatenate(([True], region[1:] != region[:-1], [True])))
         for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            own = signatures[start:end]
-            for i in range(1, end - start):
-                alike = (own[:i] == own[i]).mean(axis=1)
-                alike[component[start : start + i] == component[start + i]] = 0
-                best = np.flatnonzero(alike >= LEAST_AGREEMENT)
-                if len(best) > partners:
-                    best = best[np.argsort(-alike[best], kind="stable")[:partners]]
+            if component[start] == component[end - 1]:
+                continue
+            for i, best in _alike(sizes[start:end], component[start:end], marks[start:end], partners, percent):
                 left.append(doc[start + best])
                 right.append(np.full(len(best), doc[start + i]))
         a, b = np.concatenate(left), np.concatenate(right)
@@ -172,11 +229,11 @@ def _region_pairs(batches: Iterator[pa.RecordBatch], partners: int) -> Iterator[
         yield pairs(pa.concat_tables(held))
 
 
-def _pairs(members: DataFrame, classes: DataFrame, partners: int) -> DataFrame:
-    """Distinct pairs ``a < b`` to compare among ``members[region, doc_id, component]``."""
-    rows = members.join(classes.select("doc_id", "signature"), "doc_id").select("region", "doc_id", "component", "signature")
-    by_region = rows.repartition("region").sortWithinPartitions("region", "doc_id")
-    return by_region.mapInArrow(lambda batches: _region_pairs(batches, partners), "a long, b long").distinct()
+def _pairs(members: DataFrame, classes: DataFrame, partners: int | None, percent: int) -> DataFrame:
+    """Distinct pairs ``a < b`` to compare among ``members[region, doc_id, component]``; without ``partners`` all that may be alike."""
+    rows = members.join(classes.select("doc_id", "n_shingles", "marks"), "doc_id").select("region", "doc_id", "component", "n_shingles", "marks")
+    by_region = rows.repartition("region").sortWithinPartitions("region", "component", "doc_id")
+    return by_region.mapInArrow(lambda batches: _region_pairs(batches, partners, percent), "a long, b long").distinct()
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +254,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     sketches = stored(documents.select("doc_id", sketch(F.col("text"), shingle_words).alias("_s")).select("doc_id", "_s.*"), "near_dedup")
     key = ["n_shingles", "key_a", "key_b"]
     full = sketches.filter("n_shingles > 0")
-    classes = stored(full.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "near_dedup")
+    classes = stored(full.groupBy(*key).agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"), F.min("marks").alias("marks")), "near_dedup")
     near, crowded = regions(classes)
     near = stored(near, "near_dedup")
     involved = stored(near.unionByName(crowded).select("doc_id").distinct(), "near_dedup")
@@ -207,12 +264,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     alone = involved.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
     # One partner for each document joins most of a large group by few pairs; then none is left out that is still apart.
     links = tested = None
-    passes = [(near, 1), (crowded, 1), (crowded, 1), (near, REGION), (crowded, REGION)]
-    for turn, (members, partners) in enumerate(passes):
+    some = [lambda known, turn=turn: dealt_out(known, turn) for turn in (1, 2)]
+    passes = [(near, None, 1), (crowded, some[0], 1), (crowded, some[1], 1), (near, None, None), (crowded, all_across, 1), (crowded, all_across, None)]
+    for members, dealt, partners in passes:
         if members.isEmpty():
             continue
         known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
-        candidates = _pairs(known if members is near else dealt_out(known, turn), classes, partners)
+        candidates = _pairs(dealt(known) if dealt else known, classes, partners, percent)
         fresh = stored(candidates if tested is None else candidates.join(tested, ["a", "b"], "left_anti"), "near_dedup")
         tested = fresh if tested is None else tested.unionByName(fresh)
         new = stored(linked(fresh, sets, percent), "near_dedup")
@@ -220,10 +278,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
             continue
         links = new if links is None else links.unionByName(new)
         components = stored(connected_components(links.unionByName(alone)), "near_dedup")
-        if turn == len(passes) - 1:
-            passes.append(passes[-1])  # dealt out anew until that links nothing more
     joined = classes.join(components, classes["doc_id"] == components["node"], "left").select(*key, F.coalesce("component", "doc_id").alias("component_id"))
-    found = sketches.drop("signature").join(joined, key, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    found = sketches.drop("signature", "marks").join(joined, key, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 
 

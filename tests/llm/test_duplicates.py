@@ -68,6 +68,23 @@ def test_a_group_larger_than_a_region_is_one_component(spark):
     assert found.filter("component_id != 0").count() == 0
 
 
+def test_pages_of_a_template_are_linked_through_the_few_that_are_short(spark):
+    """Pages with 12 words of their own reach 0.8 only with the two that have 8; all others have 9."""
+    template = [f"t{i}" for i in range(80)]
+    own = [9] * 3000 + [8] * 2 + [12] * 20
+    rows = [(i, " ".join(template + [f"w{i}.{k}" for k in range(n)])) for i, n in enumerate(own)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    assert found.filter("component_id != 0").count() == 0
+
+
+def test_a_sparse_chain_in_a_crowd_is_one_component(spark):
+    """Each page is like the one before it and the one after it, and no other."""
+    template = [f"t{i}" for i in range(80)]
+    rows = [(i, " ".join(template + [f"w{10 * i + k}" for k in range(20)])) for i in range(4000)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=1)
+    assert found.select("component_id").distinct().count() == 1
+
+
 def test_winnowing_keeps_the_rightmost_least_hash_of_each_window(spark):
     rng = random.Random(2)
     texts = ["", "a", "a b c", None, *("".join(rng.choice("ab  é\n漢") for _ in range(rng.randrange(5, 300))) for _ in range(40))]

@@ -2,9 +2,11 @@
 
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetpulse.llm import exact_dedup, fingerprints, near_dedup
 
 
@@ -103,3 +105,15 @@ def test_winnowing_keeps_the_rightmost_least_hash_of_each_window(spark):
             if window and (at := start + max(j for j, v in enumerate(window) if v == min(window))) not in chosen:
                 chosen.append(at)
         assert row.found == ",".join(f"{values[p] & (1 << 33) - 1:x}@{p}" for p in chosen)
+
+
+def test_copies_are_removed_by_row_and_not_by_id(spark):
+    long = " ".join(f"w{i}" for i in range(100))
+    texts = [(1, "again"), (1, "again"), (None, "no id"), (None, "no id"), (2, "copy"), (2, "only here"), (3, "COPY"), (4, long), (4, "also only here"), (5, long + " end"), (None, long + " END.")]
+    docs = spark.createDataFrame([(*t, i) for i, t in enumerate(texts)], "doc_id long, text string, row_id long")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    left = [(1, "again"), (None, "no id"), (2, "only here"), (3, "COPY"), *texts[7:]]
+    assert Counter((r.doc_id, r.text) for r in exact.collect()) == Counter(left)
+    near = corpus_pipeline.drop_near_copies(spark, exact, "")
+    assert near.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, near.collect())) == Counter(left[:-2])

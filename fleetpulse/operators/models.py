@@ -23,24 +23,23 @@ from fleetpulse.functions.measures import online_minutes
 from fleetpulse.operators.roster import in_roster
 
 
-def fleet_gmv_forecast(activity: DataFrame, fleets: DataFrame, closed_weeks: DataFrame, history: int = 12, horizon: int = 4) -> DataFrame:
+def fleet_gmv_forecast(activity: DataFrame, fleets: DataFrame, latest: dt.date, horizon: int = 4) -> DataFrame:
     """Billings per rostered fleet for the next ``horizon`` weeks from a linear trend.
 
-    The trend is fitted per fleet over its last ``history`` closed weeks with
-    ``regr_slope``/``regr_intercept``; the interval is ±1.96 times the fit's
+    The trend is fitted per fleet over all its weeks up to ``latest``, the latest closed
+    one, with ``regr_slope``/``regr_intercept``; the interval is ±1.96 times the fit's
     residual RMSE. ``holdout_error`` is the relative error of the same fit,
     made one week earlier, on the latest closed week.
     """
-    weeks = closed_weeks.select("wk").distinct()
     weekly = (
         in_roster(activity, fleets)
         .groupBy(F.col("company_id").alias("cid"), week_start(F.col("created_date_local")).alias("wk"))
         .agg(F.sum("gmv_eur").cast("double").alias("gmv"))
-        .join(F.broadcast(weeks), "wk")
+        .filter(F.col("wk") <= F.lit(latest))
         .withColumn("x", (F.unix_date("wk") / 7).cast("double"))
     )
     w = Window.partitionBy("cid").orderBy(F.desc("wk"))
-    recent = weekly.withColumn("age", F.row_number().over(w)).filter(F.col("age") <= history + 1)
+    aged = weekly.withColumn("age", F.row_number().over(w))
 
     def fit(df: DataFrame, prefix: str) -> DataFrame:
         return df.groupBy("cid").agg(
@@ -50,13 +49,13 @@ def fleet_gmv_forecast(activity: DataFrame, fleets: DataFrame, closed_weeks: Dat
             F.max("wk").alias(f"{prefix}last_wk"),
         )
 
-    model = fit(recent.filter(F.col("age") <= history), "")
-    earlier = fit(recent.filter(F.col("age") > 1), "e_")
-    latest = recent.filter(F.col("age") == 1).select("cid", F.col("x").alias("x_last"), F.col("gmv").alias("gmv_last"))
-    resid = recent.filter(F.col("age") <= history).join(model, "cid").groupBy("cid").agg(
+    model = fit(aged, "")
+    earlier = fit(aged.filter(F.col("age") > 1), "e_")
+    newest = aged.filter(F.col("age") == 1).select("cid", F.col("x").alias("x_last"), F.col("gmv").alias("gmv_last"))
+    resid = aged.join(model, "cid").groupBy("cid").agg(
         F.sqrt(F.avg(F.pow(F.col("gmv") - (F.col("intercept") + F.col("slope") * F.col("x")), 2))).alias("rmse")
     )
-    check = earlier.join(latest, "cid").select(
+    check = earlier.join(newest, "cid").select(
         "cid",
         (F.abs(F.col("e_intercept") + F.col("e_slope") * F.col("x_last") - F.col("gmv_last")) / F.abs(F.col("gmv_last"))).alias(
             "holdout_error"

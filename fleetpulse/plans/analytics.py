@@ -220,7 +220,7 @@ def fleet_gmv_forecast(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     from fleetpulse.operators.models import fleet_gmv_forecast as forecast
 
     ctx = _ctx(spark, data_dir, as_of)
-    return forecast(ctx.t.activity, ctx.fleets, ctx.calendar.closed_weeks)
+    return forecast(ctx.t.activity, ctx.fleets, ctx.cfg.latest_closed_monday())
 
 
 def car_churn_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

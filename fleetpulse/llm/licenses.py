@@ -4,7 +4,8 @@ Word n-grams of a paragraph go into a sparse logistic regression over licence
 families and an unknown class, which is trained here on cut and disturbed copies
 of licence notices and on ordinary paragraphs. A family counts when its
 probability passes the threshold that keeps ordinary paragraphs out, and when the
-paragraph also shares enough word pairs with a notice of that family.
+paragraph also shares enough word pairs with a notice of that family. A long paragraph
+in which that finds nothing is read by overlapping windows of its words.
 """
 
 from __future__ import annotations
@@ -92,6 +93,8 @@ ORDINARY = (
 SAMPLE_PARAGRAPHS = 2000
 #: Share of a paragraph's word pairs, or of a notice's, that the two must have in common.
 LEAST_SHARED = 0.5
+#: Words of a window, for long notices and for short ones. Windows start a sixth of that apart.
+SPANS = (36, 24, 12, 6)
 
 
 class Model(NamedTuple):
@@ -105,8 +108,8 @@ class Model(NamedTuple):
     notice_family: np.ndarray
 
 
-def paragraph_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of words and word pairs with their paragraph, and for each paragraph its text, start and number of n-grams.
+def paragraph_grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Hashes of words and word pairs with their paragraph, for each paragraph its text, start and number of n-grams, each hash's first word, and each word's start.
 
     A paragraph is a line. The second half of the hashes are those of the pairs.
     """
@@ -122,7 +125,9 @@ def paragraph_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     text = np.searchsorted(bounds, starts, "right") - 1
     text_starts = starts - bounds[text]
     hashes, lines = np.concatenate((own & ~np.uint64(1), pairs)), np.concatenate((line, line[1:][same]))
-    return hashes, lines, text, text_starts, np.bincount(lines, minlength=len(starts))
+    places = np.concatenate((np.arange(len(own)), np.flatnonzero(same)))
+    word_starts = first - bounds[text[line]]
+    return hashes, lines, text, text_starts, np.bincount(lines, minlength=len(starts)), places, word_starts
 
 
 def _disturbed(notice: str, rng: random.Random) -> str:
@@ -132,14 +137,14 @@ def _disturbed(notice: str, rng: random.Random) -> str:
         start = rng.randrange(len(own) - 7)
         own = own[start : start + rng.randint(8, len(own))]
     own = [w for w in own if rng.random() > 0.05]
-    around = ["".join(rng.choice("aeiounrstl") for _ in range(rng.randint(2, 9))) for _ in range(rng.choice((0, 0, 0, 2, 5)))]
+    around = ["".join(rng.choice("aeiounrstl") for _ in range(rng.randint(2, 9))) for _ in range(rng.choice((0, 0, 0, 2, 5, 7)))]
     text = " ".join(around + own if rng.random() < 0.5 else own + around)
     return text.upper() if rng.random() < 0.1 else text
 
 
 def _inputs(texts: list[str], keys: np.ndarray) -> np.ndarray:
     """Share of each known n-gram in a paragraph, and of all unknown ones together."""
-    hashes, lines, _, _, totals = paragraph_grams(pa.array([t.replace("\n", " ") or " " for t in texts], pa.large_string()))
+    hashes, lines, _, _, totals, *_ = paragraph_grams(pa.array([t.replace("\n", " ") or " " for t in texts], pa.large_string()))
     at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
     rows = np.zeros((len(texts), len(keys) + 2))
     np.add.at(rows, (lines, np.where(keys[at] == hashes, at, len(keys))), 1)
@@ -148,11 +153,13 @@ def _inputs(texts: list[str], keys: np.ndarray) -> np.ndarray:
     return rows
 
 
-def train(ordinary: list[str], seed: int = 11, steps: int = 300) -> Model:
+def train(ordinary: list[str], seed: int = 11, steps: int = 1200) -> Model:
     """Fits the classifier; a quarter of the examples sets the least probability of a family."""
     rng = random.Random(seed)
     made = [(_disturbed(rng.choice(notices), rng), i) for i, notices in enumerate(NOTICES.values()) for _ in range(120)]
     made += [(_disturbed(rng.choice(ORDINARY), rng), len(NOTICES)) for _ in range(120)] + [(t, len(NOTICES)) for t in ordinary if t.strip()]
+    long = [own for t in ordinary if len(own := t.split()) > SPANS[-1]]
+    made += [(" ".join(own[at : at + rng.choice(SPANS)]), len(NOTICES)) for own in long for at in [rng.randrange(len(own) - SPANS[-1] + 1)]]
     rng.shuffle(made)
     notices = [(n, i) for i, notices in enumerate(NOTICES.values()) for n in notices]
     hashes, lines, *_ = paragraph_grams(pa.array([n for n, _ in notices] + list(ORDINARY), pa.large_string()))
@@ -175,32 +182,76 @@ def train(ordinary: list[str], seed: int = 11, steps: int = 300) -> Model:
     return Model(keys, weights, least, pairs, table, np.array([i for _, i in notices]))
 
 
+def _parts(hashes: np.ndarray, begin: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The parts of its line that each hash is in: rows of place in ``hashes``, kind, first word and end.
+
+    Kind 0 is the whole line, the others are windows by ``SPANS``. ``begin`` is a hash's first word in the line, ``n_words`` the line's length.
+    """
+    last = begin + (hashes & np.uint64(1)).astype(np.int64)
+    every = np.arange(len(hashes))
+    found = [np.stack((every, 0 * every, 0 * every, n_words))]
+    for kind, span in enumerate(SPANS, 1):
+        step = span // 6
+        for back in range(6):
+            start = (begin // step - back) * step
+            own = np.flatnonzero((start >= 0) & (start + span > last) & (n_words > span) & (start - step + span < n_words))
+            found.append(np.stack((own, np.full(len(own), kind), start[own], np.minimum(start + span, n_words)[own])))
+    return np.concatenate(found, axis=1)
+
+
+def _apart(hits: list[tuple]) -> list[tuple]:
+    """The notices of a line from its ``(kind of part, -probability, first word, end, family, shared)``: the line as a whole, or else the longest and likeliest windows that don't overlap. Near ones of a family are one notice."""
+    chosen: list[tuple] = []
+    for hit in sorted(hits):
+        if all(hit[3] <= c[2] or c[3] <= hit[2] for c in chosen):
+            chosen.append(hit)
+    result: list[tuple] = []
+    for hit in sorted(chosen, key=lambda h: h[2]):
+        if result and result[-1][4] == hit[4] and hit[2] - result[-1][3] < SPANS[-1]:
+            last = result.pop()
+            hit = (hit[0], min(last[1], hit[1]), last[2], hit[3], hit[4], max(last[5], hit[5]))
+        result.append(hit)
+    return result
+
+
 def _found(chunk: pa.Array, model: Model, known: np.ndarray) -> Iterator[tuple[int, int, str, float, float]]:
-    """Text, start, family, probability and shared word pairs of each paragraph that holds a licence."""
-    hashes, lines, text, starts, totals = paragraph_grams(chunk)
+    """Text, start, family, probability and shared word pairs of each notice. One within a long paragraph starts where its window does."""
+    hashes, lines, text, starts, line_totals, places, word_starts = paragraph_grams(chunk)
+    first_words = np.searchsorted(lines[: len(word_starts)], np.arange(len(starts)))
     near = np.flatnonzero(known[hashes >> np.uint64(44)])
-    hashes, lines = hashes[near], lines[near]
+    hashes, lines, places = hashes[near], lines[near], places[near]
     at = np.minimum(np.searchsorted(model.keys, hashes), len(model.keys) - 1)
     hit = model.keys[at] == hashes
-    hashes, lines, at = hashes[hit], lines[hit], at[hit]
-    # Paragraphs without a known word pair can't be confirmed and needn't be scored.
-    paired = np.unique(lines[(hashes & np.uint64(1)).astype(bool)])
-    mine = np.isin(lines, paired)
-    hashes, row, at = hashes[mine], np.searchsorted(paired, lines[mine]), at[mine]
+    hashes, lines, places, at = hashes[hit], lines[hit], places[hit], at[hit]
+    n_words = (line_totals + 1) // 2
+    place, kind, begin, end = _parts(hashes, places - first_words[lines], n_words[lines])
+    hashes, lines, at = hashes[place], lines[place], at[place]
+    parts = (first_words[lines] + begin) * (len(SPANS) + 1) + kind
+    # Parts without a known word pair can't be confirmed and needn't be scored.
+    paired = np.unique(parts[(hashes & np.uint64(1)).astype(bool)])
+    mine = np.flatnonzero(np.isin(parts, paired))
+    _, one, row = np.unique(parts[mine], return_index=True, return_inverse=True)
+    line, kind, begin, end = (of[mine[one]] for of in (lines, kind, begin, end))
+    hashes, at = hashes[mine], at[mine]
+    totals = 2 * (end - begin) - 1
     odds = np.zeros((len(paired), len(FAMILIES)))
     np.add.at(odds, row, model.weights[at])
-    unknown = totals[paired] - np.bincount(row, minlength=len(paired))
-    odds = (odds + unknown[:, None] * model.weights[-2]) / np.maximum(totals[paired], 1)[:, None] + model.weights[-1]
+    unknown = totals - np.bincount(row, minlength=len(paired))
+    odds = (odds + unknown[:, None] * model.weights[-2]) / np.maximum(totals, 1)[:, None] + model.weights[-1]
     shares = np.exp(odds - odds.max(1, keepdims=True))
     shares /= shares.sum(1, keepdims=True)
     best = shares.argmax(1)
+    hits: dict[int, list[tuple]] = {}
     for i in np.flatnonzero((best < len(NOTICES)) & (shares.max(1) >= model.least)).tolist():
         notices = model.notice_pairs[model.notice_family == best[i]]
         common = notices[:, np.isin(model.pairs, hashes[row == i])].sum(1)
-        n_pairs = max(1, int(totals[paired[i]]) // 2)
+        n_pairs = max(1, int(totals[i]) // 2)
         shared = float(max(common.max() / n_pairs, (common / notices.sum(1)).max()))
         if shared >= LEAST_SHARED:
-            yield int(text[paired[i]]), int(starts[paired[i]]), FAMILIES[best[i]], float(shares[i, best[i]]), min(1.0, shared)
+            hits.setdefault(int(line[i]), []).append((int(kind[i]), -float(shares[i, best[i]]), int(begin[i]), int(end[i]), FAMILIES[best[i]], min(1.0, shared)))
+    for own, found in sorted(hits.items()):
+        for _, negative, word, _, family, shared in _apart(found):
+            yield int(text[own]), int(word_starts[first_words[own] + word] if word else starts[own]), family, -negative, shared
 
 
 def license_paragraphs(text: Column, model: Model) -> Column:

@@ -65,3 +65,15 @@ def test_licences_are_told_apart_from_talk_about_them(spark):
     texts = ["Intro.\nReleased under the MIT License.\nEnd.", "LICENSED UNDER THE APACHE LICENSE, VERSION 2.0", "The driver showed a valid license to the officer.", "", None, "word " * 50_000]
     rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", licenses.license_paragraphs(F.col("text"), model).alias("n")).orderBy("id").collect()
     assert [[(p.start, p.family) for p in r.n] for r in rows] == [[(7, "MIT")], [(0, "Apache-2.0")], [], [], [], []]
+
+
+def test_licences_within_a_long_line_are_found(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join(rng.choice("the of a house river they walked and slowly in old with green morning was to market".split()) for _ in range(n))
+    model = licenses.train([prose(rng.randrange(5, 300)) for _ in range(300)])
+    notices = {"MIT": "Released under the MIT License.", "Apache-2.0": "Licensed under the Apache License, Version 2.0.", "CC-BY-NC": licenses.NOTICES["CC-BY-NC"][1], "GPL": licenses.NOTICES["GPL"][2]}
+    texts = [(f"{prose(before)} {notice} {prose(500 - before)}".strip(), [family]) for family, notice in notices.items() for before in (0, 251, 500)]
+    texts += [(prose(500), []), (f"{notices['MIT']} {prose(300)} {notices['GPL']}", ["MIT", "GPL"])]
+    rows = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "id int, text string")
+    found = rows.select("id", licenses.license_paragraphs(F.col("text"), model).alias("n")).orderBy("id").collect()
+    assert [[p.family for p in r.n] for r in found] == [families for _, families in texts]

@@ -105,17 +105,15 @@ def car_week_features(activity: DataFrame, hourly: DataFrame, fleets: DataFrame,
 CHURN_FEATURES = ["oh", "gmv", "rides", "days", "drivers", "ph", "prev_oh", "age"]
 
 
-def car_churn_model(features: DataFrame, closed_weeks: DataFrame, latest: dt.date) -> DataFrame:
+def car_churn_model(features: DataFrame, latest: dt.date) -> DataFrame:
     """Probability that a car active in the latest closed week does not drive the week after.
 
     Labels: a car-week is churned when the car has no activity the next week.
-    The model trains on closed weeks before the last labelled one, is scored
+    The model trains on all weeks of activity before the last labelled one, is scored
     on that week (``holdout_auc``), and predicts for the latest closed week.
     """
-    weeks = closed_weeks.select("wk").distinct()
     holdout_wk = latest - dt.timedelta(days=7)
-    f = features.join(F.broadcast(weeks), "wk")
-    f = f.withColumn("label", (F.col("next_wk").isNull() | (F.col("next_wk") != F.date_add("wk", 7))).cast("double"))
+    f = features.withColumn("label", (F.col("next_wk").isNull() | (F.col("next_wk") != F.date_add("wk", 7))).cast("double"))
     train = f.filter(F.col("wk") < F.lit(holdout_wk))
     holdout = f.filter(F.col("wk") == F.lit(holdout_wk))
     score = f.filter(F.col("wk") == F.lit(latest))

@@ -230,7 +230,7 @@ def car_churn_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
     ctx = _ctx(spark, data_dir, as_of)
     feats = M.car_week_features(ctx.t.activity, ctx.t.activity_hourly, ctx.fleets, lambda ts: is_peak(ts, ctx.cfg.peak_schedule))
-    return M.car_churn_model(feats, ctx.calendar.closed_weeks, ctx.cfg.latest_closed_monday())
+    return M.car_churn_model(feats, ctx.cfg.latest_closed_monday())
 
 
 def next_week_tier_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

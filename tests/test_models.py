@@ -14,3 +14,12 @@ def test_forecast_is_fitted_on_all_closed_weeks(spark):
     fleets = spark.createDataFrame([(1,)], "company_id long")
     found = models.fleet_gmv_forecast(activity, fleets, MONDAY).orderBy("horizon").collect()
     assert [(r.wk, round(r.gmv_forecast, 6), r.weeks_used) for r in found] == [(MONDAY + dt.timedelta(weeks=h), 100.0 + h, 30) for h in (1, 2, 3, 4)]
+
+
+def test_churn_is_learned_from_every_week_of_activity(spark):
+    """The only weeks to learn from, 2026-04-27 to 2026-05-18, are in no month of the report calendar."""
+    weeks = [dt.date(2026, 4, 27) + dt.timedelta(weeks=i) for i in range(4)] + [MONDAY, MONDAY + dt.timedelta(weeks=1)]
+    rows = [(car, wk, *[float(car % 2)] * len(models.CHURN_FEATURES), wk + dt.timedelta(weeks=1) if car % 2 else None) for car in range(20) for wk in weeks]
+    features = spark.createDataFrame(rows, f"id long, wk date, {', '.join(f'{c} double' for c in models.CHURN_FEATURES)}, next_wk date")
+    found = models.car_churn_model(features, weeks[-1]).collect()
+    assert len(found) == 20 and all(r.churn_predicted == (r.id % 2 == 0) and r.holdout_auc == 1.0 for r in found)

@@ -119,12 +119,35 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def distinct_spans(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each span, the same for equal spans alone, and the place of one span of each number.
+
+    Hashes find the equal spans; their code points are then compared.
+    """
+    codes, keys = pd.factorize(span_hashes(points, starts, ends))
+    example = np.empty(len(keys), np.int64)
+    example[codes] = np.arange(len(codes))
+    alike, lengths = example[codes], ends - starts
+    if (lengths == lengths[alike]).all():
+        own = ranges(starts, lengths)
+        if (points[own] == points[own + np.repeat(starts[alike] - starts, lengths)]).all():
+            return codes, example
+    codes, keys = pd.factorize(np.array(span_texts(points, starts, ends), object))  # different spans have one hash
+    example = np.empty(len(keys), np.int64)
+    example[codes] = np.arange(len(codes))
+    return codes, example
+
+
+def span_texts(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[str]:
+    text = points.tobytes().decode("utf-32-le")
+    return [text[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
 class PieceMemo:
     """Integer lists per distinct text piece, kept between the batches of a Python worker.
 
-    ``solve`` gets the distinct new pieces and returns one list for each. Pieces
-    are told apart by a 64-bit hash. Beyond ``limit`` pieces the memo starts afresh,
-    which bounds its memory and changes no result.
+    ``solve`` gets the distinct new pieces and returns one list for each. Beyond
+    ``limit`` pieces the memo starts afresh, which bounds its memory and changes no result.
     """
 
     def __init__(self, solve: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 300_000):
@@ -132,27 +155,25 @@ class PieceMemo:
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[int, int] = {}
+        self.places: dict[str, int] = {}
         self.values, self.starts, self.lengths = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
         self.used = 0
 
     def __call__(self, points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The place of each piece's list: ``self.starts[place]`` and ``self.lengths[place]`` in ``self.values``."""
-        codes, keys = pd.factorize(span_hashes(points, starts, ends))
-        if len(self.places) + len(keys) > self.limit:
+        codes, example = distinct_spans(points, starts, ends)
+        pieces = span_texts(points, starts[example], ends[example])
+        if len(self.places) + len(pieces) > self.limit:
             self._clear()
         known = self.places
-        places = np.array([known.get(k, -1) for k in keys.tolist()], np.int64)
+        places = np.array([known.get(p, -1) for p in pieces], np.int64)
         new = np.flatnonzero(places < 0)
         if len(new):
-            example = np.empty(len(keys), np.int64)
-            example[codes] = np.arange(len(codes))
-            at = example[new]
-            pieces = [points[s:e].tobytes().decode("utf-32-le") for s, e in zip(starts[at].tolist(), ends[at].tolist(), strict=True)]
-            values, lengths = self.solve(pieces)
+            fresh = [pieces[i] for i in new.tolist()]
+            values, lengths = self.solve(fresh)
             first = len(known)
             places[new] = np.arange(first, first + len(new))
-            known.update(zip(keys[new].tolist(), places[new].tolist(), strict=True))
+            known.update(zip(fresh, places[new].tolist(), strict=True))
             self.values = _room(self.values, self.used + len(values))
             self.starts, self.lengths = (_room(x, len(known)) for x in (self.starts, self.lengths))
             self.values[self.used : self.used + len(values)] = values

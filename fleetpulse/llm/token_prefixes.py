@@ -120,7 +120,7 @@ def _worker(path: str) -> tuple[PrefixCounter, PieceMemo]:
     return counter, PieceMemo(counter.solve)
 
 
-def _normalised(text: str) -> str:
+def normalised(text: str) -> str:
     return text if text.isascii() else unicodedata.normalize("NFC", text).replace("\u0130", "i\u0307")
 
 
@@ -165,7 +165,7 @@ def prefix_counts(texts: list[str | None], path: str, every: bool = True) -> lis
     for text in texts:
         text = text or ""
         gaps.append([len(m.group()) for m in special.finditer(text)])
-        parts += map(_normalised, special.split(text)) if gaps[-1] else [_normalised(text)]
+        parts += map(normalised, special.split(text)) if gaps[-1] else [normalised(text)]
         firsts.append(len(parts))
     counts, bounds = _prefix_counts(parts, path, every)
     result = []

@@ -28,7 +28,7 @@ def test_every_prefix_has_the_library_count():
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
     texts = [t for t in made_up(400) if t]
     for text, counts in zip(texts, token_prefixes.prefix_counts(texts, path), strict=True):
-        normal = token_prefixes._normalised(text)
+        normal = token_prefixes.normalised(text)
         assert counts.tolist() == [count(normal[:i]) for i in range(len(normal) + 1)], text
 
 
@@ -50,6 +50,21 @@ def test_byte_bpe_equals_the_library_and_round_trips():
         assert bpe.decode(ids).decode() == (text or "")
 
 
+def thue_morse(letters: str, doublings: int = 10) -> str:
+    """A word whose polynomial hashes modulo a power of two equal those of the same word with its letters swapped."""
+    word = letters
+    for _ in range(doublings - 1):
+        word += word.translate(str.maketrans(letters, letters[::-1]))
+    return word
+
+
+def test_words_with_colliding_hashes_stay_apart():
+    texts = [thue_morse("ab"), thue_morse("ba"), thue_morse("ab") + " end"]
+    path = os.path.join(FOLDER, byte_bpe.RANKS)
+    bpe = byte_bpe._worker(path)[0]
+    assert [bpe.decode(ids).decode() for ids in byte_bpe.encode_texts(pa.array(texts), path)] == texts
+
+
 def test_encoded_then_decoded_columns(spark):
     rows = spark.createDataFrame([("héllo wörld",), (None,)], "text string")
     back = rows.select(byte_bpe.decoded(byte_bpe.encoded(F.col("text"))).cast("string").alias("back")).collect()

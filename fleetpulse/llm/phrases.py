@@ -6,10 +6,11 @@ in which both phrases it consists of but for one word have become frequent, and
 full cycle, so each shard counts once. Phrases of all lengths are thus counted in the same
 scans, and most are done long before one scan for each length would be.
 
-Which phrases are frequent is kept as bits of their hashes. Bits are only ever added, so
-from the bits of now and of one cycle ago each task can tell whether a phrase is being
-counted. Phrases that share a bit by chance are counted too early or for nothing, never
-wrongly.
+These counts go by hash, which keeps the many rare phrases small. Phrases that share a
+hash can only seem too frequent, so none is lost; those that seem frequent are then counted
+once more by their words. Which are frequent is kept as bits of their hashes. Bits are only
+ever added, so from the bits of now and of one cycle ago each task can tell whether a
+phrase is being counted.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from fleetpulse.llm.textarrays import chunks, code_points, distinct_spans, lower
 from fleetpulse.operators.common import first_rows_per_group
 
 #: Parts of the texts, each read by one job at a time.
-SHARDS = 3
+SHARDS = 2
+#: Phrases are told apart by so many bits of a hash until they are named.
+COUNTED_BITS = 40
 #: Two to this power bits say which phrases are frequent: 16 MB, whatever the number of phrases.
 HASH_BITS = 27
 #: Bytes of text whose words are numbered together.
@@ -39,7 +42,6 @@ BLANKS = [0x20, 0x09]
 STOPS = [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]
 
 BLOCKS = "lang string, words array<string>, hashes binary, codes binary, n long"
-COUNTS = "lang string, size int, phrase string, hash long, n long"
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,28 +76,17 @@ def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _block_counts(own_words: list[str], hashes: np.ndarray, codes: np.ndarray, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray]]:
-    """Size, phrases, hashes and counts of the phrases that are being counted.
+def _occurrences(hashes: np.ndarray, codes: np.ndarray, longest: int, now: np.ndarray, before: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Size, places and hashes of the phrases that are being counted.
 
     ``now`` has the bits of the frequent phrases, ``before`` those of one cycle ago, or is
     None in the first cycle, which counts the words.
     """
-    named = np.array(own_words, object)
-
-    def distinct(size: int, at: np.ndarray, hashed: np.ndarray) -> tuple[int, list[str], np.ndarray, np.ndarray]:
-        key = codes[at].astype(np.int64)
-        for k in range(1, size):
-            key = pd.factorize(key)[0] * len(named) + codes[at + k]
-        numbers, keys = pd.factorize(key)
-        example = np.empty(len(keys), np.int64)
-        example[numbers] = at
-        parts = [named[codes[example + k]] for k in range(size)]
-        return size, list(map(" ".join, zip(*parts, strict=True))), hashed[example], np.bincount(numbers, minlength=len(keys))
-
     inside = codes >= 0
     single = hashed = hashes[codes]
     if before is None:
-        yield distinct(1, np.flatnonzero(inside), hashed)
+        at = np.flatnonzero(inside)
+        yield 1, at, hashed[at]
     frequent = inside & _known(now, hashed)
     was_frequent = inside & _known(before, hashed) if before is not None else np.zeros(len(codes), bool)
     for size in range(2, longest + 1):
@@ -104,29 +95,50 @@ def _block_counts(own_words: list[str], hashes: np.ndarray, codes: np.ndarray, l
             return
         hashed = mix(hashed[:-1] * np.uint64(31) + single[size - 1 :])
         at = np.flatnonzero(counted & ~done)
-        if len(at):
-            yield distinct(size, at, hashed)
+        yield size, at, hashed[at]
         frequent = counted & _known(now, hashed)
         was_frequent = done & _known(before, hashed) if before is not None else done
 
 
 def _counted(blocks: DataFrame, longest: int, now, before) -> DataFrame:
-    """Counts of one shard; ``now`` and ``before`` are broadcast bits."""
+    """``hash, n`` of the phrases of one shard; ``now`` and ``before`` are broadcast bits."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, own_words, hashes, codes in zip(*(batch[c] for c in ("lang", "words", "hashes", "codes")), strict=True):
+            for hashes, codes in zip(batch["hashes"], batch["codes"], strict=True):
                 arrays = np.frombuffer(hashes.as_py(), "<u8"), np.frombuffer(codes.as_py(), "<i4")
-                for size, phrases, hashed, n in _block_counts(own_words.as_py(), *arrays, longest, now.value, before and before.value):
-                    columns = [pa.array([lang.as_py()] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), pa.array(phrases, pa.string()), pa.array(hashed.view(np.int64)), pa.array(n)]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "hash", "n"])
+                for _, _, found in _occurrences(*arrays, longest, now.value, before and before.value):
+                    numbers, keys = pd.factorize(found >> np.uint64(64 - COUNTED_BITS))
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(numbers, minlength=len(keys)))], ["hash", "n"])
+
+    return blocks.select("hashes", "codes").mapInArrow(count, "hash long, n long")
+
 
-    return blocks.select("lang", "words", "hashes", "codes").mapInArrow(count, COUNTS)
+def _named(blocks: DataFrame, longest: int, frequent) -> DataFrame:
+    """``lang, size, phrase, n`` of the phrases in each block whose bits are set."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, own, hashes, codes in zip(*(batch[c] for c in ("lang", "words", "hashes", "codes")), strict=True):
+                own, codes = np.array(own.as_py(), object), np.frombuffer(codes.as_py(), "<i4")
+                for size, at, found in _occurrences(np.frombuffer(hashes.as_py(), "<u8"), codes, longest, frequent.value, None):
+                    at = at[_known(frequent.value, found)]
+                    key = codes[at].astype(np.int64)
+                    for k in range(1, size):
+                        key = pd.factorize(key)[0] * len(own) + codes[at + k]
+                    numbers, keys = pd.factorize(key)
+                    example = np.empty(len(keys), np.int64)
+                    example[numbers] = at
+                    phrases = map(" ".join, zip(*(own[codes[example + k]] for k in range(size)), strict=True))
+                    columns = [pa.array([lang.as_py()] * len(keys), pa.string()), pa.array(np.full(len(keys), size, np.int32)), pa.array(list(phrases), pa.string()), pa.array(np.bincount(numbers, minlength=len(keys)))]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "phrase", "n"])
+
+    return blocks.select("lang", "words", "hashes", "codes").mapInArrow(name, "lang string, size int, phrase string, n long")
 
 
 def _bits(frequent: DataFrame) -> np.ndarray:
     """The bits of all ``frequent[hash]``, put together by Spark into at most 2 ** (HASH_BITS - 6) rows."""
-    slot = F.shiftrightunsigned("hash", 64 - HASH_BITS)
+    slot = F.shiftright("hash", COUNTED_BITS - HASH_BITS)
     places = frequent.select(F.shiftright(slot, 6).alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int")).alias("bit"))
     found = places.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits = np.zeros(1 << (HASH_BITS - 6), np.uint64)
@@ -148,14 +160,15 @@ def frequent_phrases(documents: DataFrame, least: int = 30, longest: int = 4, sh
         before = versions[step - shards] if step >= shards else None
         own = _counted(blocks.filter(F.col("shard") == step % shards), longest, versions[step], before).withColumn("since", F.lit(step))
         every = own if counts is None else counts.unionByName(own)
-        summed = every.groupBy("lang", "size", "phrase").agg(F.max("hash").alias("hash"), F.sum("n").alias("n"), F.min("since").alias("since"))
+        summed = every.groupBy("hash").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         # A cycle after its first occurrence a phrase has met every shard; what is rare by then stays rare.
         counts = stored(summed.filter((F.col("n") >= least) | (F.col("since") > step + 1 - shards)), "phrases")
         step += 1
-        versions.append(spark.sparkContext.broadcast(_bits(counts.filter((F.col("n") >= least) & (F.col("size") < longest)))))
+        versions.append(spark.sparkContext.broadcast(_bits(counts.filter(F.col("n") >= least))))
         if before:
             before.unpersist()
-    return counts.filter(F.col("n") >= least).select("lang", "size", "phrase", "n"), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    exact = _named(blocks, longest, versions[step]).groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    return exact.filter(F.col("n") >= least), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _part(first: Column, size: Column) -> Column:

@@ -13,6 +13,7 @@ lengths that are powers of two and need no padding.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections import Counter
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,7 +31,7 @@ from tokenizers import Tokenizer
 from fleetpulse.llm.packing import KEY_SHIFT, SEPARATOR, numbered_by_length, planned_places
 from fleetpulse.llm.tables import corpus_table, stored
 from fleetpulse.llm.textarrays import PieceMemo, chunks, code_points, lower_case, word_bpe_pieces
-from fleetpulse.llm.token_prefixes import VOCABULARY, normalised
+from fleetpulse.llm.token_prefixes import VOCABULARY, byte_symbols, normalised
 
 #: Lengths are rounded up to a multiple of this many tokens to make the classes of the linear program.
 STEP = 16
@@ -37,15 +39,37 @@ STEP = 16
 GAP = 1e-3
 
 
+def word_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The vocabulary's merges for words that each end in a space, and the id of each of its tokens.
+
+    The space stands for the word end, which the vocabulary joins to a word's last byte before any merge.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    end, byte = model["end_of_word_suffix"], {symbol: bytes([b]) for b, symbol in enumerate(byte_symbols())}
+
+    def plain(token: str) -> bytes:
+        return b"".join(byte[c] for c in token.removesuffix(end)) + b" " * token.endswith(end)
+
+    single = [bytes([b]) for b in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*(b + b" " for b in single), *single, *(plain(a + b) for a, b in model["merges"])])}
+    ids = np.zeros(len(ranks), np.int32)
+    for token, number in model["vocab"].items():
+        if not token.startswith("<|"):
+            ids[ranks[plain(token)]] = number
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}), ids
+
+
 @functools.cache
 def _worker(path: str) -> tuple[Tokenizer, PieceMemo]:
-    library = Tokenizer.from_file(path)
+    encoding, ids = word_encoding(path)
+    ends = np.array([encoding.decode_single_token_bytes(rank).endswith(b" ") for rank in range(len(ids))])
 
     def solve(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter((i for x in ids for i in x), np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+        found = np.array(encoding.encode_ordinary(" ".join([*words, ""])), np.int64)
+        return ids[found], np.diff(np.flatnonzero(ends[found]), prepend=-1)
 
-    return library, PieceMemo(solve)
+    return Tokenizer.from_file(path), PieceMemo(solve)
 
 
 def token_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:

@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 CHUNK_CHARS = 1 << 20
 
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
+#: No code point from these on is a letter or number, or has a lower case.
+LAST_LETTER, LAST_CASED = 0x40000, 0x20000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -57,7 +59,8 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def char_classes() -> np.ndarray:
     """LETTER, NUMBER, SPACE or OTHER for every code point."""
     kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    table = np.full(0x110000, OTHER, np.uint8)
+    table[:LAST_LETTER] = [kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(LAST_LETTER)]
     # Unicode's White_Space property.
     table[[*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = SPACE
     return table
@@ -66,7 +69,9 @@ def char_classes() -> np.ndarray:
 @functools.cache
 def lower_case() -> np.ndarray:
     """The lower case of every code point; U+0130, which has two, stays."""
-    return np.array([ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(0x110000)], np.uint32)
+    table = np.arange(0x110000, dtype=np.uint32)
+    table[:LAST_CASED] = [ord(low) if len(low := chr(c).lower()) == 1 else c for c in range(LAST_CASED)]
+    return table
 
 
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]

@@ -71,9 +71,9 @@ class ReportConfig:
     allowed_branding_pct: tuple[float, ...] = ALLOWED_BRANDING_PCT
     tiers: tuple[Tier, ...] = AGREEMENT_TIERS
 
-    def as_of_today(self) -> "ReportConfig":
-        """For scheduled runs: the report date is today's date in ``time_zone``."""
-        return replace(self, as_of=dt.datetime.now(ZoneInfo(self.time_zone)).date())
+    def at(self, started: dt.datetime) -> "ReportConfig":
+        """For scheduled runs: the report date is the date of the run's start in ``time_zone``."""
+        return replace(self, as_of=started.astimezone(ZoneInfo(self.time_zone)).date())
 
     def with_as_of(self, as_of: dt.date | str) -> "ReportConfig":
         if isinstance(as_of, str):

@@ -1,9 +1,8 @@
 """Numbers read from JSON text columns.
 
-Top-level figures of a document are read in one streaming pass with
-``json_tuple`` (which skips the values it does not need, such as long trip
-arrays); nested paths parse the document into a VARIANT (``try_parse_json``). A JSON string that holds a number counts as that
-number; a missing path, a non-number, or text that is not valid JSON gives
+The fields of a document are read in one streaming pass, which skips the values it does
+not need, such as long trip arrays. A JSON string that holds a number counts as that
+number; a missing path, a non-number, or text that is not one valid JSON document gives
 NULL. Trip prices are different: they are matched in the raw text, not parsed,
 so truncated documents still count.
 """
@@ -18,32 +17,31 @@ from pyspark.sql import functions as F
 TRIP_PRICE_PATTERN = r'"total_trip_price":\s*([0-9.]+)'
 
 
-def parse(text: Column) -> Column:
-    """The text as a VARIANT, NULL when it is not a valid JSON document."""
-    return F.try_parse_json(text)
+# A number as JSON writes it, and nothing else.
+NUMBER_PATTERN = r"\A\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*\z"
+_END = "_end_of_document"
 
 
-def number_at(doc: Column, path: str) -> Column:
-    """The number at ``path`` of a parsed document as a double, or NULL."""
-    return F.try_variant_get(doc, path, "string").try_cast("double")
+def document(text: Column, fields: str) -> Column:
+    """The object in ``text`` as a struct of ``fields`` (DDL), or NULL unless all of the text is one valid JSON object.
 
+    The parser ignores what follows a document. So the text is read as the first of two
+    elements of an array; the second is a mark that anything after the document would shift.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]')), f"array<struct<{fields}, {_END}: boolean>>")
+    return F.when((F.size(read) == 2) & F.get(read, F.lit(1))[_END], F.get(read, F.lit(0)))
 
-def json_number(text: Column, path: str) -> Column:
-    """Parses ``text`` and reads the number at ``path``."""
-    return number_at(parse(text), path)
 
+def number(text: Column) -> Column:
+    """A JSON value's text as a double, NULL when it is not a number."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
-def with_top_level_numbers(df: DataFrame, text: str, fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:
-    """Adds one double column per top-level JSON field of ``text``, read in one pass.
 
-    ``fields`` maps output column to JSON key. A document that is not valid
-    JSON gives NULL for every field.
-    """
+def with_top_level_numbers(df: DataFrame, text: str, fields: dict[str, str], keep: list[str] | None = None) -> DataFrame:
+    """Adds one double column per top-level JSON field of ``text``, read in one pass; ``fields`` maps output column to JSON key."""
     keep = keep if keep is not None else df.columns
-    aliases = list(fields)
-    raw = [f"__json_{a}" for a in aliases]
-    out = df.select(*keep, F.json_tuple(F.col(text), *fields.values()).alias(*raw))
-    return out.select(*keep, *[F.col(r).try_cast("double").alias(a) for r, a in zip(raw, aliases)])
+    read = df.select(*keep, document(F.col(text), ", ".join(f"`{key}`: string" for key in fields.values())).alias("_document"))
+    return read.select(*keep, *(number(F.col("_document")[key]).alias(name) for name, key in fields.items()))
 
 
 def trip_price_total(text: Column) -> Column:

@@ -31,7 +31,7 @@ def activity_measures(activity: DataFrame) -> DataFrame:
     )
 
 
-def _sums() -> list:
+def measure_sums() -> list:
     return [
         F.sum("online_min").alias("online_min"),
         F.sum("busy_min").alias("busy_min"),
@@ -61,7 +61,7 @@ def car_company_weeks(activity: DataFrame, fleets: DataFrame, bounds: tuple[dt.d
         F.col("driver_car_id").alias("id"),
         F.col("company_id").alias("cid"),
         week_start(F.col("created_date_local")).alias("wk"),
-    ).agg(*_sums())
+    ).agg(*measure_sums())
 
 
 def car_plates(car: DataFrame) -> DataFrame:
@@ -73,11 +73,8 @@ def with_plate(df: DataFrame, car: DataFrame) -> DataFrame:
     return df.join(car_plates(car), F.col("id") == F.col("car_id"), "left").drop("car_id")
 
 
-def car_week_activity(
-    activity: DataFrame, car: DataFrame, fleets: DataFrame, report_weeks: DataFrame, bounds: tuple[dt.date, dt.date]
-) -> DataFrame:
-    """Weekly figures per car and fleet for each month's closed and look-back weeks."""
-    weekly = car_company_weeks(activity, fleets, bounds)
+def car_week_figures(weekly: DataFrame, car: DataFrame, report_weeks: DataFrame) -> DataFrame:
+    """Weekly figures per car and fleet for each month's closed and look-back weeks, from sums per ``id, cid, wk``."""
     per_month = weekly.join(F.broadcast(report_weeks.select("ym", "wk")), "wk")
     return with_plate(per_month, car).select(
         "ym",
@@ -103,7 +100,12 @@ def car_month_activity(
         F.col("driver_car_id").alias("id"),
         F.col("company_id").alias("cid"),
         month_start(F.col("created_date_local")).alias("month_s"),
-    ).agg(*_sums())
+    ).agg(*measure_sums())
+    return car_month_figures(monthly, car, months)
+
+
+def car_month_figures(monthly: DataFrame, car: DataFrame, months: DataFrame) -> DataFrame:
+    """``car_month_activity`` from unrounded sums per ``id, cid, month_s``."""
     per_month = monthly.join(F.broadcast(months.select("ym", "month_s")), "month_s")
     return with_plate(per_month, car).select(
         "ym",
@@ -139,7 +141,12 @@ def driver_month_activity(
         F.col("driver_id").alias("id"),
         F.col("company_id").alias("cid"),
         month_start(F.col("created_date_local")).alias("month_s"),
-    ).agg(*_sums())
+    ).agg(*measure_sums())
+    return driver_month_figures(partial, driver, months)
+
+
+def driver_month_figures(partial: DataFrame, driver: DataFrame, months: DataFrame) -> DataFrame:
+    """``driver_month_activity`` from unrounded sums per ``id, cid, month_s``."""
     partial = partial.join(F.broadcast(months.select("ym", "month_s")), "month_s")
     names = driver_names(driver).groupBy("target_id", "company_id").agg(F.max("name").alias("name"))
     named = partial.join(
@@ -172,8 +179,13 @@ def previous_month_totals(
     """
     facts = rostered_activity(activity, fleets, *bounds, with_car=True)
     per_car = facts.groupBy(month_start(F.col("created_date_local")).alias("month_s"), "driver_car_id").agg(
-        *_sums(), F.max(F.col("finished_rides") > 0).alias("any_ride")
+        *measure_sums(), F.max(F.col("finished_rides") > 0).alias("any_ride")
     )
+    return month_totals(per_car, months)
+
+
+def month_totals(per_car: DataFrame, months: DataFrame) -> DataFrame:
+    """``previous_month_totals`` from unrounded sums per ``month_s`` and car, with ``any_ride``."""
     per_month = per_car.groupBy("month_s").agg(
         *[F.sum(c).alias(c) for c in ("online_min", "busy_min", "gmv", "rides")],
         F.count_if(F.col("any_ride")).alias("active"),

@@ -47,8 +47,8 @@ def _conform(df: DataFrame) -> DataFrame:
     )
 
 
-def official_metrics(activity_weeks: DataFrame, peak_weeks: DataFrame, campaign_weeks: DataFrame) -> DataFrame:
-    """One row per ``ym, id, wk`` present in any input.
+def sourced_metrics(activity_weeks: DataFrame, peak_weeks: DataFrame, campaign_weeks: DataFrame) -> DataFrame:
+    """One row per ``ym, id, wk`` present in any input, with the source of each figure.
 
     Campaign figures are official; activity is the fallback for hours and
     billing, hourly activity for peak hours; acceptance has no fallback.
@@ -57,20 +57,32 @@ def official_metrics(activity_weeks: DataFrame, peak_weeks: DataFrame, campaign_
     """
     stacked = _conform(activity_weeks).unionByName(_conform(peak_weeks)).unionByName(_conform(campaign_weeks))
     g = stacked.groupBy("ym", "id", "wk").agg(*[F.max(c).alias(c) for c in _METRIC_TYPES])
+
+    def source(official: str, fallback: str) -> F.Column:
+        return F.when(F.col(official).isNotNull(), "campaign").when(F.col(fallback).isNotNull(), "activity")
+
     return g.select(
         "ym",
         "id",
         "wk",
         F.coalesce("cid", "a_cid").alias("cid"),
         F.coalesce("c_oh", "a_oh").alias("oh"),
+        source("c_oh", "a_oh").alias("oh_from"),
         F.coalesce("c_ph", "peak").alias("ph"),
+        source("c_ph", "peak").alias("ph_from"),
         F.col("c_ar").alias("ar"),
         F.coalesce("c_gmv", "a_gmv").alias("gmv"),
+        source("c_gmv", "a_gmv").alias("gmv_from"),
+        F.col("brand_amt").isNotNull().alias("in_campaign"),  # a campaign row always has an amount
         F.coalesce("brand_amt", F.lit(0.0)).alias("brand_amt"),
         F.coalesce("brand_pct", F.lit(0.0)).alias("brand_pct"),
     )
 
 
+def official_metrics(sourced: DataFrame) -> DataFrame:
+    return sourced.drop("oh_from", "ph_from", "gmv_from", "in_campaign")
+
+
 def tier(tiers=AGREEMENT_TIERS) -> F.Column:
     """The highest tier whose three inclusive thresholds are met; NULL figures fail."""
     expr = None
@@ -86,8 +98,13 @@ def fleet_bonus(tiers=AGREEMENT_TIERS) -> F.Column:
     for t in tiers:
         r = F.lit(t.rate).cast("decimal(4,2)")
         rate = F.when(F.col("tier") == t.name, r) if rate is None else rate.when(F.col("tier") == t.name, r)
+    return bonus_at(rate)
+
+
+def bonus_at(rate: F.Column) -> F.Column:
+    """The bonus of a row at ``rate``, whatever its tier; 0 without a rate or billing."""
     raw = rate * F.col("gmv").cast("decimal(20,2)") - F.col("brand_amt").cast("decimal(20,2)")
-    bonus = F.greatest(F.lit(0).cast("decimal(20,2)"), F.round(raw, 2))
+    bonus = F.greatest(F.lit(0).cast("decimal(20,2)"), F.when(raw.isNotNull(), F.round(raw, 2)))
     return F.coalesce(bonus, F.lit(0)).cast("decimal(20,2)")
 
 

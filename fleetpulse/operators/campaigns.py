@@ -61,6 +61,13 @@ def branding_enrollments(
     return e.select("ym", "id", "target_id", "campaign_id", "start", "car_company")
 
 
+def branding_car_enrollments(enrollment: DataFrame, campaign: DataFrame, car: DataFrame, fleets: DataFrame) -> DataFrame:
+    """Car enrollments of branding campaigns for rostered cars, of all periods: ``id, target_id, start, car_company``."""
+    rostered = in_roster(car, fleets).select(F.col("id").alias("car_id"), F.col("company_id").alias("car_company"))
+    branded = enrollment.filter(F.col("target_type") == "car").join(campaign, F.col("campaign_id") == F.col("campaign_key"), "left_semi")
+    return branded.join(rostered, F.col("target_id") == F.col("car_id")).select("id", "target_id", "start", "car_company")
+
+
 STATE_FIELDS = {
     "c_oh": "online_hours",
     "c_ph": "online_hours_during_peak_hours",
@@ -68,6 +75,10 @@ STATE_FIELDS = {
 }
 
 
+# Figures of which each condition keeps the greatest.
+MAXIMA = ("amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv")
+
+
 def campaign_metrics(calculation: DataFrame) -> DataFrame:
     """Official online hours, peak hours and acceptance rate from the JSON state."""
     return J.with_top_level_numbers(calculation, "calculation_state", STATE_FIELDS, keep=["id"])
@@ -91,7 +102,7 @@ def payouts(bonus: DataFrame) -> DataFrame:
 def condition_percentages(bonus_condition: DataFrame) -> DataFrame:
     """Branding percentage of each condition (once per condition)."""
     return bonus_condition.select(
-        F.col("id").alias("cond_id"), J.json_number(F.col("bonus"), "$.value.bonus.percentage").alias("cond_pct")
+        F.col("id").alias("cond_id"), J.number(J.document(F.col("bonus"), "value: struct<bonus: struct<percentage: string>>")["value"]["bonus"]["percentage"]).alias("cond_pct")
     )
 
 
@@ -126,63 +137,61 @@ def payable_bonus_amounts(calculation: DataFrame, bonus: DataFrame, bonus_condit
 def calculation_figures(calculation: DataFrame) -> DataFrame:
     """Calculation ids with the official figures read from the JSON state.
 
-    Columns ``calc_id, period_enrollment_id, condition_id, bonus_id, c_gmv,
-    c_oh, c_ph, c_ar``; the state text itself is dropped.
+    Columns ``calc_id, period_enrollment_id, condition_id, bonus_id, calculated_at,
+    c_gmv, c_oh, c_ph, c_ar``; the state text itself is dropped.
     """
-    ids = ["calc_id", "period_enrollment_id", "condition_id", "bonus_id"]
+    ids = ["calc_id", "period_enrollment_id", "condition_id", "bonus_id", "calculated_at"]
     calc = calculation.select(
         F.col("id").alias("calc_id"),
         "period_enrollment_id",
         "condition_id",
         "bonus_id",
+        "calculated_at",
         "calculation_state",
         J.trip_price_total(F.col("calculation_state")).alias("c_gmv"),
     )
     return J.with_top_level_numbers(calc, "calculation_state", STATE_FIELDS, keep=[*ids, "c_gmv"])
 
 
-def campaign_conditions(
-    enrollments: DataFrame,
-    car: DataFrame,
-    calculation: DataFrame,
-    bonus: DataFrame,
-    bonus_condition: DataFrame,
-    time_zone: str = "Europe/Madrid",
+def calculated_figures(
+    enrollments: DataFrame, calculation: DataFrame, bonus: DataFrame, bonus_condition: DataFrame, time_zone: str = "Europe/Madrid"
 ) -> DataFrame:
-    """Collapses repeated calculations to one row per ``ym, id, wk, condition_id``.
-
-    Each figure's maximum is taken separately, so repeating a calculation row
-    changes nothing. ``enrollments`` comes from ``branding_enrollments``.
+    """Payout and official figures of each calculation of ``enrollments``, with its car, period date and condition.
 
     The JSON state is read into its four figures in the scan's own stage,
     before any join, so the shuffles move ids and numbers, never the state
     text, which is most of the table's bytes.
     """
     joined = enrollments.join(calculation_figures(calculation), F.col("period_enrollment_id") == F.col("id"))
-    joined = with_payout(joined, bonus, bonus_condition, row_id="calc_id")
-    enriched = joined.select(
+    return with_payout(joined, bonus, bonus_condition, row_id="calc_id").select(
         "ym",
         F.col("target_id").alias("id"),
         utc_to_local(F.col("start"), time_zone).cast("date").alias("wk"),
         "condition_id",
+        "calculated_at",
         "car_company",
-        "amt",
-        "pct",
-        "c_oh",
-        "c_ph",
-        "c_ar",
-        "c_gmv",
+        *MAXIMA,
     )
+
+
+def collapsed_conditions(calculated: DataFrame, car: DataFrame) -> DataFrame:
+    """Collapses repeated calculations to one row per ``ym, id, wk, condition_id``.
+
+    Each figure's maximum is taken separately, so repeating a calculation row
+    changes nothing. ``calculated`` comes from ``calculated_figures``.
+    """
     # Numeric maxima only, so the aggregation stays hash based; the plate is a
     # function of the car id and is attached to the (much smaller) result.
-    collapsed = enriched.groupBy("ym", "id", "wk", "condition_id").agg(
-        F.max("car_company").alias("c_cid"),
-        *[F.max(c).alias(c) for c in ("amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv")],
-    )
+    collapsed = calculated.groupBy("ym", "id", "wk", "condition_id").agg(F.max("car_company").alias("c_cid"), *[F.max(c).alias(c) for c in MAXIMA])
     plates = car.select(F.col("id").alias("car_id"), F.col("reg_number").alias("c_reg"))
-    return collapsed.join(plates, F.col("id") == F.col("car_id"), "left").select(
-        "ym", "id", "wk", "condition_id", "c_reg", "c_cid", "amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv"
-    )
+    return collapsed.join(plates, F.col("id") == F.col("car_id"), "left").select("ym", "id", "wk", "condition_id", "c_reg", "c_cid", *MAXIMA)
+
+
+def campaign_conditions(
+    enrollments: DataFrame, car: DataFrame, calculation: DataFrame, bonus: DataFrame, bonus_condition: DataFrame, time_zone: str = "Europe/Madrid"
+) -> DataFrame:
+    """Greatest figures per ``ym, id, wk, condition_id``. ``enrollments`` comes from ``branding_enrollments``."""
+    return collapsed_conditions(calculated_figures(enrollments, calculation, bonus, bonus_condition, time_zone), car)
 
 
 def _exact_sum(col: str, scale: int) -> F.Column:

@@ -31,10 +31,15 @@ def peak_minutes() -> F.Column:
     return F.when(F.col("is_peak"), F.col("online")).otherwise(F.lit(0))
 
 
-def rostered_hours(hourly: DataFrame, fleets: DataFrame, lo: dt.date, hi: dt.date, with_car: bool, schedule) -> DataFrame:
-    """Rostered hourly rows from ``lo`` 00:00 up to, not including, the day after ``hi``."""
+def hours_between(hourly: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Hourly rows from ``lo`` 00:00 up to, not including, the day after ``hi``."""
     ts = F.col("created_hour_local")
-    facts = hourly.filter((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    return hourly.filter((ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi + dt.timedelta(days=1)).cast("timestamp_ntz")))
+
+
+def rostered_hours(hourly: DataFrame, fleets: DataFrame, lo: dt.date, hi: dt.date, with_car: bool, schedule) -> DataFrame:
+    """Rostered hourly rows dated ``lo..hi``, with their peak flag."""
+    facts = hours_between(hourly, lo, hi)
     if with_car:
         facts = facts.filter(F.col("driver_car_id") > 0)
     return peak_hour_flags(in_roster(facts, fleets), schedule)
@@ -48,9 +53,8 @@ def car_weeks_peak_minutes(hourly: DataFrame, fleets: DataFrame, bounds, schedul
     ).agg(F.sum(peak_minutes()).alias("peak_min"))
 
 
-def car_week_peak(hourly: DataFrame, fleets: DataFrame, report_weeks: DataFrame, bounds, schedule=PEAK_SCHEDULE) -> DataFrame:
-    """Peak online hours per car and week, for each month's closed and look-back weeks."""
-    weekly = car_weeks_peak_minutes(hourly, fleets, bounds, schedule)
+def peak_week_figures(weekly: DataFrame, report_weeks: DataFrame) -> DataFrame:
+    """Peak online hours per car and week, for each month's closed and look-back weeks, from minutes per ``id, wk``."""
     return weekly.join(F.broadcast(report_weeks.select("ym", "wk")), "wk").select(
         "ym", "id", "wk", hours(F.col("peak_min")).alias("peak")
     )
@@ -62,6 +66,11 @@ def driver_month_peak(hourly: DataFrame, fleets: DataFrame, months: DataFrame, b
     monthly = facts.groupBy(
         F.col("driver_id").alias("id"), month_start(F.col("created_hour_local").cast("date")).alias("month_s")
     ).agg(F.sum(peak_minutes()).alias("peak_min"))
+    return peak_month_figures(monthly, months)
+
+
+def peak_month_figures(monthly: DataFrame, months: DataFrame) -> DataFrame:
+    """``driver_month_peak`` from unrounded peak minutes per ``id, month_s``."""
     return monthly.join(F.broadcast(months.select("ym", "month_s")), "month_s").select(
         "ym", "id", hours(F.col("peak_min")).alias("peak")
     )

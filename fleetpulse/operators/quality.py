@@ -210,10 +210,14 @@ def enrollment_start_audit(enrollment: DataFrame, campaign: DataFrame, car: Data
 def calculation_json_audit(calculation: DataFrame) -> DataFrame:
     """Calculation states that are missing, empty, invalid or carry figures in unexpected form."""
     state = F.col("calculation_state")
-    doc = J.parse(state)
+    # The variant tells a number from a quoted one, but exists only without repeated keys.
+    doc, variant = J.document(state, "online_hours: string, online_hours_during_peak_hours: string"), F.try_parse_json(state)
 
     def kind_of(path: str) -> F.Column:
-        return F.schema_of_variant(F.try_variant_get(doc, path, "variant"))
+        return F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+
+    def missing(key: str) -> F.Column:
+        return F.when(variant.isNotNull(), F.try_variant_get(variant, f"$.{key}", "variant").isNull()).otherwise(doc[key].isNull())
 
     quoted = F.lit(False)
     for key in ("online_hours", "online_hours_during_peak_hours", "acceptance_rate"):
@@ -222,9 +226,9 @@ def calculation_json_audit(calculation: DataFrame) -> DataFrame:
     kind = (
         F.when(state.isNull(), "null")
         .when(doc.isNull(), "invalid")
-        .when(F.try_variant_get(doc, "$.online_hours", "variant").isNull(), "empty")
+        .when(missing("online_hours"), "empty")
         .when(quoted, "quoted_number")
-        .when(F.try_variant_get(doc, "$.online_hours_during_peak_hours", "variant").isNull(), "missing_peak")
+        .when(missing("online_hours_during_peak_hours"), "missing_peak")
         .when(odd_price, "odd_price")
     )
     return calculation.select("id", "period_enrollment_id", kind.alias("kind"), F.length(state).cast("int").alias("length")).filter(

@@ -18,6 +18,7 @@ from fleetpulse.config import ReportConfig
 from fleetpulse.functions.measures import hours
 from fleetpulse.operators import activity as A
 from fleetpulse.operators import agreement as G
+from fleetpulse.operators import base as B
 from fleetpulse.operators import campaigns as C
 from fleetpulse.operators import peak as P
 from fleetpulse.operators.calendar import Calendar, report_calendar
@@ -32,12 +33,17 @@ def config_for(as_of: dt.date | str | None = None, **overrides) -> ReportConfig:
 
 
 class ReportContext:
-    """Tables and shared datasets of one report run."""
+    """Tables and shared datasets of one report run.
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, tables: Tables | None = None):
+    With ``base`` (see ``operators.base``) the activity datasets are read from its sums,
+    and neither activity table is scanned.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: ReportConfig | None = None, tables: Tables | None = None, base: DataFrame | None = None):
         self.spark = spark
         self.cfg = cfg or ReportConfig()
         self.t = tables or Tables(spark, data_dir)
+        self.base = base
 
     # --- roster and calendar -------------------------------------------------
 
@@ -70,30 +76,48 @@ class ReportContext:
 
     # --- activity ------------------------------------------------------------
 
+    @cached_property
+    def base_sums(self) -> B.BaseSums | None:
+        return B.BaseSums(self.base, self.fleets) if self.base is not None else None
+
     @cached_property
     def car_company_weeks(self) -> DataFrame:
+        if self.base_sums:
+            return self.base_sums.car_weeks()
         return A.car_company_weeks(self.t.activity, self.fleets, self.bounds)
 
     def car_week_activity(self) -> DataFrame:
-        return A.car_week_activity(self.t.activity, self.t.car, self.fleets, self.calendar.report_weeks, self.bounds)
+        return A.car_week_figures(self.car_company_weeks, self.t.car, self.calendar.report_weeks)
+
+    @cached_property
+    def peak_weeks(self) -> DataFrame:
+        if self.base_sums:
+            return self.base_sums.car_peak_weeks()
+        return P.car_weeks_peak_minutes(self.t.activity_hourly, self.fleets, self.bounds, self.cfg.peak_schedule)
 
     def car_week_peak(self) -> DataFrame:
-        return P.car_week_peak(
-            self.t.activity_hourly, self.fleets, self.calendar.report_weeks, self.bounds, self.cfg.peak_schedule
-        )
+        return P.peak_week_figures(self.peak_weeks, self.calendar.report_weeks)
 
     def car_month_activity(self) -> DataFrame:
+        if self.base_sums:
+            return A.car_month_figures(self.base_sums.car_months(), self.t.car, self.calendar.months)
         return A.car_month_activity(self.t.activity, self.t.car, self.fleets, self.calendar.months, self.bounds)
 
     def driver_month_activity(self) -> DataFrame:
+        if self.base_sums:
+            return A.driver_month_figures(self.base_sums.driver_months(), self.t.driver, self.calendar.months)
         return A.driver_month_activity(self.t.activity, self.t.driver, self.fleets, self.calendar.months, self.bounds)
 
     def driver_month_peak(self) -> DataFrame:
+        if self.base_sums:
+            return P.peak_month_figures(self.base_sums.driver_peak_months(), self.calendar.months)
         return P.driver_month_peak(
             self.t.activity_hourly, self.fleets, self.calendar.months, self.bounds, self.cfg.peak_schedule
         )
 
     def previous_month_totals(self) -> DataFrame:
+        if self.base_sums:
+            return A.month_totals(self.base_sums.months_by_car(), self.calendar.months)
         return A.previous_month_totals(self.t.activity, self.fleets, self.calendar.months, self.bounds)
 
     # --- campaigns -----------------------------------------------------------
@@ -118,11 +142,13 @@ class ReportContext:
     def bonus_condition(self) -> DataFrame:
         return self.t.bonus_condition
 
+    @property
+    def calculated_figures(self) -> DataFrame:
+        return C.calculated_figures(self.branding_enrollments, self.t.calculation, self.t.bonus, self.bonus_condition, self.cfg.time_zone)
+
     @cached_property
     def campaign_conditions(self) -> DataFrame:
-        return C.campaign_conditions(
-            self.branding_enrollments, self.t.car, self.t.calculation, self.t.bonus, self.bonus_condition, self.cfg.time_zone
-        )
+        return C.collapsed_conditions(self.calculated_figures, self.t.car)
 
     def campaign_car_week(self) -> DataFrame:
         return C.campaign_car_week(self.campaign_conditions, self.t.car)
@@ -132,16 +158,18 @@ class ReportContext:
     def closed_keys(self) -> DataFrame:
         return F.broadcast(self.calendar.closed_weeks.select("ym", "wk"))
 
-    def official_metrics(self) -> DataFrame:
+    def sourced_metrics(self) -> DataFrame:
         closed = self.closed_keys()
         activity_weeks = G.merge_car_companies(self.car_company_weeks, self.calendar.closed_weeks)
         peak_weeks = (
-            P.car_weeks_peak_minutes(self.t.activity_hourly, self.fleets, self.bounds, self.cfg.peak_schedule)
-            .join(closed, "wk")
+            self.peak_weeks.join(closed, "wk")
             .select("ym", "id", "wk", hours(F.col("peak_min")).alias("peak"))
         )
         campaign_weeks = self.campaign_car_week().join(closed, ["ym", "wk"], "left_semi")
-        return G.official_metrics(activity_weeks, peak_weeks, campaign_weeks)
+        return G.sourced_metrics(activity_weeks, peak_weeks, campaign_weeks)
+
+    def official_metrics(self) -> DataFrame:
+        return G.official_metrics(self.sourced_metrics())
 
     def agreement_scorecard(self) -> DataFrame:
         return G.agreement_scorecard(self.official_metrics(), self.cfg.tiers, self.cfg.allowed_branding_pct)

@@ -22,6 +22,7 @@ from fleetpulse.operators.roster import in_roster, roster_diff
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.session import new_run_dir
 from fleetpulse.sources import parts
+from fleetpulse.sources.keyed import KeyedTable, latest, sums
 from fleetpulse.sources.tables import Tables
 
 # --- validation ---------------------------------------------------------------
@@ -116,22 +117,26 @@ def car_week_totals(activity: DataFrame, fleets: DataFrame) -> DataFrame:
     )
 
 
+def _with_updated(table: KeyedTable, batch: str) -> DataFrame:
+    """The rows of ``table`` and whether each key was in ``batch``."""
+    touched = table.batch_keys(batch).withColumn("updated", F.lit(True))
+    return table.read().join(touched, table.keys, "left").withColumn("updated", F.coalesce("updated", F.lit(False)))
+
+
+def car_week_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, ["id", "cid", "wk"])
+
+
 def merge_car_week_totals(spark: SparkSession, batch: DataFrame, fleets: DataFrame, table_dir: str, batch_id: str) -> bool:
     """Merges one batch of activity rows into stored weekly car totals (no-op when already merged)."""
-    return parts.write_part(spark, car_week_totals(batch, fleets), table_dir, batch_id)
+    return car_week_table(spark, table_dir).merge(car_week_totals(batch, fleets), sums("online_min", "busy_min", "gmv", "rides"), batch_id)
 
 
 def read_car_week_totals(spark: SparkSession, table_dir: str, last_batch: str) -> DataFrame:
     """Stored totals per key, with ``updated`` for keys that received ``last_batch``."""
-    p = parts.read_parts(spark, table_dir)
-    out = p.groupBy("id", "cid", F.col("wk").cast("date").alias("wk")).agg(
-        F.sum("online_min").alias("online_min"),
-        F.sum("busy_min").alias("busy_min"),
-        F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
-        F.sum("rides").alias("rides"),
-        F.max(F.col("part") == last_batch).alias("updated"),
+    return _with_updated(car_week_table(spark, table_dir), last_batch).select(
+        "id", "cid", "wk", "online_min", "busy_min", F.col("gmv").cast("decimal(28,2)").alias("gmv"), "rides", "updated"
     )
-    return out
 
 
 def car_week_hour_totals(hourly: DataFrame, schedule=None) -> DataFrame:
@@ -148,17 +153,11 @@ def car_week_hour_totals(hourly: DataFrame, schedule=None) -> DataFrame:
 
 
 def merge_car_week_hours(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str) -> bool:
-    return parts.write_part(spark, car_week_hour_totals(batch), table_dir, batch_id)
+    return KeyedTable(spark, table_dir, ["id", "wk"]).merge(car_week_hour_totals(batch), sums("online_min", "peak_min", "rows"), batch_id)
 
 
 def read_car_week_hours(spark: SparkSession, table_dir: str, last_batch: str) -> DataFrame:
-    p = parts.read_parts(spark, table_dir)
-    return p.groupBy("id", F.col("wk").cast("date").alias("wk")).agg(
-        F.sum("online_min").alias("online_min"),
-        F.sum("peak_min").alias("peak_min"),
-        F.sum("rows").alias("rows"),
-        F.max(F.col("part") == last_batch).alias("updated"),
-    )
+    return _with_updated(KeyedTable(spark, table_dir, ["id", "wk"]), last_batch).select("id", "wk", "online_min", "peak_min", "rows", "updated")
 
 
 def latest_calculations(calculation: DataFrame) -> DataFrame:
@@ -168,21 +167,21 @@ def latest_calculations(calculation: DataFrame) -> DataFrame:
     ).select("period_enrollment_id", "condition_id", "r.*")
 
 
+def calculation_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    return KeyedTable(spark, table_dir, ["period_enrollment_id", "condition_id"])
+
+
 def merge_calculations(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: str) -> bool:
     """Merges a batch of calculations into the current-state table (no-op when already merged)."""
-    return parts.write_part(spark, latest_calculations(batch), table_dir, batch_id)
+    rows = latest_calculations(batch).withColumn("source", F.lit(batch_id))
+    return calculation_table(spark, table_dir).merge(rows, latest("calculated_at", "id"), batch_id)
 
 
 def read_calculation_state(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current state per pair: the latest row over all merged batches, with the batch it came from."""
-    p = parts.read_parts(spark, table_dir)
-    winner = p.groupBy("period_enrollment_id", "condition_id").agg(
-        F.max_by(
-            F.struct("id", "calculated_at", "bonus_id", "calculation_state", F.col("part").alias("source")),
-            F.struct("calculated_at", "id"),
-        ).alias("r")
+    """Current state per pair: its latest calculation, with the batch it came from."""
+    return calculation_table(spark, table_dir).read().select(
+        "period_enrollment_id", "condition_id", "id", "calculated_at", "bonus_id", "calculation_state", "source"
     )
-    return winner.select("period_enrollment_id", "condition_id", "r.*")
 
 
 # --- restatement --------------------------------------------------------------

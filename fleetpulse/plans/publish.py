@@ -2,8 +2,9 @@
 
 ``weekly_report_refresh`` reproduces a full run: roster, calendar, the seven
 monthly datasets for every month with a closed week, the freshness gate, and
-a new snapshot version written only when the gate is ready. Exports (JSON
-rows, row caps) and the comparison of two reports build on the same datasets.
+a new snapshot version written only when the gate is ready. The activity tables are
+read once per job, into the sums that all activity datasets share. Exports and the
+comparison of two reports build on the same datasets.
 """
 
 from __future__ import annotations
@@ -15,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.operators import activity as A
+from fleetpulse.operators import peak as P
+from fleetpulse.operators.base import report_base
+from fleetpulse.operators.roster import in_roster
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.plans.report import readiness
-from fleetpulse.session import new_run_dir
+from fleetpulse.session import new_run_dir, stored
 from fleetpulse.sources import snapshots as S
 
 DATASETS = ("fleets", "cw", "pk", "camp", "cm", "dm", "dp", "pa")
@@ -32,6 +37,13 @@ def is_ready(ctx: ReportContext) -> bool:
     return bool(readiness(ctx).collect()[0]["ready"])
 
 
+def with_base(ctx: ReportContext) -> ReportContext:
+    """The same report, with the sums of its activity rows stored: one scan of each activity table serves all datasets."""
+    daily = A.rostered_activity(ctx.t.activity, ctx.fleets, *ctx.bounds, with_car=False)
+    hourly = P.hours_between(in_roster(ctx.t.activity_hourly, ctx.fleets), *ctx.bounds)
+    return ReportContext(ctx.spark, ctx.t.data_dir, ctx.cfg, ctx.t, stored(report_base(daily, hourly, ctx.cfg.peak_schedule), "report_base"))
+
+
 def publish(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> DataFrame:
     """Gate, then write all datasets as one new snapshot version under ``out_dir``.
 
@@ -43,7 +55,7 @@ def publish(spark: SparkSession, data_dir: str, out_dir: str, as_of=None) -> Dat
     ctx.require_roster_and_weeks()
     if not is_ready(ctx):
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    version = S.write_snapshot(spark, ctx.datasets(), out_dir, ctx.cfg.as_of)
+    version = S.write_snapshot(spark, with_base(ctx).datasets(), out_dir, ctx.cfg.as_of)
     return S.snapshot_counts(spark, out_dir, version)
 
 
@@ -69,15 +81,17 @@ def report_history_backfill(
 
     One snapshot version per ready Monday. A Monday that already has a
     committed version under ``out_dir`` is not rebuilt, so a stopped backfill
-    resumes at the first Monday without a finished snapshot.
+    resumes at the first Monday without a finished snapshot. The activity tables are
+    read once, whatever the number of Mondays.
     """
     out_dir = out_dir or new_run_dir(spark, "report_history")
+    last_report = with_base(ReportContext(spark, data_dir, config_for(last)))  # its bounds hold those of all others
     mondays = [first + dt.timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
 
     def one(monday: dt.date) -> DataFrame:
         version = S.latest_version(spark, out_dir, monday)
         if version is None:
-            ctx = ReportContext(spark, data_dir, config_for(monday))
+            ctx = ReportContext(spark, data_dir, config_for(monday), last_report.t, last_report.base)
             ctx.require_roster_and_weeks()
             if is_ready(ctx):
                 version = S.write_snapshot(spark, ctx.datasets(), out_dir, monday)

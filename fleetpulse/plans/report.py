@@ -7,10 +7,13 @@ configured report date.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.config import ReportConfig
+from fleetpulse.functions.dates import utc_to_local
 from fleetpulse.operators import activity as A
 from fleetpulse.operators import campaigns as C
 from fleetpulse.operators import peak as P
@@ -140,16 +143,21 @@ def freshness_gate(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return readiness(ctx)
 
 
-def readiness(ctx: ReportContext, cw: DataFrame | None = None, camp: DataFrame | None = None) -> DataFrame:
-    """The freshness gate over given (or freshly built) weekly datasets."""
+def readiness(ctx: ReportContext) -> DataFrame:
+    """The freshness gate. It reads the latest closed week alone and stops at the first row of each kind.
+
+    A car's campaign figures exist for a week as soon as one of its branding enrollments
+    that start on that Monday has a calculation, whatever its state says.
+    """
     last = F.broadcast(latest_closed_week(ctx.calendar.closed_weeks))
-    cw = cw if cw is not None else ctx.car_week_activity()
-    camp = camp if camp is not None else ctx.campaign_car_week()
-    # Each flag is an uncorrelated EXISTS subquery: Spark stops at the first
-    # matching row instead of counting the week.
-    ok_a = cw.join(last, ["ym", "wk"], "left_semi").exists()
-    ok_c = camp.join(last, ["ym", "wk"], "left_semi").exists()
-    return last.select("ym", "wk", ok_a.alias("ok_activity"), ok_c.alias("ok_campaign")).withColumn(
+    monday = ctx.cfg.latest_closed_monday()
+    if ctx.base_sums:
+        driven = ctx.base_sums.daily.filter((F.col("wk") == F.lit(monday)) & (F.col("driver_car_id") > 0))
+    else:
+        driven = A.rostered_activity(ctx.t.activity, ctx.fleets, monday, monday + dt.timedelta(days=6), with_car=True)
+    started = utc_to_local(F.col("start"), ctx.cfg.time_zone).cast("date") == F.lit(monday)
+    calculated = ctx.branding_enrollments.filter(started).join(ctx.t.calculation.select("period_enrollment_id"), F.col("id") == F.col("period_enrollment_id"), "left_semi")
+    return last.select("ym", "wk", driven.exists().alias("ok_activity"), calculated.exists().alias("ok_campaign")).withColumn(
         "ready", F.col("ok_activity") & F.col("ok_campaign")
     )
 

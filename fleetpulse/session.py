@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "fleetpulse", shuffle_partitions: int | None = None) -> SparkSession:
@@ -39,3 +39,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return os.path.join(shared_dir(spark), "fleetpulse", job, uuid.uuid4().hex)
+
+
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written once to a fresh folder of ``job`` and read back, so that several uses compute them once."""
+    path = new_run_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -2,9 +2,9 @@
 
 Layout under a snapshot root::
 
-    data/<version>/<dataset>/ym=.../part-*.parquet   monthly datasets, partitioned by month
-    data/<version>/fleets/part-*.parquet             the roster, unpartitioned
-    manifests/<version>/part-*.json                  one row per dataset: name, path
+    data/<version>/<attempt>/<dataset>/ym=.../part-*.parquet   monthly datasets, partitioned by month
+    data/<version>/<attempt>/fleets/part-*.parquet             the roster, unpartitioned
+    manifests/<version>/part-*.json                            one row per dataset: name, path
 
 A version becomes visible only when its manifest is committed, and the
 manifest is written after every dataset. Each dataset and the manifest are
@@ -19,11 +19,12 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetpulse.sources.keyed import rows_or_none
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -42,10 +43,14 @@ def new_version(as_of: dt.date) -> str:
     return f"{as_of.isoformat()}_{stamp}_{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(spark: SparkSession, datasets: dict[str, DataFrame], root: str, as_of: dt.date) -> str:
-    """Writes every dataset to a new version folder, then its manifest; returns the version."""
-    version = new_version(as_of)
-    base = os.path.join(root, "data", version)
+def write_snapshot(spark: SparkSession, datasets: dict[str, DataFrame], root: str, as_of: dt.date, version: str | None = None) -> str:
+    """Writes every dataset to a new version folder, then its manifest; returns the version.
+
+    A run that names its ``version`` can tell after a stop whether it was committed. What
+    an earlier attempt left of it is not read.
+    """
+    version = version or new_version(as_of)
+    base = os.path.join(root, "data", version, uuid.uuid4().hex[:8])
     entries = []
     for name, df in datasets.items():
         path = os.path.join(base, name)
@@ -63,10 +68,7 @@ def write_snapshot(spark: SparkSession, datasets: dict[str, DataFrame], root: st
 
 def manifests(spark: SparkSession, root: str) -> DataFrame:
     """Committed manifest rows of all versions (empty when none)."""
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).json(os.path.join(root, "manifests", "*"))
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return rows_or_none(spark, os.path.join(root, "manifests", "*"), MANIFEST_SCHEMA)
 
 
 def latest_version(spark: SparkSession, root: str, as_of: dt.date | None = None) -> str | None:

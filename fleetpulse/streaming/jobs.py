@@ -9,9 +9,9 @@ the size of the result table) and lives in the RocksDB state store on
 executor disk.
 
 Each micro-batch emits the current value of the keys it changed (``update``
-mode). ``foreachBatch`` writes them as that epoch's part of the result table
-(``sources.parts``): a replayed epoch rewrites only its own part, and the
-current row of a key is the one of its latest epoch — an upsert by key.
+mode). ``foreachBatch`` merges them into the result table by key
+(``sources.keyed``), which skips an epoch that it already holds, so a replay
+changes nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from fleetpulse.functions.measures import hours, online_minutes
 from fleetpulse.functions.peak import is_peak
 from fleetpulse.operators.campaigns import calculation_figures, campaign_car_week, with_payout
 from fleetpulse.operators.roster import in_roster
-from fleetpulse.sources import parts
+from fleetpulse.sources.keyed import KeyedTable, latest
 from fleetpulse.sources.schemas import ACTIVITY, ACTIVITY_HOURLY, CALCULATION
 
 MICROS_PER_DAY = 86_400_000_000
@@ -38,11 +38,12 @@ def read_landing(spark: SparkSession, path: str, schema, files_per_batch: int |
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def upsert_epochs(table_dir: str):
-    """``foreachBatch`` function writing each epoch's updated keys as one part."""
+def upsert_epochs(table_dir: str, keys: list[str]):
+    """``foreachBatch`` function that replaces the rows of each epoch's keys."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parts.write_part(batch.sparkSession, batch, table_dir, f"{epoch_id:012d}")
+        table = KeyedTable(batch.sparkSession, table_dir, keys)
+        table.merge(batch.withColumn("epoch", F.lit(epoch_id).cast("long")), latest("epoch"), f"{epoch_id:012d}")
 
     return write
 
@@ -63,19 +64,18 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_STATE_PROVIDER)
 
 
-def _start(agg: DataFrame, checkpoint_dir: str, table_dir: str, once: bool) -> StreamingQuery:
+def _start(agg: DataFrame, keys: list[str], checkpoint_dir: str, table_dir: str, once: bool) -> StreamingQuery:
     use_disk_state(agg.sparkSession)
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert_epochs(table_dir))
+    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert_epochs(table_dir, keys))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_rows(spark: SparkSession, table_dir: str, keys: list[str]) -> DataFrame:
-    """The latest row per key over all epochs written so far."""
-    p = parts.read_parts(spark, table_dir)
-    values = [c for c in p.columns if c not in keys and c != "part"]
-    latest = p.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("part").cast("long")).alias("r"))
-    return latest.select(*keys, "r.*")
+    return KeyedTable(spark, table_dir, keys).read().drop("epoch")
+
+
+CAR_WEEKS, PEAK_WEEKS, LANDED_DATES, CONDITIONS = ["id", "cid", "wk"], ["id", "wk"], ["tbl", "created"], ["id", "wk", "condition_id"]
 
 
 # --- weekly car totals from daily activity -------------------------------------
@@ -97,13 +97,13 @@ def car_week_activity_stream(
         F.count("*").alias("rows"),
         F.max("loaded_at").alias("last_loaded"),
     )
-    return _start(agg, checkpoint_dir, table_dir, once)
+    return _start(agg, CAR_WEEKS, checkpoint_dir, table_dir, once)
 
 
 def car_week_activity_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    cur = current_rows(spark, table_dir, ["id", "cid", "wk"])
+    cur = current_rows(spark, table_dir, CAR_WEEKS)
     return cur.select(
-        "id", "cid", F.col("wk").cast("date").alias("wk"),
+        "id", "cid", "wk",
         hours(F.col("online_min")).alias("oh"), hours(F.col("busy_min")).alias("busy"),
         F.col("gmv").cast("decimal(28,2)").alias("gmv"), "rides", "rows", "last_loaded",
     )
@@ -123,13 +123,13 @@ def hourly_peak_stream(
         F.sum(F.when(is_peak(F.col("created_hour_local"), schedule), online)).alias("peak_min"),
         F.count("*").alias("rows"),
     )
-    return _start(agg, checkpoint_dir, table_dir, once)
+    return _start(agg, PEAK_WEEKS, checkpoint_dir, table_dir, once)
 
 
 def hourly_peak_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    cur = current_rows(spark, table_dir, ["id", "wk"])
+    cur = current_rows(spark, table_dir, PEAK_WEEKS)
     return cur.select(
-        "id", F.col("wk").cast("date").alias("wk"), hours(F.col("online_min")).alias("online"),
+        "id", "wk", hours(F.col("online_min")).alias("online"),
         F.coalesce(hours(F.col("peak_min")), F.lit(0.0)).alias("peak"), "rows",
     )
 
@@ -154,12 +154,12 @@ def freshness_monitor_stream(
         F.max("loaded_at").alias("last_loaded"),
         F.count_if(late).alias("late_rows"),
     )
-    return _start(agg, checkpoint_dir, table_dir, once)
+    return _start(agg, LANDED_DATES, checkpoint_dir, table_dir, once)
 
 
 def freshness_monitor_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    cur = current_rows(spark, table_dir, ["tbl", "created"])
-    return cur.select("tbl", F.col("created").cast("date").alias("created"), "rows", "first_loaded", "last_loaded", "late_rows")
+    cur = current_rows(spark, table_dir, LANDED_DATES)
+    return cur.select("tbl", "created", "rows", "first_loaded", "last_loaded", "late_rows")
 
 
 # --- branding campaign figures from calculations --------------------------------
@@ -193,9 +193,9 @@ def campaign_condition_stream(
         F.max("car_company").alias("c_cid"),
         *[F.max(c).alias(c) for c in ("amt", "pct", "c_oh", "c_ph", "c_ar", "c_gmv")],
     )
-    return _start(agg, checkpoint_dir, table_dir, once)
+    return _start(agg, CONDITIONS, checkpoint_dir, table_dir, once)
 
 
 def campaign_car_week_result(spark: SparkSession, table_dir: str, car: DataFrame) -> DataFrame:
-    cond = current_rows(spark, table_dir, ["id", "wk", "condition_id"]).withColumn("wk", F.col("wk").cast("date"))
+    cond = current_rows(spark, table_dir, CONDITIONS)
     return campaign_car_week(cond, car, keys=("id", "wk"))

@@ -199,3 +199,15 @@ def test_month_totals_keep_null_months(spark):
         (r["ym"] or "", r["k"], r["total"]) for r in with_month_totals(df, {"v": "total"}).collect()
     )
     assert got == [("", 1, 6), ("", 2, 6), ("2026-01", 1, 3), ("2026-01", 2, 3), ("2026-02", 1, 5)]
+
+
+def test_numbers_are_read_from_whole_valid_documents_alone(spark):
+    texts = {
+        '{"a": 1}': 1.0, '{"a": "2.5"}': 2.5, ' {"a": -1e2, "b": [{"a": 7}]} ': -100.0, '{"a": 1, "a": 3}': 3.0,
+        '{"a": 1} junk': None, '{"a": 1}{"a": 2}': None, '{"a": 1}, {"a": 2}': None, '{"a": 1}]': None, '{"a": "NaN"}': None,
+        '{"a": "5d"}': None, '{"a": "Infinity"}': None, '{"a": true}': None, '{"a": {}}': None, '{"a": null}': None, '{"b": 1}': None,
+        '{"a": 1': None, '{"a": 1, "b": [': None, "": None, "5": None, "[]": None, None: None,
+    }
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
+    found = J.with_top_level_numbers(rows, "text", {"n": "a"}, keep=["id", "text"]).collect()
+    assert {r.text: r.n for r in found} == texts

@@ -4,7 +4,7 @@ Edges are moved rather than labels: each node's neighbours are linked to the lea
 node among them, first the greater neighbours, then the lesser ones ("large star"
 and "small star"). Every round halves the way to the least node at least, so a long
 chain needs about log(n) rounds, and all ends as stars around least nodes. Each
-round's edges are checkpointed to the session's checkpoint folder, which cuts the
+round's edges are written to the cluster's shared folder and read back, which cuts the
 lineage so that a lost executor recomputes one round, not the whole history.
 """
 
@@ -13,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetpulse.session import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``edges[a, b]``; a component is named by its least node.
 
     An edge from a node to itself makes that node appear. Edges with a null end are left out.
     """
-    edges = edges.filter("a IS NOT NULL AND b IS NOT NULL").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = edges.filter("a IS NOT NULL AND b IS NOT NULL").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = stored(edges, "components")
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     state = None
     while True:
@@ -28,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("_least").alias("b")).distinct()
         lesser = large.groupBy("a").agg(F.min("b").alias("_least"))
         small = large.join(lesser, "a").select(F.explode(F.array(F.struct("a", F.col("_least").alias("b")), F.struct(F.col("b").alias("a"), F.col("_least").alias("b")))).alias("_e"))
-        edges = small.select("_e.*").filter("a != b").distinct().checkpoint()
+        edges = stored(small.select("_e.*").filter("a != b").distinct(), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             break

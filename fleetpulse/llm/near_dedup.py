@@ -6,8 +6,8 @@ several orders, each starting with other values. Documents that share a prefix i
 order are in one region; a region with too many is told apart by a longer prefix, so
 the depth follows the data. Within a region each document is compared with those most
 like it, first with one, then with all that are still in other components. What a
-longer prefix has parted is first compared by some members of each component, which
-joins most of a large group; then every two members still in different components meet.
+longer prefix has parted meets again: first some members of each component, which
+joins most of a large group, then every two members still in different components.
 A pair is left out only when its marks prove that the sets differ too much. Links are
 confirmed on the full sets, and components of linked documents are near-duplicates.
 """
@@ -22,15 +22,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.llm.tables import corpus_table, stored
-from fleetpulse.llm.textarrays import chunks, code_points, lower_ascii, mix, span_hashes, words
+from fleetpulse.llm.textarrays import chunks, code_points, lower_ascii, mix, span_hashes, word_hashes, words
 from fleetpulse.operators.graph import connected_components
 
 #: Values of a signature. Order i of ORDERS starts at value i * LEAST_DEPTH.
 VALUES, ORDERS, LEAST_DEPTH = 64, 16, 4
 #: Prefix lengths tried for a region until it has at most REGION documents.
-DEPTHS, REGION = (4, 6, 8, 12, 16, 24, 32, 64), 256
+DEPTHS, REGION = (4, 8, 16, 64), 256
 #: Members of a component that stand for it when a crowded region is dealt out anew.
 STANDING = 64
+#: Bytes of text worked on at once.
+BATCH_BYTES = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -39,10 +41,10 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     Words are runs without white space, with A-Z in lower case. A text with fewer than
     ``size`` words has one shingle of all of them; without words it has none.
     """
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, BATCH_BYTES):
         points, bounds = code_points(chunk)
         starts, ends, of_text = words(points, bounds, (points != 32) & ((points < 9) | (points > 13)))
-        own = span_hashes(lower_ascii(points), starts, ends)
+        own = word_hashes(lower_ascii(points), starts, ends)
         joined = np.zeros(max(len(own), 1), np.uint64)
         for k in range(size):
             joined[: len(own) - k] = mix(joined[: len(own) - k] * np.uint64(31) + own[k:]) if k <= len(own) else 0
@@ -80,7 +82,7 @@ def sketch(text: Column, size: int) -> Column:
     @F.arrow_udf("n_shingles long, key_a long, key_b long, signature binary, marks binary")
     def sketched(texts: pa.Array) -> pa.Array:
         sizes, keys, signatures, marks = [], [], [], []
-        for chunk in chunks(texts):
+        for chunk in chunks(texts, BATCH_BYTES):
             sets = list(shingle_sets(chunk, size))
             full = [s for s in sets if len(s)]
             made = iter(_signatures(full)) if full else iter(())
@@ -106,16 +108,15 @@ def shingles(text: Column, size: int) -> Column:
 def regions(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``region, doc_id`` for every region with two documents or more, in all orders; and the same for regions that needed a longer prefix, before that."""
     width = 4 * LEAST_DEPTH
-    ordered = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(ORDERS - 1))).alias("_order"))
 
-    def region(depth: int) -> Column:
-        start = F.col("_order") * width + 1
+    def region(order: Column, depth: int) -> Column:
+        start = order * width + 1
         turned = F.concat(F.substring("signature", start, F.lit(4 * depth)), F.substring("signature", F.lit(1), F.greatest(start + 4 * depth - 4 * VALUES - 1, F.lit(0))))
-        return F.xxhash64("_order", F.lit(depth), turned)
+        return F.xxhash64(order, F.lit(depth), turned)
 
-    left, found = ordered, []
-    for depth in DEPTHS:
-        keyed = left.withColumn("region", region(depth))
+    orders = F.transform(F.sequence(F.lit(0), F.lit(ORDERS - 1)), lambda order: F.struct(order.alias("_order"), region(order, LEAST_DEPTH).alias("region")))
+    keyed, found = classes.select("doc_id", F.explode(orders).alias("_at")).select("doc_id", "_at.*"), []
+    for depth, deeper in zip(DEPTHS, [*DEPTHS[1:], None], strict=True):
         sizes = keyed.groupBy("region").agg(F.count("*").alias("_size")).filter("_size > 1")
         sized = stored(keyed.join(sizes, "region"), "near_dedup")
         found.append(sized.filter(F.col("_size") <= REGION).select("region", "doc_id"))
@@ -123,23 +124,22 @@ def regions(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
         crowded = left.select("region", "doc_id") if depth == LEAST_DEPTH else crowded
         if left.isEmpty():
             break
-        left_over = left.select(F.xxhash64("region", F.pmod(F.xxhash64("_order", "doc_id"), F.ceil(F.col("_size") / REGION))).alias("region"), "doc_id")
-        left = left.drop("region", "_size")
-    else:
-        # Equal signatures: every order deals the documents out anew, which links them across the parts.
-        found.append(left_over)
+        if deeper:  # only now are signatures read again, and only those of crowded regions
+            keyed = left.select("doc_id", "_order").join(classes.select("doc_id", "signature"), "doc_id").select("doc_id", "_order", region(F.col("_order"), deeper).alias("region"))
+        else:  # equal signatures: every order deals the documents out anew, which links them across the parts
+            found.append(left.select(F.xxhash64("region", F.pmod(F.xxhash64("_order", "doc_id"), F.ceil(F.col("_size") / REGION))).alias("region"), "doc_id"))
     result = found[0]
     for more in found[1:]:
         result = result.unionByName(more)
     return result, crowded
 
 
-def dealt_out(crowded: DataFrame, turn: int) -> DataFrame:
+def dealt_out(crowded: DataFrame) -> DataFrame:
     """New regions from crowded ones: about STANDING members of each component, in parts of about REGION documents.
 
-    ``crowded`` has region, doc_id and component. Another ``turn`` picks and deals otherwise.
+    ``crowded`` has region, doc_id and component.
     """
-    chance = F.xxhash64("region", "doc_id", F.lit(turn))
+    chance = F.xxhash64("region", "doc_id")
     sizes = crowded.groupBy("region", "component").agg(F.count("*").alias("_n"))
     standing = crowded.join(sizes, ["region", "component"]).filter(F.pmod(chance, F.ceil(F.col("_n") / STANDING)) == 0)
     parts = sizes.groupBy("region").agg(F.ceil(F.sum(F.least("_n", F.lit(STANDING))) / REGION).alias("_parts"), F.count("*").alias("_components")).filter("_components > 1")
@@ -244,6 +244,15 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("_common") >= percent * (F.col("_sizes") - F.col("_common"))).select("a", "b")
 
 
+def joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components[node, component]`` after ``links[a, b]`` between their nodes. Only the components that are linked meet again."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(components.select(F.col("node").alias(end), F.col("component").alias(f"_{end}")), end)
+    moved = connected_components(ends.select(F.col("_a").alias("a"), F.col("_b").alias("b"))).select(F.col("node").alias("component"), F.col("component").alias("_now"))
+    return components.join(moved, "component", "left").select("node", F.coalesce("_now", "component").alias("component"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by shingle sets with a Jaccard similarity of ``percent`` or more.
 
@@ -261,23 +270,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     texts = documents.select("doc_id", "text").join(involved, "doc_id", "left_semi")
     sets = stored(texts.select("doc_id", shingles(F.col("text"), shingle_words).alias("shingles")).dropDuplicates(["doc_id"]), "near_dedup")
     components = involved.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    alone = involved.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b"))
+    tested = None
     # One partner for each document joins most of a large group by few pairs; then none is left out that is still apart.
-    links = tested = None
-    some = [lambda known, turn=turn: dealt_out(known, turn) for turn in (1, 2)]
-    passes = [(near, None, 1), (crowded, some[0], 1), (crowded, some[1], 1), (near, None, None), (crowded, all_across, 1), (crowded, all_across, None)]
-    for members, dealt, partners in passes:
-        if members.isEmpty():
-            continue
-        known = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id")
-        candidates = _pairs(dealt(known) if dealt else known, classes, partners, percent)
+    for across, partners in ((dealt_out, 1), (all_across, 1), (all_across, None)):
+        known = near.unionByName(crowded.withColumn("crowded", F.lit(True)), allowMissingColumns=True).join(components.withColumnRenamed("node", "doc_id"), "doc_id")
+        members = known.filter("crowded IS NULL").drop("crowded").unionByName(across(known.filter("crowded").drop("crowded")))
+        candidates = _pairs(members, classes, partners, percent)
         fresh = stored(candidates if tested is None else candidates.join(tested, ["a", "b"], "left_anti"), "near_dedup")
         tested = fresh if tested is None else tested.unionByName(fresh)
         new = stored(linked(fresh, sets, percent), "near_dedup")
-        if new.isEmpty():
-            continue
-        links = new if links is None else links.unionByName(new)
-        components = stored(connected_components(links.unionByName(alone)), "near_dedup")
+        if not new.isEmpty():
+            components = stored(joined_components(components, new), "near_dedup")
     joined = classes.join(components, classes["doc_id"] == components["node"], "left").select(*key, F.coalesce("component", "doc_id").alias("component_id"))
     found = sketches.drop("signature", "marks").join(joined, key, "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Code points worked on at once; bounds a worker's memory. A longer text is worked on alone.
 CHUNK_CHARS = 1 << 20
@@ -148,6 +149,12 @@ def span_texts(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list
     return [text[s:e] for s, e in zip(starts.tolist(), ends.tolist(), strict=True)]
 
 
+def word_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each word, for which no two words with the same hash are known."""
+    codes, example = distinct_spans(points, starts, ends)
+    return np.array([xxhash.xxh3_64_intdigest(w) for w in span_texts(points, starts[example], ends[example])], np.uint64)[codes]
+
+
 class PieceMemo:
     """Integer lists per distinct text piece, kept between the batches of a Python worker.
 

@@ -4,8 +4,9 @@ Word n-grams of a paragraph go into a sparse logistic regression over licence
 families and an unknown class, which is trained here on cut and disturbed copies
 of licence notices and on ordinary paragraphs. A family counts when its
 probability passes the threshold that keeps ordinary paragraphs out, and when the
-paragraph also shares enough word pairs with a notice of that family. A long paragraph
-in which that finds nothing is read by overlapping windows of its words.
+paragraph also shares enough word pairs with a notice of that family, at least one of
+which no other family's notices have. A long paragraph in which that finds nothing is
+read by overlapping windows of its words.
 """
 
 from __future__ import annotations
@@ -93,12 +94,14 @@ ORDINARY = (
 SAMPLE_PARAGRAPHS = 2000
 #: Share of a paragraph's word pairs, or of a notice's, that the two must have in common.
 LEAST_SHARED = 0.5
+#: Fewer common word pairs than this, such as "it and" alone, confirm no notice.
+LEAST_PAIRS = 3
 #: Words of a window, for long notices and for short ones. Windows start a sixth of that apart.
 SPANS = (36, 24, 12, 6)
 
 
 class Model(NamedTuple):
-    """Weights of known n-grams by class, the least probability of a family, and each notice's word pairs."""
+    """Weights of known n-grams by class, the least probability of a family, each notice's word pairs, and which pairs a single family has."""
 
     keys: np.ndarray
     weights: np.ndarray
@@ -106,6 +109,7 @@ class Model(NamedTuple):
     pairs: np.ndarray
     notice_pairs: np.ndarray
     notice_family: np.ndarray
+    telling: np.ndarray
 
 
 def paragraph_grams(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -179,7 +183,9 @@ def train(ordinary: list[str], seed: int = 11, steps: int = 1200) -> Model:
     pairs = np.unique(hashes[own])
     table = np.zeros((len(notices), len(pairs)), bool)
     table[lines[own], np.searchsorted(pairs, hashes[own])] = True
-    return Model(keys, weights, least, pairs, table, np.array([i for _, i in notices]))
+    family = np.array([i for _, i in notices])
+    telling = sum(table[family == i].any(0).astype(int) for i in range(len(NOTICES))) == 1
+    return Model(keys, weights, least, pairs, table, family, telling)
 
 
 def _parts(hashes: np.ndarray, begin: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -244,7 +250,8 @@ def _found(chunk: pa.Array, model: Model, known: np.ndarray) -> Iterator[tuple[i
     hits: dict[int, list[tuple]] = {}
     for i in np.flatnonzero((best < len(NOTICES)) & (shares.max(1) >= model.least)).tolist():
         notices = model.notice_pairs[model.notice_family == best[i]]
-        common = notices[:, np.isin(model.pairs, hashes[row == i])].sum(1)
+        both = notices & np.isin(model.pairs, hashes[row == i])
+        common = both.sum(1) * ((both.sum(1) >= LEAST_PAIRS) & (both & model.telling).any(1))
         n_pairs = max(1, int(totals[i]) // 2)
         shared = float(max(common.max() / n_pairs, (common / notices.sum(1)).max()))
         if shared >= LEAST_SHARED:

@@ -67,6 +67,14 @@ def test_licences_are_told_apart_from_talk_about_them(spark):
     assert [[(p.start, p.family) for p in r.n] for r in rows] == [[(7, "MIT")], [(0, "Apache-2.0")], [], [], [], []]
 
 
+def test_short_lines_that_share_words_with_a_notice_are_no_licence(spark):
+    model = licenses.train(["Plain words about nothing at all.", "More of the same, and then some."])
+    texts = ["It and.", "Modify it.", "modify it and", "General public.", "Under the terms of the.", "You can.", "Source and binary.", "SPDX-License-Identifier: MIT", "Licensed under CC BY 4.0."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", licenses.license_paragraphs(F.col("text"), model).alias("n")).orderBy("id").collect()
+    assert [[p.family for p in r.n] for r in rows] == [[]] * 7 + [["MIT"], ["CC-BY"]]
+    assert spark.createDataFrame([], "text string").select(licenses.license_paragraphs(F.col("text"), model)).collect() == []
+
+
 def test_licences_within_a_long_line_are_found(spark):
     rng = random.Random(4)
     prose = lambda n: " ".join(rng.choice("the of a house river they walked and slowly in old with green morning was to market".split()) for _ in range(n))

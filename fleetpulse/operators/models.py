@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.dates import week_start
@@ -24,60 +24,57 @@ from fleetpulse.operators.roster import in_roster
 
 
 def fleet_gmv_forecast(activity: DataFrame, fleets: DataFrame, latest: dt.date, horizon: int = 4) -> DataFrame:
-    """Billings per rostered fleet for the next ``horizon`` weeks from a linear trend.
+    """Billings per rostered fleet for the ``horizon`` weeks after ``latest``, the latest closed one, from a linear trend.
 
-    The trend is fitted per fleet over all its weeks up to ``latest``, the latest closed
-    one, with ``regr_slope``/``regr_intercept``; the interval is ±1.96 times the fit's
-    residual RMSE. ``holdout_error`` is the relative error of the same fit,
-    made one week earlier, on the latest closed week.
+    The trend is fitted per fleet over all weeks from its first one to ``latest``; a week
+    without activity counts as 0. A fleet that never drove has one such week, and so a
+    forecast of 0. The interval is ±1.96 times the fit's residual RMSE. ``holdout_error`` is
+    the relative error of the same fit, made one week earlier, on the latest closed week;
+    null where there is no earlier week or no billings to compare with.
     """
-    weekly = (
+    billed = (
         in_roster(activity, fleets)
         .groupBy(F.col("company_id").alias("cid"), week_start(F.col("created_date_local")).alias("wk"))
         .agg(F.sum("gmv_eur").cast("double").alias("gmv"))
         .filter(F.col("wk") <= F.lit(latest))
-        .withColumn("x", (F.unix_date("wk") / 7).cast("double"))
     )
-    w = Window.partitionBy("cid").orderBy(F.desc("wk"))
-    aged = weekly.withColumn("age", F.row_number().over(w))
-
-    def fit(df: DataFrame, prefix: str) -> DataFrame:
-        return df.groupBy("cid").agg(
-            F.regr_slope("gmv", "x").alias(f"{prefix}slope"),
-            F.regr_intercept("gmv", "x").alias(f"{prefix}intercept"),
-            F.count("*").alias(f"{prefix}n"),
-            F.max("wk").alias(f"{prefix}last_wk"),
-        )
-
-    model = fit(aged, "")
-    earlier = fit(aged.filter(F.col("age") > 1), "e_")
-    newest = aged.filter(F.col("age") == 1).select("cid", F.col("x").alias("x_last"), F.col("gmv").alias("gmv_last"))
-    resid = aged.join(model, "cid").groupBy("cid").agg(
-        F.sqrt(F.avg(F.pow(F.col("gmv") - (F.col("intercept") + F.col("slope") * F.col("x")), 2))).alias("rmse")
+    # One map of weeks per fleet lets the gaps be filled without a second pass over the activity.
+    known = billed.groupBy("cid").agg(F.min("wk").alias("first"), F.map_from_entries(F.collect_list(F.struct("wk", "gmv"))).alias("billed"))
+    every_week = F.sequence(F.coalesce("first", F.lit(latest)), F.lit(latest), F.expr("INTERVAL 7 DAYS"))
+    rostered = fleets.select(F.col("company_id").alias("cid")).filter("cid IS NOT NULL").distinct()
+    weekly = rostered.join(known, "cid", "left").select("cid", "billed", F.explode(every_week).alias("wk"))
+    gmv = F.coalesce(F.try_element_at("billed", F.col("wk")), F.lit(0.0))
+    weekly = weekly.select("cid", gmv.alias("gmv"), (F.datediff("wk", F.lit(latest)) / 7).alias("x"))
+    before = F.when(F.col("x") < 0, F.col("gmv"))
+    fit = weekly.groupBy("cid").agg(
+        F.coalesce(F.regr_slope("gmv", "x"), F.lit(0.0)).alias("slope"),
+        F.coalesce(F.regr_intercept("gmv", "x"), F.avg("gmv")).alias("level"),
+        F.coalesce(F.regr_intercept(before, F.col("x")), F.avg(before)).alias("expected"),
+        F.max(F.when(F.col("x") == 0, F.col("gmv"))).alias("newest"),
+        F.regr_syy("gmv", "x").alias("syy"),
+        F.regr_sxy("gmv", "x").alias("sxy"),
+        F.count("*").alias("weeks_used"),
     )
-    check = earlier.join(newest, "cid").select(
+    rmse = F.sqrt(F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)) / F.col("weeks_used"))
+    ahead = fit.select("*", rmse.alias("rmse"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
+    forecast = F.col("level") + F.col("slope") * F.col("horizon")
+    return ahead.select(
         "cid",
-        (F.abs(F.col("e_intercept") + F.col("e_slope") * F.col("x_last") - F.col("gmv_last")) / F.abs(F.col("gmv_last"))).alias(
-            "holdout_error"
-        ),
-    )
-    out = model.join(resid, "cid").join(check, "cid", "left").select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")
-    )
-    wk = F.date_add("last_wk", F.col("horizon") * 7)
-    pred = F.coalesce(F.col("intercept") + F.col("slope") * (F.unix_date(wk) / 7), F.col("intercept"))
-    return out.select(
-        "cid",
-        wk.alias("wk"),
-        F.col("horizon").cast("int").alias("horizon"),
-        pred.alias("gmv_forecast"),
-        (pred - 1.96 * F.col("rmse")).alias("gmv_low"),
-        (pred + 1.96 * F.col("rmse")).alias("gmv_high"),
-        F.col("n").alias("weeks_used"),
-        "holdout_error",
+        F.date_add(F.lit(latest), F.col("horizon") * 7).alias("wk"),
+        "horizon",
+        forecast.alias("gmv_forecast"),
+        (forecast - 1.96 * F.col("rmse")).alias("gmv_low"),
+        (forecast + 1.96 * F.col("rmse")).alias("gmv_high"),
+        "weeks_used",
+        (F.abs(F.col("expected") - F.col("newest")) / F.nullif(F.abs("newest"), F.lit(0.0))).alias("holdout_error"),
     )
 
 
+def _week_before(column: str, w) -> Column:
+    """A figure of the calendar week before; 0 if the car has no row for that week."""
+    return F.coalesce(F.when(F.lag("wk").over(w) == F.date_sub("wk", 7), F.lag(column).over(w)), F.lit(0.0))
+
+
 def car_week_features(activity: DataFrame, hourly: DataFrame, fleets: DataFrame, peak_flag) -> DataFrame:
     """Weekly figures per rostered car with the previous week's hours and the car's age in weeks."""
     act = in_roster(activity.filter(F.col("driver_car_id") > 0), fleets)
@@ -96,7 +93,7 @@ def car_week_features(activity: DataFrame, hourly: DataFrame, fleets: DataFrame,
     feats = daily.join(peak, ["id", "wk"], "left").fillna({"ph": 0.0})
     return feats.select(
         "*",
-        F.coalesce(F.lag("oh").over(w), F.lit(0.0)).alias("prev_oh"),
+        _week_before("oh", w).alias("prev_oh"),
         (F.datediff("wk", F.first("wk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))) / 7).cast("double").alias("age"),
         F.lead("wk").over(w).alias("next_wk"),
     )
@@ -151,7 +148,7 @@ def next_week_tier_model(scorecard: DataFrame, latest: dt.date) -> DataFrame:
     w = Window.partitionBy("id").orderBy("wk")
     rows = rows.withColumn("tier_index", index).select(
         "id", "wk", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("oh", "ph", "ar", "gmv", "brand_pct")], "tier_index",
-        F.coalesce(F.lag("tier_index").over(w), F.lit(0.0)).alias("prev_tier_index"),
+        _week_before("tier_index", w).alias("prev_tier_index"),
         F.lead("tier_index").over(w).alias("label"),
         F.lead("wk").over(w).alias("next_wk"),
     )

@@ -15,6 +15,7 @@ from fleetpulse.operators import peak as P
 from fleetpulse.operators import quality as Q
 from fleetpulse.operators.campaigns import branding_campaigns
 from fleetpulse.plans.context import ReportContext, config_for
+from fleetpulse.session import stored
 from fleetpulse.sources.tables import Tables
 
 
@@ -230,7 +231,7 @@ def car_churn_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
     ctx = _ctx(spark, data_dir, as_of)
     feats = M.car_week_features(ctx.t.activity, ctx.t.activity_hourly, ctx.fleets, lambda ts: is_peak(ts, ctx.cfg.peak_schedule))
-    return M.car_churn_model(feats, ctx.cfg.latest_closed_monday())
+    return M.car_churn_model(stored(feats, "car_churn_model"), ctx.cfg.latest_closed_monday())
 
 
 def next_week_tier_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -238,4 +239,4 @@ def next_week_tier_model(spark: SparkSession, data_dir: str, as_of=None) -> Data
     from fleetpulse.operators import models as M
 
     ctx = _ctx(spark, data_dir, as_of)
-    return M.next_week_tier_model(ctx.agreement_scorecard(), ctx.cfg.latest_closed_monday())
+    return M.next_week_tier_model(stored(ctx.agreement_scorecard(), "next_week_tier_model"), ctx.cfg.latest_closed_monday())

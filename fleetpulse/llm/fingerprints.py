@@ -3,8 +3,9 @@
 Every run of GRAM words is hashed, and of each WINDOW consecutive hashes the least
 is kept, the rightmost one of equals. So two texts that share a passage of
 WINDOW + GRAM - 1 words share a hash, and its positions say where. Scripts without
-spaces count each character as a word. All of it is column expressions, whose cost
-grows with the text's length.
+spaces count each character as a word. So do unbroken runs of over LONGEST_WORD
+characters, such as encoded data, each character with the PIECE - 1 after it. All of it
+is column expressions, whose cost grows with the text's length.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 GRAM = 3
 #: A power of two.
 WINDOW = 8
+#: Characters of a word at most, and of the overlapping pieces that count as words in longer ones.
+LONGEST_WORD, PIECE = 64, 4
 #: Thai, Chinese and Japanese characters.
 UNSPACED = "[\u0e00-\u0e7f\u2e80-\u9fff]"
 #: A hash and its position share one long: 33 bits of hash, less a position of up to 31 bits.
@@ -22,6 +25,21 @@ POSITION_BITS = 31
 LAST_POSITION = (1 << POSITION_BITS) - 1
 
 
+def _word_hashes(own: Column) -> Column:
+    """A hash for each word, or for each character of the overlong ones."""
+
+    def pieces(characters: Column) -> Column:
+        return F.transform(characters, lambda first, i: F.xxhash64(first, *(F.get(characters, i + k) for k in range(1, PIECE))))
+
+    def parts(word: Column) -> Column:
+        # A lambda names the array of characters, so that it is made once and not for each character.
+        cut = F.element_at(F.transform(F.array(F.split(word, "")), pieces), 1)
+        return F.when(F.length(word) > LONGEST_WORD, cut).otherwise(F.array(F.xxhash64(word)))
+
+    overlong = F.exists(own, lambda word: F.length(word) > LONGEST_WORD)
+    return F.when(overlong, F.flatten(F.transform(own, parts))).otherwise(F.transform(own, lambda word: F.xxhash64(word)))
+
+
 def marked_positions(text: Column) -> Column:
     """The chosen hashes with their positions, in order of position, as longs to read by ``hashes`` and ``fingerprint``.
 
@@ -30,7 +48,7 @@ def marked_positions(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
-    words = F.transform(F.regexp_extract_all(spaced, F.lit(r"\S+"), F.lit(0)), lambda word: F.xxhash64(word))
+    words = F.element_at(F.transform(F.array(F.regexp_extract_all(spaced, F.lit(r"\S+"), F.lit(0))), _word_hashes), 1)
 
     def grams(own: Column) -> Column:
         # Later positions count as less, so that the least value is the rightmost of equal hashes.

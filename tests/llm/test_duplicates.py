@@ -117,3 +117,14 @@ def test_copies_are_removed_by_row_and_not_by_id(spark):
     near = corpus_pipeline.drop_near_copies(spark, exact, "")
     assert near.columns == ["doc_id", "text"]
     assert Counter(map(tuple, near.collect())) == Counter(left[:-2])
+
+
+def test_unbroken_texts_stay_alike_after_one_changed_letter(spark):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789é😀") for _ in range(n))
+    long, other = letters(5000), letters(5000)
+    pairs = [(long, long[:2500] + "#" + long[2501:]), (long, long[:2500] + long[2501:]), (long, other), ("word " + long, long), ("a" * 50_000, "a" * 40_000)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "id int, a string, b string")
+    marked = [fingerprints.hashes(fingerprints.marked_positions(F.col(c))) for c in "ab"]
+    alike = [r.alike for r in rows.select("id", fingerprints.likeness(*marked).alias("alike")).orderBy("id").collect()]
+    assert min(alike[0], alike[1], alike[3]) > 0.98 and alike[2] < 0.02 and alike[4] > 0.3

@@ -2,9 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame, which is stored
 before the next one reads it: toxic documents go, then exact and near copies, then
-personal data is redacted, and what is left is packed into sequences. The first stage
-numbers the rows in ``row_id``, by which copies are removed: a doc_id may be null, or
-stand in several rows.
+personal data is redacted, and what is left is packed into sequences. Copies are removed
+by row, not by doc_id, which may be null or stand in several rows. All stages but the last
+keep the columns of their documents, whatever their names, and an empty table stays one.
 """
 
 from __future__ import annotations
@@ -17,32 +17,40 @@ from fleetpulse.llm.tables import corpus_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that score below one half, with a row_id. Null and empty texts stay."""
+    """Documents that score below one half. Null and empty texts stay."""
     weights = toxicity.train(docs, corpus_table(spark, data_dir, "labels"))
-    rest = docs.filter((F.coalesce(F.length("text"), F.lit(0)) == 0) | (toxicity.toxicity(F.col("text"), weights) < 0.5))
-    return rest.withColumn("row_id", F.monotonically_increasing_id())
+    return docs.filter((F.coalesce(F.length("text"), F.lit(0)) == 0) | (toxicity.toxicity(F.col("text"), weights) < 0.5))
 
 
-def _by_row(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("row_id").alias("doc_id"), "text")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row_id, document`` with all columns in ``document``; stored, so that a row's number never changes."""
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_id"), whole.alias("document")), "numbered_documents")
 
 
-def _one_of_each(docs: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
-    """The row of each group that ``best`` chooses, an aggregate with a row_id. ``groups`` has row_id and group."""
-    chosen = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("group").agg(best.alias("_best")).select("_best.row_id")
-    return docs.join(chosen, "row_id", "left_semi").select(docs.columns)
+def _texts(numbered: DataFrame) -> DataFrame:
+    return numbered.select(F.col("row_id").alias("doc_id"), "document.text")
+
+
+def _one_of_each(numbered: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """The document of each group that ``best`` chooses, an aggregate with a row_id. ``groups`` has row_id and group."""
+    ids = numbered.select("row_id", "document.doc_id")
+    chosen = ids.join(groups, "row_id").groupBy("group").agg(best.alias("_best")).select("_best.row_id")
+    return numbered.join(chosen, "row_id", "left_semi").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of equal texts the document with the largest id."""
-    groups = exact_dedup.exact_duplicates(_by_row(docs)).select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group"))
-    return _one_of_each(docs, groups, F.max(F.struct("doc_id", "row_id")))
+    rows = _numbered(docs)
+    groups = exact_dedup.exact_duplicates(_texts(rows)).select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max(F.struct("doc_id", "row_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the least id. The row_id goes."""
-    groups = near_dedup.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("group"))
-    return _one_of_each(docs, groups, F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))).drop("row_id")
+    """Of each group of near-duplicates the document with the least id."""
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(_texts(rows)).select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("group"))
+    return _one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Only the lengths decide which documents share a sequence, and there are no more
 lengths than tokens in a sequence. So the plan is made from one count per length,
 whatever the number of documents: first sets of one to three lengths that provably
 lose to no other choice for their longest member are fixed (Martello and Toth's
-dominance), then the rest is filled largest first, each time with the longest
-document that fits the room left. The documents of each length are then numbered
+dominance), then the rest is placed by best fit: longest first, each in the fullest
+sequence that has room for it. The documents of each length are then numbered
 in parallel, and their numbers lead them to the places planned for that length.
 """
 
@@ -84,22 +84,84 @@ def cut_pieces(text: Column, capacity: int, folder: str | None = None) -> Column
     return pieces_of(text)
 
 
+def longest_pair(sizes: list[int], counts: Counter, room: int) -> int:
+    """The greatest sum of two of the documents that fits in ``room``, or 0. ``sizes`` ascend."""
+    best, low, high = 0, 0, len(sizes) - 1
+    while low <= high:
+        both = sizes[low] + sizes[high]
+        if both > room or (low == high and counts[sizes[low]] < 2):
+            high -= 1
+        else:
+            best = max(best, both)
+            low += 1
+    return best
+
+
 def dominant_set(longest: int, sizes: list[int], counts: Counter, capacity: int) -> tuple[int, ...] | None:
     """Lengths to put beside ``longest`` such that no other choice is better, or None if none is proven.
 
     ``sizes`` are the lengths left in ascending order, ``longest`` included;
     ``counts`` says how many documents have each, that of ``longest`` without the one placed.
+    A choice is no better if each of its documents fits in the place that one of the
+    proven set would take elsewhere; two of them may share such a place.
     """
     room = capacity - longest
     if room and counts[room]:
-        return (room,)  # fills the sequence with one document: whatever else fits here also fits in its place elsewhere
+        return (room,)  # whatever else fits here also fits in its place elsewhere
     left = [s for s in sizes[: bisect.bisect_right(sizes, room)] if counts[s]]
     if not left:
         return ()
-    two_least = left[0] * 2 if counts[left[0]] > 1 else left[0] + left[1] if len(left) > 1 else capacity + 1
-    if two_least > room:
-        return (left[-1],)  # a single further document fits: the longest
-    return None
+    least = [s for s in left[:3] for _ in range(min(counts[s], 3))][:3]
+    if len(least) == 3 and sum(least) <= room:
+        return None  # three further documents fit: too many choices to rule out
+    first = left[-1]
+    if longest_pair(left, counts, room) <= first:
+        return (first,)
+    second = next((s for s in reversed(left) if s <= room - first and counts[s] > (s == first)), None)
+    if second is None:
+        return None
+    # Pairs whose shorter document is longer than the second have to share the place of the first.
+    return (first, second) if longest_pair([s for s in left if s > second], counts, room) <= first else None
+
+
+def best_fit(counts: Counter, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Places documents, longest first, each in the fullest sequence that still has room for it.
+
+    Sequences with the same content are handled together, so the work depends on the
+    number of lengths.
+    """
+    rooms: list[int] = []  # the rooms left in open sequences, in ascending order
+    open_by_room: dict[int, list[tuple[tuple[int, ...], int]]] = {}
+
+    def keep(chosen: tuple[int, ...], room: int, times: int) -> None:
+        if times:
+            if room not in open_by_room:
+                bisect.insort(rooms, room)
+            open_by_room.setdefault(room, []).append((chosen, times))
+
+    for size in sorted(counts, reverse=True):
+        left = counts[size]
+        while left:
+            at = bisect.bisect_left(rooms, size)
+            if at < len(rooms):
+                room = rooms[at]
+                chosen, times = open_by_room[room].pop()
+                if not open_by_room[room]:
+                    del open_by_room[room], rooms[at]
+            else:
+                chosen, room, times = (), capacity, left
+            # A sequence just added to is the fullest one, so it takes the next ones of this length too.
+            per = room // size
+            full = min(times, left // per)
+            keep(chosen + (size,) * per, room - size * per, full)
+            left -= full * per
+            rest = left if full < times else 0
+            if rest:
+                keep(chosen + (size,) * rest, room - size * rest, 1)
+                left = 0
+            if chosen:
+                keep(chosen, room, times - full - (rest > 0))
+    return [group for groups in open_by_room.values() for group in groups]
 
 
 def plan_sequences(lengths: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -108,18 +170,14 @@ def plan_sequences(lengths: dict[int, int], capacity: int) -> list[tuple[tuple[i
     ``lengths`` says how many documents have each length up to ``capacity``. The
     work depends on the number of different lengths, not on that of documents.
     """
-    counts, plan = Counter({s: n for s, n in lengths.items() if n}), []
-    sizes = sorted(counts)
-
-    def fill(chosen: tuple[int, ...]) -> None:
-        need = Counter(chosen)
-        times = min(counts[s] // n for s, n in need.items())
-        plan.append((chosen, times))
-        for s, n in need.items():
-            counts[s] -= n * times
-            if not counts[s]:
-                sizes.remove(s)
+    counts = Counter({s: n for s, n in lengths.items() if n})
+    fixed = dominant_sequences(counts, capacity)
+    return fixed + best_fit(counts, capacity)
+
 
+def dominant_sequences(counts: Counter, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Sequences that some best plan has, as in ``plan_sequences``; their documents are taken out of ``counts``."""
+    plan, sizes = [], sorted(counts)
     for longest in reversed(list(sizes)):
         while counts[longest]:
             counts[longest] -= 1
@@ -127,18 +185,13 @@ def plan_sequences(lengths: dict[int, int], capacity: int) -> list[tuple[tuple[i
             counts[longest] += 1
             if beside is None:
                 break
-            fill((longest, *beside))
-    while sizes:
-        chosen, need, room = [], Counter(), capacity
-        at = len(sizes)
-        while at := bisect.bisect_right(sizes, room, 0, at):
-            size = sizes[at - 1]
-            if times := min(counts[size] - need[size], room // size):
-                chosen += [size] * times
-                need[size] += times
-                room -= size * times
-            at -= 1
-        fill(tuple(chosen))
+            need = Counter((longest, *beside))
+            times = min(counts[s] // n for s, n in need.items())
+            plan.append(((longest, *beside), times))
+            for s, n in need.items():
+                counts[s] -= n * times
+                if not counts[s]:
+                    sizes.remove(s)
     return plan
 
 

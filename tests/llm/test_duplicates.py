@@ -115,8 +115,8 @@ def test_copies_are_removed_by_row_and_not_by_id(spark):
     left = [(1, "again"), (None, "no id"), (2, "only here"), (3, "COPY"), *texts[7:]]
     assert Counter((r.doc_id, r.text) for r in exact.collect()) == Counter(left)
     near = corpus_pipeline.drop_near_copies(spark, exact, "")
-    assert near.columns == ["doc_id", "text"]
-    assert Counter(map(tuple, near.collect())) == Counter(left[:-2])
+    assert near.columns == exact.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in near.collect()) == Counter(left[:-2])
 
 
 def test_unbroken_texts_stay_alike_after_one_changed_letter(spark):

@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -84,8 +85,42 @@ def test_plan_places_every_document_once(seed):
     assert sum(t for _, t in plan) <= 1.3 * sum(s * n for s, n in lengths.items()) / 64 + 1 or min(lengths) > 20
 
 
+def fewest_sequences(items: list[int], capacity: int) -> int:
+    """The least number of sequences, by trying every way to place the items."""
+    best = len(items)
+
+    def place(at: int, rooms: tuple[int, ...]) -> None:
+        nonlocal best
+        if at == len(items):
+            best = min(best, len(rooms))
+        elif len(rooms) < best:
+            for room in {r for r in rooms if r >= items[at]}:
+                i = rooms.index(room)
+                place(at + 1, (*rooms[:i], room - items[at], *rooms[i + 1 :]))
+            place(at + 1, (*rooms, capacity - items[at]))
+
+    place(0, ())
+    return best
+
+
+def test_dominant_sequences_belong_to_a_best_plan():
+    rng, sizes = random.Random(1), Counter()
+    for _ in range(1500):
+        capacity = rng.choice((10, 20, 30))
+        least = rng.choice((1, capacity // 5, capacity // 4))
+        items = sorted((rng.randint(least, capacity) for _ in range(rng.randint(0, 9))), reverse=True)
+        left = Counter(items)
+        fixed = packing.dominant_sequences(left, capacity)
+        sizes.update(len(chosen) for chosen, _ in fixed)
+        assert sum(times for _, times in fixed) + fewest_sequences(list(left.elements()), capacity) == fewest_sequences(items, capacity), items
+        assert sum(times for _, times in packing.plan_sequences(Counter(items), capacity)) <= fewest_sequences(items, capacity) + 1
+    assert sizes[1] and sizes[2] and sizes[3]
+
+
 def test_packing_cuts_long_texts_and_leaves_no_gaps(spark):
     texts = [*made_up(150), "long text " * 300, "<|endoftext|>", "same", "same"]
+    again = spark.createDataFrame([(7, "one id"), (7, "one id"), (7, "two texts"), (None, None)], "doc_id long, text string")
+    assert packing.packed(again, capacity=8).groupBy("sequence_id", "offset").count().count() == 4
     rows = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     found = packing.packed(rows, capacity=128).toPandas()
     library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))

@@ -162,7 +162,12 @@ def calculated_figures(
     before any join, so the shuffles move ids and numbers, never the state
     text, which is most of the table's bytes.
     """
-    joined = enrollments.join(calculation_figures(calculation), F.col("period_enrollment_id") == F.col("id"))
+    return enrolled_figures(enrollments, calculation_figures(calculation), bonus, bonus_condition, time_zone)
+
+
+def enrolled_figures(enrollments: DataFrame, figures: DataFrame, bonus: DataFrame, bonus_condition: DataFrame, time_zone: str = "Europe/Madrid") -> DataFrame:
+    """``calculated_figures`` from figures that ``calculation_figures`` read before."""
+    joined = enrollments.join(figures, F.col("period_enrollment_id") == F.col("id"))
     return with_payout(joined, bonus, bonus_condition, row_id="calc_id").select(
         "ym",
         F.col("target_id").alias("id"),

@@ -142,9 +142,14 @@ class ReportContext:
     def bonus_condition(self) -> DataFrame:
         return self.t.bonus_condition
 
+    @cached_property
+    def calculation_figures(self) -> DataFrame:
+        """The figures in each calculation's JSON state. A job that has them stored sets this, and no state is read again."""
+        return C.calculation_figures(self.t.calculation)
+
     @property
     def calculated_figures(self) -> DataFrame:
-        return C.calculated_figures(self.branding_enrollments, self.t.calculation, self.t.bonus, self.bonus_condition, self.cfg.time_zone)
+        return C.enrolled_figures(self.branding_enrollments, self.calculation_figures, self.t.bonus, self.bonus_condition, self.cfg.time_zone)
 
     @cached_property
     def campaign_conditions(self) -> DataFrame:

@@ -1,8 +1,9 @@
 """The scheduled job: hourly runs that publish the report once it is ready and has changed.
 
 A run takes its report date from its start. It adds the rows that landed since the run
-before it to the stored report base, so no run reads the activity history again, checks the
-latest closed week, and compares the report with the last published one.
+before it to the stored report base and the stored figures of calculations, so no run reads
+the history of either again. It checks the latest closed week, builds the report once, and
+compares it with the last published one.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from fleetpulse.config import ReportConfig
 from fleetpulse.operators.base import BASE_KEYS, add_up, report_base
+from fleetpulse.operators.campaigns import calculation_figures
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.plans.publish import snapshot_changes
 from fleetpulse.plans.report import readiness
-from fleetpulse.session import new_run_dir
+from fleetpulse.session import all_stored, new_run_dir
 from fleetpulse.sources import snapshots as S
-from fleetpulse.sources.keyed import KeyedTable, rows_or_none
+from fleetpulse.sources.keyed import AppendedTable, KeyedTable, rows_or_none
 from fleetpulse.sources.tables import Tables
 
 RUN = "run_at timestamp, as_of date, ok_activity boolean, ok_campaign boolean, outcome string, added bigint, removed bigint"
@@ -83,13 +85,16 @@ def scheduled_run(spark: SparkSession, data_dir: str, out_dir: str, started: dt.
     table = base_table(spark, os.path.join(out_dir, "base"))
     fresh = LandedTables(spark, data_dir, started, after)
     land_activity(table, fresh.activity, fresh.activity_hourly, stamp, cfg.peak_schedule)
+    figures = AppendedTable(spark, os.path.join(out_dir, "calculations"))
+    figures.append(calculation_figures(fresh.calculation), stamp)
     ctx = ReportContext(spark, data_dir, cfg, LandedTables(spark, data_dir, started), table.read())
+    ctx.calculation_figures = figures.read()
     ctx.require_roster_and_weeks()
     gate = readiness(ctx).first()
     outcome, added, removed = "not_ready", None, None
     if gate.ready:
         published = S.manifests(spark, reports).filter(F.col("version") == stamp).isEmpty() is False
-        datasets = S.read_snapshot(spark, reports, stamp) if published else ctx.datasets()
+        datasets = S.read_snapshot(spark, reports, stamp) if published else all_stored(ctx.datasets(), "scheduled_report")
         last = _last_published(spark, reports, stamp) or {name: rows.limit(0) for name, rows in datasets.items()}
         changes = snapshot_changes(datasets, last).agg(F.sum("added").alias("added"), F.sum("removed").alias("removed")).first()
         added, removed = changes.added, changes.removed

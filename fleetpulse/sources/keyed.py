@@ -6,7 +6,7 @@ files. The log entry written last makes them the current ones and names the batc
 that stops before leaves files that nobody reads, and a batch in the log is never applied
 again, so a replay changes nothing.
 
-Layout: ``batches/<entry>`` and ``data/<entry>`` partitioned by ``bucket``, and
+Layout: ``batches/<entry>``, ``data/<entry>`` partitioned by ``bucket``, and
 ``log/<number>`` with the entry's name, batch and buckets.
 """
 
@@ -84,7 +84,8 @@ class KeyedTable:
         entry = f"{number:012d}_{uuid.uuid4().hex}"
         landed = os.path.join(self.root, "batches", entry)
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        rows.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(landed)
+        # Not partitioned: every task has rows of every bucket, and would write a file for each.
+        rows.withColumn("bucket", bucket).write.parquet(landed)
         new = self.spark.read.schema(f"{_ddl(rows)}, bucket int").parquet(landed)
         touched = sorted(r.bucket for r in new.select("bucket").distinct().collect())
         if touched:
@@ -98,6 +99,31 @@ class KeyedTable:
         return True
 
 
+class AppendedTable:
+    """Rows that only ever join those before them, under ``root``. A batch in the log is never added again."""
+
+    LOG = "batch string, path string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def _log(self) -> DataFrame:
+        return rows_or_none(self.spark, os.path.join(self.root, "log", "*"), self.LOG)
+
+    def append(self, rows: DataFrame, batch: str) -> bool:
+        """Adds ``rows`` as ``batch``; False if that was done before. What a stopped attempt left is not read."""
+        if not self._log().filter(F.col("batch") == batch).isEmpty():
+            return False
+        path = os.path.join(self.root, "data", uuid.uuid4().hex)
+        rows.write.parquet(path)
+        self.spark.createDataFrame([(batch, path)], self.LOG).coalesce(1).write.mode("errorifexists").json(os.path.join(self.root, "log", batch))
+        return True
+
+    def read(self) -> DataFrame:
+        """The rows of all batches, of which there must be one."""
+        return self.spark.read.parquet(*(row.path for row in self._log().collect()))  # one row a batch
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
 

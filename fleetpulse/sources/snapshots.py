@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,15 +52,18 @@ def write_snapshot(spark: SparkSession, datasets: dict[str, DataFrame], root: st
     """
     version = version or new_version(as_of)
     base = os.path.join(root, "data", version, uuid.uuid4().hex[:8])
-    entries = []
-    for name, df in datasets.items():
+
+    def write(name: str, df: DataFrame) -> tuple:
         path = os.path.join(base, name)
         partitioned = "ym" in df.columns
         writer = df.write.mode("errorifexists")
         if partitioned:
             writer = writer.partitionBy("ym")
         writer.parquet(path)
-        entries.append((version, as_of.isoformat(), name, path, partitioned))
+        return version, as_of.isoformat(), name, path, partitioned
+
+    with ThreadPoolExecutor(len(datasets)) as pool:
+        entries = list(pool.map(write, datasets.keys(), datasets.values()))
     written_at = dt.datetime.now(dt.timezone.utc).isoformat()
     manifest = spark.createDataFrame([(*e, written_at) for e in entries], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").json(os.path.join(root, "manifests", version))

@@ -10,7 +10,7 @@ from fleetpulse.operators.base import BASE_COLUMNS, report_base
 from fleetpulse.plans import scheduled
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.session import stored
-from fleetpulse.sources.keyed import KeyedTable, latest, sums
+from fleetpulse.sources.keyed import AppendedTable, KeyedTable, latest, sums
 
 UTC = dt.timezone.utc
 
@@ -52,6 +52,33 @@ def test_a_stopped_merge_is_replayed_once(spark, tmp_path, monkeypatch):
     assert not table.merge(rows((9, 9)), latest("n"), "a")
 
 
+def test_a_batch_is_landed_as_one_file_a_task(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], buckets=16)
+    table.merge(spark.range(1000).repartition(4).withColumn("n", F.lit(1).cast("long")), sums("n"), "a")
+    assert len(list((tmp_path / "batches").rglob("part-*.parquet"))) == 4
+    assert table.read().count() == 1000
+
+
+def test_appended_rows_are_added_once_also_after_a_stop(spark, tmp_path, monkeypatch):
+    table = AppendedTable(spark, str(tmp_path))
+    assert table.append(spark.range(3), "a") and table.append(spark.range(0), "none")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(spark, "createDataFrame", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped before the log entry")))
+        with pytest.raises(RuntimeError):
+            table.append(spark.range(3, 5), "b")
+    assert table.append(spark.range(3, 5), "b") and not table.append(spark.range(3, 5), "b")
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_a_run_reads_only_the_states_of_new_calculations(spark, sf001, tmp_path, monkeypatch):
+    read, figures = [], scheduled.calculation_figures
+    monkeypatch.setattr(scheduled, "calculation_figures", lambda rows: read.append(rows.count()) or figures(rows))
+    for hour in (6, 16):
+        scheduled.scheduled_run(spark, sf001, str(tmp_path), dt.datetime(2026, 11, 9, hour, tzinfo=UTC))
+    landed = scheduled.LandedTables(spark, sf001, dt.datetime(2026, 11, 9, 16, tzinfo=UTC)).calculation.count()
+    assert sum(read) == landed and read[1] < read[0]
+
+
 def test_runs_publish_only_a_ready_report_that_changed(spark, sf001, tmp_path, monkeypatch):
     """The run before the last stops between publishing and its log entry; the next attempt publishes nothing twice."""
     runs = [dt.datetime(2026, 11, 8, 23, 30, tzinfo=UTC), dt.datetime(2026, 11, 9, 16, tzinfo=UTC), dt.datetime(2026, 11, 10, 16, tzinfo=UTC)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,11 @@ from pyspark.sql import types as T
 from fleetpulse.operators import activity as A
 from fleetpulse.operators import peak as P
 from fleetpulse.operators.base import report_base
+from fleetpulse.operators.calendar import calendars_by_run_date
 from fleetpulse.operators.roster import in_roster
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.plans.report import readiness
-from fleetpulse.session import new_run_dir, stored
+from fleetpulse.session import all_stored, new_run_dir, stored
 from fleetpulse.sources import snapshots as S
 
 DATASETS = ("fleets", "cw", "pk", "camp", "cm", "dm", "dp", "pa")
@@ -69,6 +71,45 @@ def weekly_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish(spark, data_dir, out_dir or new_run_dir(spark, "weekly_report"), as_of)
 
 
+WINDOW = "concat_ws(' ', ym, span_e) AS campaign_window"
+
+
+class ReportHistory:
+    """The reports of several dates, all read from datasets that are computed once, for the last of them.
+
+    A month's figures do not depend on the report date; only its closed weeks do. So an
+    earlier report has the rows of its own months and weeks. Campaign figures join
+    enrollments of a window that ends with the last closed week, and are computed for each
+    such window (``ym`` and ``span_e``).
+    """
+
+    def __init__(self, last: ReportContext, dates: list[dt.date]):
+        self.last = with_base(last)  # its bounds hold those of all others
+        run_dates = last.spark.createDataFrame([(d,) for d in dates], "as_of date")
+        windows = calendars_by_run_date(run_dates, last.cfg.first_month).selectExpr(WINDOW, "pre_s", "span_e").distinct()
+        days = windows.select(F.col("campaign_window").alias("ym"), F.explode(F.sequence(F.date_sub("pre_s", 1), F.date_sub("span_e", 1))).alias("day"))
+        campaigns = ReportContext(last.spark, last.t.data_dir, last.cfg, last.t)
+        campaigns.calendar = replace(last.calendar, enrollment_days=days)
+        self.rows = all_stored(self.last.datasets() | {"camp": campaigns.campaign_car_week()}, "report_history")
+
+    def context(self, as_of: dt.date) -> ReportContext:
+        return ReportContext(self.last.spark, self.last.t.data_dir, self.last.cfg.with_as_of(as_of), self.last.t, self.last.base)
+
+    def datasets(self, ctx: ReportContext) -> dict[str, DataFrame]:
+        """The same rows as ``ctx.datasets()``."""
+        months, weeks = F.broadcast(ctx.calendar.months.select("ym")), F.broadcast(ctx.calendar.report_weeks)
+        result = {}
+        for name, rows in self.rows.items():
+            if name == "camp":
+                windows = F.broadcast(ctx.calendar.months.selectExpr("ym", WINDOW))
+                result[name] = rows.withColumnRenamed("ym", "campaign_window").join(windows, "campaign_window")
+            elif name == "fleets":
+                result[name] = rows
+            else:
+                result[name] = rows.join(weeks, ["ym", "wk"], "left_semi") if "wk" in rows.columns else rows.join(months, "ym", "left_semi")
+        return {name: rows.select(self.rows[name].columns) for name, rows in result.items()}
+
+
 def report_history_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -81,20 +122,20 @@ def report_history_backfill(
 
     One snapshot version per ready Monday. A Monday that already has a
     committed version under ``out_dir`` is not rebuilt, so a stopped backfill
-    resumes at the first Monday without a finished snapshot. The activity tables are
-    read once, whatever the number of Mondays.
+    resumes at the first Monday without a finished snapshot. The input tables are read and
+    the datasets computed once, whatever the number of Mondays (see ``ReportHistory``).
     """
     out_dir = out_dir or new_run_dir(spark, "report_history")
-    last_report = with_base(ReportContext(spark, data_dir, config_for(last)))  # its bounds hold those of all others
     mondays = [first + dt.timedelta(days=7 * i) for i in range((last - first).days // 7 + 1)]
+    history = ReportHistory(ReportContext(spark, data_dir, config_for(last)), mondays)
 
     def one(monday: dt.date) -> DataFrame:
         version = S.latest_version(spark, out_dir, monday)
         if version is None:
-            ctx = ReportContext(spark, data_dir, config_for(monday), last_report.t, last_report.base)
+            ctx = history.context(monday)
             ctx.require_roster_and_weeks()
             if is_ready(ctx):
-                version = S.write_snapshot(spark, ctx.datasets(), out_dir, monday)
+                version = S.write_snapshot(spark, history.datasets(ctx), out_dir, monday)
         if version is None:
             return spark.createDataFrame(
                 [(monday, False, None, None, None)], "as_of date, ready boolean, dataset string, ym string, rows bigint"

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators.base import BASE_COLUMNS, report_base
-from fleetpulse.plans import scheduled
+from fleetpulse.plans import publish, scheduled
 from fleetpulse.plans.context import ReportContext, config_for
 from fleetpulse.session import stored
 from fleetpulse.sources.keyed import AppendedTable, KeyedTable, latest, sums
@@ -28,6 +28,16 @@ def test_the_base_gives_every_activity_dataset(spark, sf001, as_of):
             assert same(based.datasets()[name], rows), name
 
 
+def test_earlier_reports_are_read_from_the_datasets_of_the_last(spark, sf001):
+    """Also for a month's first, middle and last closed week, and for campaign windows that end with them."""
+    dates = [dt.date(2026, 6, 8), dt.date(2026, 8, 24), dt.date(2026, 9, 7), dt.date(2026, 11, 9)]
+    history = publish.ReportHistory(ReportContext(spark, sf001, config_for(dates[-1])), dates)
+    for as_of in dates:
+        found = history.datasets(history.context(as_of))
+        for name, rows in ReportContext(spark, sf001, config_for(as_of)).datasets().items():
+            assert same(found[name], rows), (as_of, name)
+
+
 def test_a_base_landed_in_batches_equals_one_of_all_rows(spark, sf001, tmp_path):
     tables = ReportContext(spark, sf001).t
     table = scheduled.base_table(spark, str(tmp_path))

@@ -16,23 +16,21 @@ def billing_by_hour(activity: DataFrame, hourly: DataFrame, fleets: DataFrame, s
 
     Returns ``cid, dow, hour, gmv, is_peak``, and for each fleet a row without hour that
     holds the billings of weeks without such minutes. A fleet's rows add up to its billings.
-    A driver's week has at most 168 hours, so its hours meet in one row.
+    Only weekly sums are held in memory: the hourly rows stream past them, each taking its share.
     """
 
     def week(date: str):
-        return ["driver_id", "driver_car_id", F.col("company_id").alias("cid"), week_start(F.col(date)).alias("wk")]
+        return ["driver_id", F.coalesce("driver_car_id", F.lit(0)).alias("car"), F.col("driver_car_id").isNull().alias("no_car"), F.col("company_id").alias("cid"), week_start(F.col(date)).alias("wk")]
 
-    keys = ["driver_id", "driver_car_id", "cid", "wk"]
+    keys = ["driver_id", "car", "no_car", "cid", "wk"]
     at = F.col("created_hour_local")
-    minutes = in_roster(hourly, fleets).groupBy(*week("created_hour_local"), F.dayofweek(at).alias("dow"), F.hour(at).alias("hour")).agg(F.sum(F.coalesce("has_order", F.lit(0))).alias("minutes"))
+    hours = in_roster(hourly, fleets).select(*week("created_hour_local"), F.dayofweek(at).alias("dow"), F.hour(at).alias("hour"), F.coalesce("has_order", F.lit(0)).alias("minutes"))
     billed = in_roster(activity, fleets).groupBy(*week("created_date_local")).agg(F.sum("gmv_eur").alias("gmv"))
-    weeks = minutes.unionByName(billed, allowMissingColumns=True).groupBy(*keys).agg(
-        F.collect_list(F.when(F.col("dow").isNotNull(), F.struct("dow", "hour", "minutes"))).alias("hours"),
-        F.sum("minutes").alias("total"),
-        F.coalesce(F.sum("gmv").cast("double"), F.lit(0.0)).alias("billed"),
+    weeks = hours.groupBy(*keys).agg(F.sum("minutes").alias("total")).unionByName(billed, allowMissingColumns=True).groupBy(*keys).agg(
+        F.sum("total").alias("total"), F.coalesce(F.sum("gmv").cast("double"), F.lit(0.0)).alias("billed")
     )
-    share = F.when(F.col("total") > 0, F.col("billed") * F.col("at.minutes") / F.col("total")).otherwise(0.0)
-    placed = weeks.select("cid", "total", "billed", F.explode("hours").alias("at")).select("cid", "at.dow", "at.hour", share.alias("gmv"))
+    share = F.when(F.col("total") > 0, F.col("billed") * F.col("minutes") / F.col("total")).otherwise(0.0)
+    placed = hours.join(weeks.hint("shuffle_hash"), keys).select("cid", "dow", "hour", share.alias("gmv"))
     unplaced = weeks.filter("total IS NULL OR total <= 0").select("cid", F.col("billed").alias("gmv"))
     rest = unplaced.unionByName(fleets.select(F.col("company_id").alias("cid"), F.lit(0.0).alias("gmv")))
     peak = [24 * day + hour for day, hour in peak_cells(schedule)]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetpulse.operators import campaigns, settlement
+from fleetpulse.operators.billing import billing_by_hour
 from fleetpulse.operators.history import car_week_history
 from fleetpulse.plans import report, settlement as jobs
 from fleetpulse.plans.context import ReportContext
@@ -106,3 +107,17 @@ def test_billings_by_hour_keep_each_fleets_total(spark, sf001):
         placed[r.cid] += r.gmv
     assert placed.keys() == total.keys() and all(placed[c] == pytest.approx(total[c], abs=0.01) for c in total)
     assert len({(r.dow, r.hour) for r in found if r.is_peak}) == 84
+
+
+def test_billings_by_hour_hold_no_hours_in_memory_and_keep_missing_cars_apart(spark, capsys):
+    """The rows are made up for the test: a null car and car 0 are two cars, one of them without minutes on an order."""
+    monday = dt.date(2026, 6, 1)
+    activity = spark.createDataFrame([(1, None, 5, monday, 30.0), (1, 0, 5, monday, 8.0)], "driver_id long, driver_car_id long, company_id long, created_date_local date, gmv_eur double")
+    hours = [(1, None, 5, "2026-06-01 07:00:00", 20), (1, None, 5, "2026-06-01 07:00:00", 20), (1, None, 5, "2026-06-07 10:00:00", 20), (1, 0, 5, "2026-06-02 03:00:00", None)]
+    hourly = spark.createDataFrame(hours, "driver_id long, driver_car_id long, company_id long, hour string, has_order long").withColumn("created_hour_local", F.col("hour").cast("timestamp_ntz"))
+    found = billing_by_hour(activity, hourly, spark.createDataFrame([(5,), (6,)], "company_id long"))
+    assert {(r.cid, r.dow, r.hour): (r.gmv, r.is_peak) for r in found.collect()} == {
+        (5, 2, 7): (pytest.approx(20.0), True), (5, 1, 10): (pytest.approx(10.0), False), (5, 3, 3): (0.0, False), (5, None, None): (8.0, None), (6, None, None): (0.0, None),
+    }
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out

@@ -34,8 +34,10 @@ SHARDS = 2
 COUNTED_BITS = 40
 #: Two to this power bits say which phrases are frequent: 16 MB, whatever the number of phrases.
 HASH_BITS = 27
-#: Bytes of text whose words are numbered together.
-BLOCK_BYTES = 2 << 20
+#: Bytes of text whose words are numbered together; bounds a worker's memory.
+BLOCK_BYTES = 1 << 19
+#: So many phrases of one size are summed up before they leave a task.
+COUNTED_TOGETHER = 1 << 19
 
 BLANKS = [0x20, 0x09]
 #: Phrases don't go on across these.
@@ -46,9 +48,10 @@ BLOCKS = "lang string, words array<string>, hashes binary, codes binary, n long"
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of words, -1 where a phrase ends, with the words they stand for."""
+    names = ["lang", "words", "hashes", "codes", "n"]
+    types = [pa.string(), pa.list_(pa.string()), pa.binary(), pa.binary(), pa.int64()]
     for batch in batches:
         langs, texts = pd.factorize(np.array(batch["lang"].to_pylist(), object)), batch["text"]
-        rows = []
         for number, lang in enumerate(langs[1].tolist()):
             for chunk in chunks(texts.take(pa.array(np.flatnonzero(langs[0] == number))), BLOCK_BYTES):
                 points, bounds = code_points(chunk)
@@ -65,10 +68,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stop[bounds[1:-1][bounds[1:-1] < len(stop)]] |= True
                 piece = np.cumsum(stop)[starts]
                 breaks = np.flatnonzero(piece[1:] != piece[:-1]) + 1
-                rows.append((lang, own, hashes.tobytes(), np.insert(codes.astype("<i4"), breaks, -1).tobytes(), len(codes)))
-        types = [pa.string(), pa.list_(pa.string()), pa.binary(), pa.binary(), pa.int64()]
-        columns = zip(*rows, strict=True) if rows else [()] * len(types)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["lang", "words", "hashes", "codes", "n"])
+                row = lang, own, hashes.tobytes(), np.insert(codes.astype("<i4"), breaks, -1).tobytes(), len(codes)
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types, strict=True)], names)
 
 
 def _known(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -103,13 +104,20 @@ def _occurrences(hashes: np.ndarray, codes: np.ndarray, longest: int, now: np.nd
 def _counted(blocks: DataFrame, longest: int, now, before) -> DataFrame:
     """``hash, n`` of the phrases of one shard; ``now`` and ``before`` are broadcast bits."""
 
+    def summed(found: list[np.ndarray]) -> pa.RecordBatch:
+        numbers, keys = pd.factorize(np.concatenate(found) >> np.uint64(64 - COUNTED_BITS))
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(numbers, minlength=len(keys)))], ["hash", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for hashes, codes in zip(batch["hashes"], batch["codes"], strict=True):
-                arrays = np.frombuffer(hashes.as_py(), "<u8"), np.frombuffer(codes.as_py(), "<i4")
-                for _, _, found in _occurrences(*arrays, longest, now.value, before and before.value):
-                    numbers, keys = pd.factorize(found >> np.uint64(64 - COUNTED_BITS))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.bincount(numbers, minlength=len(keys)))], ["hash", "n"])
+                arrays = (np.frombuffer(x.as_buffer(), kind) for x, kind in ((hashes, "<u8"), (codes, "<i4")))
+                for size, _, found in _occurrences(*arrays, longest, now.value, before and before.value):
+                    waiting.setdefault(size, []).append(found)
+                    if sum(map(len, waiting[size])) >= COUNTED_TOGETHER:
+                        yield summed(waiting.pop(size))
+        yield from map(summed, waiting.values())
 
     return blocks.select("hashes", "codes").mapInArrow(count, "hash long, n long")
 

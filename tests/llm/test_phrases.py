@@ -3,7 +3,10 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetpulse.llm import phrases
@@ -51,3 +54,24 @@ def test_phrases_equal_counting_all(spark, shards):
 
 def test_no_documents_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_blocks_leave_one_by_one_and_are_counted_together(monkeypatch):
+    monkeypatch.setattr(phrases, "BLOCK_BYTES", 100)
+    texts = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 50, "text": ["over and over again"] * 100})
+    blocks = list(phrases._blocks(iter([texts])))
+    assert len(blocks) >= 19 and all(b.num_rows == 1 for b in blocks)
+    assert sum(b["n"][0].as_py() for b in blocks) == 400
+
+    class Blocks:
+        """Runs a task's function in this process."""
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, function, schema):
+            return list(function(b.select(["hashes", "codes"]) for b in blocks))
+
+    none = SimpleNamespace(value=np.zeros(1 << (phrases.HASH_BITS - 6), np.uint64))
+    counted = phrases._counted(Blocks(), 4, none, None)
+    assert sorted(n for b in counted for n in b["n"].to_pylist()) == [50, 50, 50, 50, 100, 100]

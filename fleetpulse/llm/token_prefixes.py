@@ -83,41 +83,69 @@ class PrefixCounter:
                     return False
         return True
 
+    def _extend(self, text: str, last: list[str], opened: list[int]) -> None:
+        """Adds the last token of every further prefix of ``text`` and the number of its tokens, for a word that goes on."""
+        tokens, longest = self.tokens, self.longest
+        for i in range(len(last), len(text) + 1):
+            for j in range(max(0, i - longest), i):
+                token = text[j:i]
+                if token in tokens and (not j or self.stay(last[j], token)):
+                    last.append(token)
+                    opened.append(opened[j] + 1)
+                    break
+
+    def _closed(self, text: str, end: int, last: list[str], opened: list[int]) -> int:
+        """Tokens of ``text[:end]`` as a whole word, from those of its shorter prefixes."""
+        for j in range(max(0, end - self.longest), end):
+            token = text[j:end] + self.end
+            if token in self.tokens and (not j or self.stay(last[j], token)):
+                return opened[j] + 1
+        raise ValueError("the vocabulary has no token for the end of a word")
+
+    def _symbols(self, word: str) -> str:
+        return "".join(map(self.symbols.__getitem__, word.encode()))
+
     def counts(self, word: str) -> list[int]:
         """Tokens of ``word[:1]``, ``word[:2]``, …, each encoded as a word of its own."""
         if word in ("'re", "'ve", "'ll"):  # split as a whole, but its prefix is an apostrophe and a letter
             return [1, 2, len(self.merge([*word[:2], word[2] + self.end]))]
-        text = "".join(self.symbols[b] for b in word.encode())
-        if len(text) > len(word):
-            stops = set(np.cumsum([len(c.encode()) for c in word]).tolist())
-        else:
-            stops = None
-        last, open_counts, closed = [""], [0], []
-        for i in range(1, len(text) + 1):
-            low = max(0, i - self.longest)
-            for j in range(low, i):
-                token = text[j:i]
-                if token in self.tokens and (not j or self.stay(last[j], token)):
-                    last.append(token)
-                    open_counts.append(open_counts[j] + 1)
-                    break
-            if stops is None or i in stops:
-                for j in range(low, i):
-                    token = text[j:i] + self.end
-                    if token in self.tokens and (not j or self.stay(last[j], token)):
-                        closed.append(open_counts[j] + 1)
-                        break
-        return closed
+        text, last, opened = self._symbols(word), [""], [0]
+        self._extend(text[:-1], last, opened)
+        stops = range(1, len(text) + 1) if len(text) == len(word) else np.cumsum([len(c.encode()) for c in word]).tolist()
+        return [self._closed(text, i, last, opened) for i in stops]
 
     def solve(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [self.counts(w) for w in words]
         return np.fromiter((c for x in found for c in x), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
+    def solve_whole(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``solve``, for the whole words alone. In sorted order, words that begin alike share the encodings of their prefixes."""
+        texts = list(map(self._symbols, words))
+        totals, before, last, opened = np.zeros(len(words), np.int32), "", [""], [0]
+        for place in sorted(range(len(texts)), key=texts.__getitem__):
+            text, shared = texts[place], 0
+            beginning = text[:-1]
+            for a, b in zip(before, beginning, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del last[shared + 1 :], opened[shared + 1 :]
+            self._extend(beginning, last, opened)
+            totals[place] = self._closed(text, len(text), last, opened)
+            before = beginning
+        return totals, np.ones(len(words), np.int64)
+
+
+@functools.cache
+def _counter(path: str) -> PrefixCounter:
+    return PrefixCounter(path)
+
 
 @functools.cache
-def _worker(path: str) -> tuple[PrefixCounter, PieceMemo]:
-    counter = PrefixCounter(path)
-    return counter, PieceMemo(counter.solve)
+def _memo(path: str, every: bool) -> PieceMemo:
+    """Token counts of ``every`` prefix of a word, or of the whole word alone."""
+    counter = _counter(path)
+    return PieceMemo(counter.solve if every else counter.solve_whole)
 
 
 def normalised(text: str) -> str:
@@ -129,7 +157,7 @@ def _prefix_counts(texts: list[str], path: str, every: bool) -> tuple[np.ndarray
 
     The texts hold no special strings.
     """
-    counter, memo = _worker(path)
+    memo = _memo(path, every)
     found, sizes = [], []
     for chunk in chunks(pa.array(texts, pa.large_string())):
         points, bounds = code_points(chunk)
@@ -160,7 +188,7 @@ def prefix_counts(texts: list[str | None], path: str, every: bool = True) -> lis
 
     A special string inside a text is one token; positions inside it count it whole.
     """
-    special = _worker(path)[0].special
+    special = _counter(path).special
     parts, firsts, gaps = [], [0], []
     for text in texts:
         text = text or ""

@@ -33,6 +33,31 @@ def test_every_prefix_has_the_library_count():
         assert counts.tolist() == [count(normal[:i]) for i in range(len(normal) + 1)], text
 
 
+def test_whole_texts_have_the_library_count():
+    path = os.path.join(FOLDER, token_prefixes.VOCABULARY)
+    library = Tokenizer.from_file(path)
+    texts = [*made_up(3000), "a" * 3000, "abcd" * 500 + "é" * 400, "interning internal internals intern inter"]
+    for text, counts in zip(texts, token_prefixes.prefix_counts(texts, path, every=False), strict=True):
+        assert counts[-1] == len(library.encode(text or "", add_special_tokens=False).ids), text
+
+
+def test_words_that_begin_alike_are_encoded_together():
+    class Watched(set):
+        asked = 0
+
+        def __contains__(self, token):
+            self.asked += 1
+            return super().__contains__(token)
+
+    counter = token_prefixes.PrefixCounter(os.path.join(FOLDER, token_prefixes.VOCABULARY))
+    counter.tokens = Watched(counter.tokens)
+    words = ["counterrevolution" + a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    expected = [counter.counts(w)[-1] for w in words]
+    alone, counter.tokens.asked = counter.tokens.asked, 0
+    assert counter.solve_whole(words)[0].tolist() == expected
+    assert counter.tokens.asked < alone / 5
+
+
 def test_special_strings_and_budgets(spark):
     rows = spark.createDataFrame([(1, "one two three four"), (2, None), (3, "a <|endoftext|> b")], "id int, text string")
     prefixes = token_prefixes.prefix_tokens(F.col("text"))
